@@ -38,3 +38,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     handling). Only the count reaches the driver."""
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def output_root(spark) -> str:
+    """Shared folder for tables and stream state that jobs write.
+
+    The session's checkpoint folder when one is set; otherwise the
+    session's table warehouse folder (``spark.sql.warehouse.dir``), which a
+    cluster also keeps on shared storage.
+    """
+    root = checkpoint_dir(spark)
+    if root:
+        return root.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/touchline"
