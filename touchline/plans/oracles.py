@@ -1,9 +1,139 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
-Each statement reads the feed tables as views named after them. Tests run
-the statement and the Spark query over the same folder and compare rows.
+Each statement reads the feed tables as views named after them. Tests run a
+statement and the Spark query over the same folder and compare the rows.
+Only queries whose result plain SQL can state are here; fuzzy matching,
+HTML and streaming results are tested against brute-force versions instead.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+# Gameweek of an archive row: the column, else the n of a gw<n>.csv file name.
+_RESOLVED_GW = (
+    "COALESCE(gw, TRY_CAST(NULLIF(regexp_extract(source_file, '(?:^|/)gw(\\d+)\\.csv$', 1), '') AS BIGINT))"
+)
+
+# Club name trimmed, abbreviated ending written out.
+_CLUB = (
+    "regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace("
+    "regexp_replace({x}, '^\\s+|\\s+$', '', 'g'), "
+    "'(^|\\s)Utd$', '\\1United'), '(^|\\s)Ath\\.$', '\\1Athletic'), '(^|\\s)Wdrs$', '\\1Wanderers'), "
+    "'(^|\\s)Rvrs$', '\\1Rovers'), '(^|\\s)Alb\\.$', '\\1Albion')"
+)
+
+_IS_TRUE = "COALESCE(lower(regexp_replace(finished, '^\\s+|\\s+$', '', 'g')) = 'true', false)"
+
+ARCHIVE_WEEKLY_ROWS = f"""
+SELECT comp_id, season, {_RESOLVED_GW} AS gw, element, fixture, name, team, position, minutes, total_points
+FROM gw_archive
+"""
+
+ROWS_PER_GAMEWEEK = f"""
+SELECT comp_id, season, {_RESOLVED_GW} AS gw, count(*) AS rows, count(DISTINCT element) AS players,
+       count(DISTINCT fixture) AS fixtures
+FROM gw_archive GROUP BY ALL
+"""
+
+FIXTURES_WITH_TEAM_NAMES = """
+SELECT f.pulse_id, f.comp_id, f.season, f.id, f.event, h.name AS team_h_name, a.name AS team_a_name,
+       f.team_h_score, f.team_a_score
+FROM archive_fixtures f
+JOIN archive_teams h ON h.comp_id = f.comp_id AND h.season = f.season AND h.id = f.team_h
+JOIN archive_teams a ON a.comp_id = f.comp_id AND a.season = f.season AND a.id = f.team_a
+"""
+
+PARSED_SCHEDULE_SCORES = """
+SELECT game_id, comp_id, score,
+       CASE WHEN regexp_matches(score, '(\\d+)\\D+(\\d+)')
+            THEN CAST(regexp_extract(score, '(\\d+)\\D+(\\d+)', 1) AS BIGINT) END AS home_goals,
+       CASE WHEN regexp_matches(score, '(\\d+)\\D+(\\d+)')
+            THEN CAST(regexp_extract(score, '(\\d+)\\D+(\\d+)', 2) AS BIGINT) END AS away_goals
+FROM match_schedule
+"""
+
+LOAD_SUMMARY = """
+WITH s AS (
+  SELECT comp_id, TRY_CAST(TRY_CAST(matchweek AS DOUBLE) AS BIGINT) AS gw,
+         regexp_matches(score, '(\\d+)\\D+(\\d+)') AS scored
+  FROM match_schedule)
+SELECT comp_id, count(*) AS rows, count(gw) AS keyed, count(*) FILTER (WHERE scored) AS scored,
+       min(gw) AS first_gw, max(gw) AS last_gw
+FROM s GROUP BY comp_id
+"""
+
+FINISHED_DETAIL_FIXTURES = f"""
+SELECT match_id, comp_id, gw, home_team, away_team, home_score, away_score
+FROM detail_fixtures WHERE {_IS_TRUE}
+"""
+
+DETAIL_GAMEWEEKS_UNTIL_GAP = f"""
+WITH per AS (
+  SELECT comp_id, gw, count(*) AS fixtures, count(*) FILTER (WHERE {_IS_TRUE}) AS finished
+  FROM detail_fixtures WHERE gw >= 1 GROUP BY comp_id, gw),
+cand AS (
+  SELECT comp_id, gw + 1 AS gw FROM per UNION SELECT DISTINCT comp_id, 1 FROM per),
+gap AS (
+  SELECT c.comp_id, min(c.gw) AS gap FROM cand c
+  WHERE NOT EXISTS (SELECT 1 FROM per p WHERE p.comp_id = c.comp_id AND p.gw = c.gw)
+  GROUP BY c.comp_id)
+SELECT per.comp_id, per.gw, per.fixtures, per.finished
+FROM per JOIN gap USING (comp_id) WHERE per.gw < gap.gap
+"""
+
+LATEST_SNAPSHOT_DOCS = """
+SELECT comp_id, kind, max(fetched_at) AS fetched_at, count(*) AS fetches, arg_max(body, fetched_at) AS body
+FROM live_docs GROUP BY comp_id, kind
+"""
+
+LIVE_STAT_CORRECTIONS = """
+WITH k AS (
+  SELECT comp_id, event, element, count(DISTINCT stats) AS versions,
+         min(fetched_at) AS first_fetched_at, arg_min(stats, fetched_at) AS first_stats,
+         arg_max(stats, fetched_at) AS last_stats
+  FROM live_gw_stats GROUP BY comp_id, event, element HAVING count(DISTINCT stats) > 1)
+SELECT k.comp_id, k.event, k.element, k.versions, k.first_fetched_at,
+       (SELECT min(r.fetched_at) FROM live_gw_stats r
+        WHERE r.comp_id = k.comp_id AND r.event = k.event AND r.element = k.element
+          AND r.stats IS DISTINCT FROM k.first_stats) AS changed_at,
+       k.first_stats.total_points AS first_points, k.last_stats.total_points AS last_points
+FROM k
+"""
+
+NULL_ZERO_PROFILE = """
+WITH src AS (SELECT * EXCLUDE (comp_id, gw, match_id, player_id) FROM detail_player_stats),
+u AS (FROM src UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))))
+SELECT column_name,
+       round_even(count(*) FILTER (WHERE v IS NULL) / count(*), 3) AS null_share,
+       round_even(count(*) FILTER (WHERE v = 0) / count(*), 3) AS zero_share,
+       round_even(count(*) FILTER (WHERE v IS NULL) / count(*), 3) > 0
+         OR round_even(count(*) FILTER (WHERE v = 0) / count(*), 3) > 0.95 AS flagged
+FROM u GROUP BY column_name
+"""
+
+MATCH_KEYS = f"""
+WITH clubs AS (
+  SELECT DISTINCT comp_id, {_CLUB.format(x="team")} AS club
+  FROM gw_archive WHERE position IS DISTINCT FROM 'AM'),
+dim AS (SELECT comp_id, club, row_number() OVER (PARTITION BY comp_id ORDER BY club) AS team_id FROM clubs),
+teams AS (SELECT DISTINCT comp_id, season, id, name, {_CLUB.format(x="name")} AS club FROM archive_teams),
+named AS (SELECT t.comp_id, t.season, t.id, t.name, d.team_id FROM teams t LEFT JOIN dim d USING (comp_id, club))
+SELECT f.pulse_id, f.comp_id, f.season || '-' || h.name || '-' || a.name AS natural_key,
+       CAST(substr(f.season, 1, 4) AS BIGINT) * 10000 + h.team_id * 100 + a.team_id AS match_id
+FROM archive_fixtures f
+LEFT JOIN named h ON h.comp_id = f.comp_id AND h.season = f.season AND h.id = f.team_h
+LEFT JOIN named a ON a.comp_id = f.comp_id AND a.season = f.season AND a.id = f.team_a
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "archive_weekly_rows": ARCHIVE_WEEKLY_ROWS,
+    "rows_per_gameweek": ROWS_PER_GAMEWEEK,
+    "fixtures_with_team_names": FIXTURES_WITH_TEAM_NAMES,
+    "parsed_schedule_scores": PARSED_SCHEDULE_SCORES,
+    "load_summary": LOAD_SUMMARY,
+    "finished_detail_fixtures": FINISHED_DETAIL_FIXTURES,
+    "detail_gameweeks_until_gap": DETAIL_GAMEWEEKS_UNTIL_GAP,
+    "latest_snapshot_docs": LATEST_SNAPSHOT_DOCS,
+    "live_stat_corrections": LIVE_STAT_CORRECTIONS,
+    "null_zero_profile": NULL_ZERO_PROFILE,
+    "match_keys": MATCH_KEYS,
+}

@@ -26,7 +26,7 @@ def get_session(master: str | None = None, app: str = "touchline", conf: dict |
         b = b.config(k, v)
     spark = b.getOrCreate()
     for k, v in JOB_CONF.items():
-        if k != "spark.ui.enabled":
+        if k.startswith("spark.sql."):
             spark.conf.set(k, v)
     ship_package(spark)
     return spark
