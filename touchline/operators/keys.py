@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.plan import broadcast_if_small, materialize
+from touchline.operators.plan import materialize
 
 
 def consecutive_rank(df: DataFrame, group_cols: list[str], order_cols: list, out: str = "rank",
@@ -29,11 +29,12 @@ def consecutive_rank(df: DataFrame, group_cols: list[str], order_cols: list, out
     sorted_parts = df.repartitionByRange(n, *group_cols, *order).sortWithinPartitions(*group_cols, *order)
     # numbered once and reused, so the counts and the rows see the same ids
     tagged = materialize(sorted_parts.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
-        "_pid", F.spark_partition_id()))
+        "_pid", F.spark_partition_id()), reliable=False)
     counts = tagged.groupBy("_pid", *group_cols).agg(F.min("_mid").alias("_start"), F.count("*").alias("_cnt"))
     w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-    offsets = broadcast_if_small(offsets.select("_pid", *group_cols, "_start", "_before"), 1_000_000)
+    # at most (partitions + groups) rows: small by construction
+    offsets = F.broadcast(offsets.select("_pid", *group_cols, "_start", "_before"))
     joined = tagged.join(offsets, ["_pid", *group_cols])
     return joined.withColumn(out, (F.col("_mid") - F.col("_start") + F.col("_before") + 1).cast("bigint")).drop(
         "_mid", "_pid", "_start", "_before")

@@ -18,10 +18,17 @@ from touchline.functions import similarity as sim
 from touchline.operators.plan import broadcast_if_small, materialize
 
 
-def _keys_udf(threshold: float, profile: str, role: str, max_edits):
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def keys(names: pd.Series) -> pd.Series:
-        return names.map(lambda n: sim.blocking_keys(n, threshold, profile, role, max_edits))
+_KEYS_TYPE = T.StructType([T.StructField("index", T.ArrayType(T.StringType())),
+                           T.StructField("probe", T.ArrayType(T.StringType()))])
+
+
+def _keys_udf(threshold: float, profile: str, max_edits):
+    """Index and probe keys of each name in one Python pass."""
+    @F.pandas_udf(_KEYS_TYPE)
+    def keys(names: pd.Series) -> pd.DataFrame:
+        idx = names.map(lambda n: sim.blocking_keys(n, threshold, profile, "index", max_edits))
+        prb = names.map(lambda n: sim.blocking_keys(n, threshold, profile, "probe", max_edits))
+        return pd.DataFrame({"index": idx, "probe": prb})
 
     return keys
 
@@ -36,9 +43,15 @@ def score_udf(profile: str):
     return score
 
 
-def _keyed(names: DataFrame, group_cols, name_col, threshold, profile, role, max_edits) -> DataFrame:
-    udf = _keys_udf(threshold, profile, role, max_edits)
-    return names.select(*group_cols, name_col, F.explode(udf(F.col(name_col))).alias("_key"))
+def _with_keys(names: DataFrame, group_cols, name_col, threshold, profile, max_edits) -> DataFrame:
+    """Distinct names with their key arrays, computed once and reused by the
+    index and probe sides."""
+    udf = _keys_udf(threshold, profile, max_edits)
+    return materialize(names.select(*group_cols, name_col, udf(F.col(name_col)).alias("_k")), reliable=False)
+
+
+def _keyed(keyed: DataFrame, group_cols, name_col, role) -> DataFrame:
+    return keyed.select(*group_cols, name_col, F.explode("_k." + role).alias("_key"))
 
 
 def similarity_pairs(names: DataFrame, name_col: str, group_cols: list[str], threshold: float,
@@ -48,8 +61,9 @@ def similarity_pairs(names: DataFrame, name_col: str, group_cols: list[str], thr
     Returns ``group_cols, name_a, name_b, score`` with ``name_a < name_b``.
     """
     distinct = names.select(*group_cols, name_col).where(F.col(name_col).isNotNull()).distinct()
-    index = _keyed(distinct, group_cols, name_col, threshold, profile, "index", max_edits)
-    probe = _keyed(distinct, group_cols, name_col, threshold, profile, "probe", max_edits)
+    keyed = _with_keys(distinct, group_cols, name_col, threshold, profile, max_edits)
+    index = _keyed(keyed, group_cols, name_col, "index")
+    probe = _keyed(keyed, group_cols, name_col, "probe")
     idx = index.select(*group_cols, "_key", F.col(name_col).alias("_x"))
     prb = probe.select(*group_cols, "_key", F.col(name_col).alias("_y"))
     cand = (
@@ -74,12 +88,14 @@ def similarity_join(left: DataFrame, right: DataFrame, left_name: str, right_nam
     """
     lnames = left.select(*group_cols, F.col(left_name).alias("_n")).where("_n IS NOT NULL").distinct()
     rnames = right.select(*group_cols, F.col(right_name).alias("_n")).where("_n IS NOT NULL").distinct()
+    lk = _with_keys(lnames, group_cols, "_n", threshold, profile, max_edits)
+    rk = _with_keys(rnames, group_cols, "_n", threshold, profile, max_edits)
     parts = []
-    for a, b in ((lnames, rnames), (rnames, lnames)):
-        ia = _keyed(a, group_cols, "_n", threshold, profile, "index", max_edits)
-        pb = _keyed(b, group_cols, "_n", threshold, profile, "probe", max_edits)
+    for a, b in ((lk, rk), (rk, lk)):
+        ia = _keyed(a, group_cols, "_n", "index")
+        pb = _keyed(b, group_cols, "_n", "probe")
         j = ia.withColumnRenamed("_n", "_a").join(pb.withColumnRenamed("_n", "_b"), [*group_cols, "_key"])
-        if a is lnames:
+        if a is lk:
             parts.append(j.select(*group_cols, F.col("_a").alias("_l"), F.col("_b").alias("_r")))
         else:
             parts.append(j.select(*group_cols, F.col("_b").alias("_l"), F.col("_a").alias("_r")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +24,19 @@ def checkpoint_dir(spark) -> str | None:
     return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage after an expensive step so a lost executor or a second use
-    does not recompute it: a reliable checkpoint in the session's shared
-    folder when one is configured, otherwise a cached copy."""
-    if checkpoint_dir(df.sparkSession):
+def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
+    """Keep an expensive intermediate that later steps read several times.
+
+    With ``reliable`` (the default) the lineage is cut by a checkpoint in the
+    session's shared checkpoint folder, so a lost executor does not replay
+    the steps before it and later plans stay small. Without a configured
+    folder, or with ``reliable=False``, the rows are persisted (memory,
+    spilling to disk); every step feeding them is deterministic, so a lost
+    block is recomputed to the same rows.
+    """
+    if reliable and checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
-    return df.persist()
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:

@@ -181,5 +181,5 @@ def persistent_ids_by_season(feeds: Feeds) -> DataFrame:
         merged, _ = merge_players(dim.drop("first_season"), batch)
         dim = materialize(
             merged.join(issued, ["comp_id", "player_id"], "left")
-            .withColumn("first_season", F.coalesce("first_season", F.lit(season))))
+            .withColumn("first_season", F.coalesce("first_season", F.lit(season))), reliable=True)
     return dim.select("comp_id", "player_id", "full_name", "first_season")
