@@ -420,3 +420,13 @@ def page_ingest_stream(spark, folder):
     f = _feeds(spark, folder)
     rows, _ = streams.page_ingest_stream(spark, f"{folder.rstrip('/')}/match_docs.parquet", f.match_schedule)
     return rows
+
+
+def load_team_matches(spark, folder):
+    """Detail-feed finished fixtures to the team-match fact (pruned measures null)."""
+    return _cols(detail.load_team_matches(_feeds(spark, folder)), "comp_id " + " ".join(detail.TEAM_MATCH_COLUMNS))
+
+
+def load_team_matches_backup(spark, folder):
+    """Team-stats payloads of finished live fixtures to the team-match fact."""
+    return team_stats.load_team_matches_backup(_feeds(spark, folder))
