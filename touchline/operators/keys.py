@@ -56,7 +56,8 @@ def extend_keys(new: DataFrame, old_ids: DataFrame, group_cols: list[str], id_co
     The maximum is taken over the whole old dimension of the group (0 for a
     group without ids), so a new id never collides with an existing one.
     """
-    maxima = old_ids.groupBy(*group_cols).agg(F.max(id_col).alias("_max"))
+    # one row per group: bounded by the number of groups, broadcast to the rows
+    maxima = F.broadcast(old_ids.groupBy(*group_cols).agg(F.max(id_col).alias("_max")))
     ranked = consecutive_rank(new, group_cols, order_cols, "_k")
     return (
         ranked.join(maxima, group_cols, "left")

@@ -60,7 +60,7 @@ def detail_gameweeks_until_gap(feeds: Feeds) -> DataFrame:
     d = feeds.detail_fixtures.where(F.col("gw") >= 1)
     per = d.groupBy("comp_id", "gw").agg(F.count("*").alias("fixtures"),
                                          F.count_if(tx.is_true_text("finished")).alias("finished"))
-    gap = _first_gap(per.select("comp_id", "gw"))
+    gap = F.broadcast(_first_gap(per.select("comp_id", "gw")))
     return per.join(gap, "comp_id").where(F.col("gw") < F.col("gap")).select("comp_id", "gw", "fixtures", "finished")
 
 
@@ -76,7 +76,8 @@ def team_match_input(feeds: Feeds) -> DataFrame:
     """Finished detail fixtures of the gameweeks before the first gap, with
     persistent team ids, match key and gameweek key."""
     d = feeds.detail_fixtures
-    gap = _first_gap(d.where(F.col("gw") >= 1).select("comp_id", "gw").distinct())
+    # one row per competition, broadcast so no competition lands in one task
+    gap = F.broadcast(_first_gap(d.where(F.col("gw") >= 1).select("comp_id", "gw").distinct()))
     rows = d.join(gap, "comp_id").where((F.col("gw") >= 1) & (F.col("gw") < F.col("gap"))).drop("gap")
     rows = rows.where(tx.is_true_text("finished"))
     cw = detail_team_crosswalk(feeds).select("comp_id", "code", "team_id")
