@@ -162,3 +162,41 @@ def merge_players(old: dict, batch: list, threshold=90):
 
 def fold(x):
     return None if x is None else unicodedata.normalize("NFD", x).encode("ascii", "ignore").decode("ascii")
+
+
+def live_season(stats: pd.DataFrame, docs: pd.DataFrame, team_dims: dict, assignments: dict):
+    """{(comp, gw_id, player_id): (element, match_id, team_id, total_points, now_cost)}"""
+    out = {}
+    for comp in sorted(docs.comp_id.unique()):
+        snap = latest_doc(docs, comp, "snapshot")
+        fixtures = latest_doc(docs, comp, "fixtures")
+        finished = {e["id"] for e in snap["events"] if e.get("finished")}
+        tname = {t["id"]: t["name"] for t in snap["teams"]}
+        tid = {k: team_dims[comp].get(v, (None,))[0] for k, v in tname.items()}
+        players = {e["id"]: e for e in snap["elements"]}
+        s = stats[(stats.comp_id == comp) & stats.event.isin(finished)]
+        latest = {}
+        for r in s.itertuples():
+            k = (r.event, r.element)
+            if k not in latest or r.fetched_at > latest[k][0]:
+                latest[k] = (r.fetched_at, r.stats)
+        for (event, element), (_, st) in latest.items():
+            p = players.get(element)
+            if p is None:
+                continue
+            name = None if p["first_name"] is None or p["second_name"] is None else \
+                p["first_name"] + " " + p["second_name"]
+            pid = assignments[comp].get(clean(name))
+            if pid is None:
+                continue
+            cands = [f for f in fixtures if f["event"] == event and p["team"] in (f["team_h"], f["team_a"])]
+            if not cands:
+                continue
+            f = max(cands, key=lambda f: (f["kickoff_time"] is not None, f["kickoff_time"] or "", f["id"]))
+            h, a = tid.get(f["team_h"]), tid.get(f["team_a"])
+            match_id = None if h is None or a is None else 20250000 + h * 100 + a
+            key = (comp, 202500 + event, pid)
+            rec = (element, match_id, tid.get(p["team"]), st["total_points"], p["now_cost"])
+            if key not in out or element > out[key][0]:
+                out[key] = rec
+    return out

@@ -67,3 +67,22 @@ def test_player_dimension_merge(spark, tables, expected):
         batch = [(int(e), n if not bf._isnull(n) else None) for e, n in zip(g["id"], g["full_name"])]
         want, _ = bf.merge_players(old.get(comp, {}), batch)
         assert {k: v for (c, k), v in got.items() if c == comp} == want
+
+
+def test_live_season_rows(spark, tables, expected):
+    from touchline.plans import refresh
+
+    folder, t = tables
+    f = Feeds(spark, folder)
+    stats = pd.read_parquet(f"{folder}/live_gw_stats.parquet")
+    teams = bf.merge_teams(expected[1], t["live_docs"])
+    assignments = {}
+    for r in dimensions.live_player_ids(f).collect():
+        assignments.setdefault(r.comp_id, {})[r.clean] = r.player_id
+    want = bf.live_season(stats, t["live_docs"], teams, assignments)
+    got = refresh.live_season_fact(f).toPandas()
+    assert len(got) == len(want)
+    for r in got.to_dict("records"):
+        w = want[(r["comp_id"], r["gw_id"], r["player_id"])]
+        assert (r["match_id"], r["team_id"], r["total_points"], r["now_cost"]) == \
+            tuple(None if bf._isnull(x) else x for x in w[1:]), (r, w)
