@@ -45,3 +45,11 @@ def test_playing_interval(spark):
     s, f = tx.playing_interval("x")
     for m, want in [(90, (0, 90)), (60, (0, 60)), (59, (31, 90)), (None, (90, 90)), (120, (0, 120))]:
         assert _one(spark, F.struct(s, f), m, "x BIGINT") == want
+
+
+def test_season_of_date(spark):
+    import datetime
+
+    d = datetime.date(2025, 8, 1)
+    assert _one(spark, tx.season_of_date("x"), d, "x DATE") == "2025-26"
+    assert _one(spark, tx.season_of_date("x", "long"), datetime.date(2026, 7, 31), "x DATE") == "2025-2026"

@@ -162,3 +162,13 @@ def fold_accents(c) -> Column:
 def fold_text(text):
     """Plain-Python twin of :func:`fold_accents` for small helpers."""
     return _fold(text)
+
+
+def season_of_date(date, style: str = "short") -> Column:
+    """Season of a date; a season starts in August. ``short`` gives
+    '2025-26', ``long`` gives '2025-2026'."""
+    d = _col(date)
+    start = F.when(F.month(d) >= 8, F.year(d)).otherwise(F.year(d) - 1).cast("bigint")
+    if style == "long":
+        return F.concat(start.cast("string"), F.lit("-"), (start + 1).cast("string"))
+    return season_label(start)
