@@ -124,6 +124,140 @@ LEFT JOIN named h ON h.comp_id = f.comp_id AND h.season = f.season AND h.id = f.
 LEFT JOIN named a ON a.comp_id = f.comp_id AND a.season = f.season AND a.id = f.team_a
 """
 
+_LATEST = """
+latest AS (
+  SELECT comp_id, kind, arg_max(body, fetched_at) AS body, max(fetched_at) AS fetched_at
+  FROM live_docs GROUP BY comp_id, kind)"""
+
+_ELEMENT_JSON = (
+    '{"elements": [{"id": "BIGINT", "code": "BIGINT", "photo": "VARCHAR", "first_name": "VARCHAR", '
+    '"second_name": "VARCHAR", "web_name": "VARCHAR", "team": "BIGINT", "element_type": "BIGINT", '
+    '"now_cost": "BIGINT", "selected_by_percent": "VARCHAR", "transfers_in": "BIGINT", "transfers_out": "BIGINT"}], '
+    '"teams": [{"id": "BIGINT", "code": "BIGINT", "name": "VARCHAR"}], '
+    '"events": [{"id": "BIGINT", "name": "VARCHAR", "deadline_time": "VARCHAR", "average_entry_score": "BIGINT", '
+    '"highest_score": "BIGINT", "finished": "BOOLEAN"}]}'
+)
+
+_FIXTURE_JSON = (
+    '[{"id": "BIGINT", "event": "BIGINT", "team_h": "BIGINT", "team_a": "BIGINT", "kickoff_time": "VARCHAR", '
+    '"team_h_score": "BIGINT", "team_a_score": "BIGINT", "team_h_difficulty": "BIGINT", '
+    '"team_a_difficulty": "BIGINT", "finished": "BOOLEAN", "pulse_id": "BIGINT"}]'
+)
+
+_TS = "CAST(regexp_replace({x}, '(Z|[+-]00:?00)$', '') AS TIMESTAMP)"
+
+SNAPSHOT_PLAYERS = f"""
+WITH {_LATEST.strip()},
+e AS (SELECT comp_id, unnest(json_transform(body, '{_ELEMENT_JSON}').elements) AS e
+      FROM latest WHERE kind = 'snapshot')
+SELECT comp_id, e.id, e.code, e.first_name, e.second_name, e.first_name || ' ' || e.second_name AS full_name,
+       e.web_name, e.photo, e.team, e.element_type, e.now_cost,
+       TRY_CAST(e.selected_by_percent AS DOUBLE) AS selected_by_percent, e.transfers_in, e.transfers_out
+FROM e
+"""
+
+SNAPSHOT_TEAMS = f"""
+WITH {_LATEST.strip()},
+t AS (SELECT comp_id, unnest(json_transform(body, '{_ELEMENT_JSON}').teams) AS t FROM latest WHERE kind = 'snapshot')
+SELECT comp_id, t.id, t.code, t.name FROM t
+"""
+
+SNAPSHOT_GAMEWEEKS = f"""
+WITH {_LATEST.strip()},
+v AS (SELECT comp_id, unnest(json_transform(body, '{_ELEMENT_JSON}').events) AS v FROM latest WHERE kind = 'snapshot')
+SELECT comp_id, v.id, 202500 + v.id AS gw_id, v.name, {_TS.format(x="v.deadline_time")} AS deadline_time,
+       v.average_entry_score, v.highest_score, v.finished
+FROM v
+"""
+
+_LIVE_FIXTURES = f"""
+WITH {_LATEST.strip()},
+fx AS (SELECT comp_id, unnest(json_transform(body, '{_FIXTURE_JSON}')) AS f FROM latest WHERE kind = 'fixtures'),
+lf AS (SELECT comp_id, f.id, f.event, f.team_h, f.team_a, {_TS.format(x="f.kickoff_time")} AS kickoff_time,
+              f.team_h_score, f.team_a_score, f.team_h_difficulty, f.team_a_difficulty, f.finished, f.pulse_id
+       FROM fx)"""
+
+TEAM_FIXTURE_SIDES = _LIVE_FIXTURES + """
+SELECT comp_id, id AS fixture, event, team_h AS team, true AS is_home, team_a AS opponent,
+       team_h_score AS goals_for, team_a_score AS goals_against FROM lf
+UNION ALL
+SELECT comp_id, id, event, team_a, false, team_h, team_a_score, team_h_score FROM lf
+"""
+
+MATCH_RESULTS = _LIVE_FIXTURES + """,
+s AS (SELECT pulse_id, comp_id, season, team_h_score, team_a_score FROM archive_fixtures
+      UNION ALL SELECT pulse_id, comp_id, '2025-26', team_h_score, team_a_score FROM lf)
+SELECT *, CASE WHEN team_h_score > team_a_score THEN 'H' WHEN team_h_score = team_a_score THEN 'D'
+               WHEN team_h_score < team_a_score THEN 'A' END AS result
+FROM s
+"""
+
+SEASON_CALENDAR = _LIVE_FIXTURES + """,
+w AS (SELECT DISTINCT comp_id, CAST(substr(season, 1, 4) AS BIGINT) AS y, event AS gw FROM archive_fixtures
+      WHERE event IS NOT NULL
+      UNION SELECT DISTINCT comp_id, 2025, event FROM lf WHERE event IS NOT NULL)
+SELECT comp_id, y * 100 + gw AS gw_id, gw, 'Gameweek ' || gw AS gameweek,
+       CAST(y AS VARCHAR) || '-' || lpad(CAST((y + 1) % 100 AS VARCHAR), 2, '0') AS season
+FROM w
+"""
+
+UPCOMING_FIXTURE_DIFFICULTY = _LIVE_FIXTURES + """,
+sides AS (
+  SELECT comp_id, id AS fixture, event, kickoff_time, team_h AS team, true AS is_home, team_a AS opponent,
+         team_h_difficulty AS difficulty, finished FROM lf
+  UNION ALL
+  SELECT comp_id, id, event, kickoff_time, team_a, false, team_h, team_a_difficulty, finished FROM lf),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY comp_id, team ORDER BY event, kickoff_time NULLS LAST, fixture) AS n
+  FROM sides WHERE NOT coalesce(finished, false) AND event IS NOT NULL)
+SELECT comp_id, team, n, fixture, event, opponent, is_home, difficulty,
+       avg(difficulty) OVER (PARTITION BY comp_id, team) AS avg_difficulty
+FROM ranked WHERE n <= 5
+"""
+
+MATCH_PAYLOADS = _LIVE_FIXTURES + """,
+docs AS (SELECT doc_key, max(fetched_at) AS fetched_at, arg_max(body, fetched_at) AS body FROM match_docs
+         WHERE feed = 'team_stats' AND status = 200 GROUP BY doc_key)
+SELECT lf.comp_id, lf.id, lf.pulse_id, docs.fetched_at, docs.body
+FROM lf LEFT JOIN docs ON docs.doc_key = CAST(lf.pulse_id AS VARCHAR)
+WHERE coalesce(lf.finished, false)
+"""
+
+FINISHED_GAMEWEEK_STATS = f"""
+WITH {_LATEST.strip()},
+v AS (SELECT comp_id, unnest(json_transform(body, '{_ELEMENT_JSON}').events) AS v FROM latest WHERE kind = 'snapshot'),
+fin AS (SELECT comp_id, v.id AS event FROM v WHERE v.finished),
+r AS (SELECT s.comp_id, s.event, s.element, arg_max(s.stats, s.fetched_at) AS st
+      FROM live_gw_stats s SEMI JOIN fin ON fin.comp_id = s.comp_id AND fin.event = s.event
+      GROUP BY s.comp_id, s.event, s.element)
+SELECT comp_id, event, element, st.* FROM r
+"""
+
+SNAPSHOT_ELEMENT_UPSERT = f"""
+WITH e AS (
+  SELECT comp_id, fetched_at, unnest(json_transform(body, '{_ELEMENT_JSON}').elements, recursive := false) AS e,
+         generate_subscripts(json_transform(body, '{_ELEMENT_JSON}').elements, 1) AS pos
+  FROM live_docs WHERE kind = 'snapshot'),
+r AS (SELECT comp_id, e.id AS id, arg_max(e, (fetched_at, pos)) AS e, max(fetched_at) AS last_fetched_at
+      FROM e GROUP BY comp_id, e.id)
+SELECT comp_id, id, e.first_name, e.second_name, e.web_name, e.team, e.now_cost, e.transfers_in, last_fetched_at
+FROM r
+"""
+
+SNAPSHOT_PRICE_CHANGES = f"""
+WITH e AS (
+  SELECT comp_id, fetched_at, unnest(json_transform(body, '{_ELEMENT_JSON}').elements) AS e
+  FROM live_docs WHERE kind = 'snapshot'),
+f AS (SELECT comp_id, fetched_at, lag(fetched_at) OVER (PARTITION BY comp_id ORDER BY fetched_at) AS prev
+      FROM (SELECT DISTINCT comp_id, fetched_at FROM live_docs WHERE kind = 'snapshot'))
+SELECT b.comp_id, b.e.id AS element, f.prev AS from_fetched_at, f.fetched_at AS to_fetched_at,
+       b.e.now_cost - a.e.now_cost AS cost_change,
+       (b.e.transfers_in - b.e.transfers_out) - (a.e.transfers_in - a.e.transfers_out) AS net_transfers
+FROM f JOIN e b ON b.comp_id = f.comp_id AND b.fetched_at = f.fetched_at
+JOIN e a ON a.comp_id = f.comp_id AND a.fetched_at = f.prev AND a.e.id = b.e.id
+WHERE f.prev IS NOT NULL AND b.e.element_type BETWEEN 1 AND 4 AND a.e.element_type BETWEEN 1 AND 4
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "archive_weekly_rows": ARCHIVE_WEEKLY_ROWS,
     "rows_per_gameweek": ROWS_PER_GAMEWEEK,
@@ -136,4 +270,15 @@ ORACLE_SQL: dict[str, str] = {
     "live_stat_corrections": LIVE_STAT_CORRECTIONS,
     "null_zero_profile": NULL_ZERO_PROFILE,
     "match_keys": MATCH_KEYS,
+    "snapshot_players": SNAPSHOT_PLAYERS,
+    "snapshot_teams": SNAPSHOT_TEAMS,
+    "snapshot_gameweeks": SNAPSHOT_GAMEWEEKS,
+    "team_fixture_sides": TEAM_FIXTURE_SIDES,
+    "match_results": MATCH_RESULTS,
+    "season_calendar": SEASON_CALENDAR,
+    "upcoming_fixture_difficulty": UPCOMING_FIXTURE_DIFFICULTY,
+    "match_payloads": MATCH_PAYLOADS,
+    "finished_gameweek_stats": FINISHED_GAMEWEEK_STATS,
+    "snapshot_element_upsert": SNAPSHOT_ELEMENT_UPSERT,
+    "snapshot_price_changes": SNAPSHOT_PRICE_CHANGES,
 }
