@@ -258,6 +258,70 @@ JOIN e a ON a.comp_id = f.comp_id AND a.fetched_at = f.prev AND a.e.id = b.e.id
 WHERE f.prev IS NOT NULL AND b.e.element_type BETWEEN 1 AND 4 AND a.e.element_type BETWEEN 1 AND 4
 """
 
+_TEAM_DIM = _LIVE_FIXTURES + f""",
+clubs AS (SELECT DISTINCT comp_id, {_CLUB.format(x="team")} AS team FROM gw_archive
+          WHERE position IS DISTINCT FROM 'AM' AND team IS NOT NULL),
+hdim AS (SELECT comp_id, row_number() OVER (PARTITION BY comp_id ORDER BY team) AS team_id, team,
+                CAST(NULL AS BIGINT) AS code FROM clubs),
+st AS (SELECT comp_id, unnest(json_transform(body, '{_ELEMENT_JSON}').teams) AS t FROM latest WHERE kind = 'snapshot'),
+stt AS (SELECT comp_id, t.id AS id, t.code AS code, t.name AS name FROM st),
+fresh AS (SELECT stt.* FROM stt ANTI JOIN hdim ON hdim.comp_id = stt.comp_id AND hdim.team = stt.name),
+mx AS (SELECT comp_id, max(team_id) AS m FROM hdim GROUP BY comp_id),
+tdim AS (SELECT comp_id, team_id, team, code FROM hdim
+         UNION ALL
+         SELECT fresh.comp_id, coalesce(mx.m, 0) + row_number() OVER (PARTITION BY fresh.comp_id ORDER BY fresh.id),
+                fresh.name, fresh.code
+         FROM fresh LEFT JOIN mx USING (comp_id)),
+tlook AS (SELECT comp_id, team, max(team_id) AS team_id FROM tdim GROUP BY comp_id, team),
+live_ids AS (SELECT stt.comp_id, stt.id AS live_team, tlook.team_id FROM stt
+             LEFT JOIN tlook ON tlook.comp_id = stt.comp_id AND tlook.team = stt.name)"""
+
+MERGE_TEAM_DIMENSION = _TEAM_DIM + """
+SELECT comp_id, team_id, team, code FROM tdim
+"""
+
+DETAIL_TEAM_CROSSWALK = _TEAM_DIM + f"""
+SELECT d.code, d.comp_id, d.name, {_CLUB.format(x="d.name")} AS name_norm, tlook.team_id
+FROM detail_teams d LEFT JOIN tlook ON tlook.comp_id = d.comp_id AND tlook.team = {_CLUB.format(x="d.name")}
+"""
+
+UNMAPPED_TEAM_NAMES = _TEAM_DIM + f""",
+sides AS (SELECT comp_id, 'home' AS side, home_team AS name FROM match_schedule
+          UNION ALL SELECT comp_id, 'away', away_team FROM match_schedule)
+SELECT DISTINCT s.comp_id, s.side, s.name FROM sides s
+WHERE NOT EXISTS (SELECT 1 FROM tlook WHERE tlook.comp_id = s.comp_id AND tlook.team = {_CLUB.format(x="s.name")})
+"""
+
+LEAGUE_TABLE = _TEAM_DIM + f""",
+ateams AS (SELECT DISTINCT comp_id, season, id, {_CLUB.format(x="name")} AS club FROM archive_teams),
+an AS (SELECT x.comp_id, x.season, x.id, h.team_id FROM ateams x
+       LEFT JOIN hdim h ON h.comp_id = x.comp_id AND h.team = x.club),
+games AS (
+  SELECT f.comp_id, f.season, h.team_id AS home, a.team_id AS away, f.team_h_score AS hs, f.team_a_score AS aws
+  FROM archive_fixtures f
+  LEFT JOIN an h ON h.comp_id = f.comp_id AND h.season = f.season AND h.id = f.team_h
+  LEFT JOIN an a ON a.comp_id = f.comp_id AND a.season = f.season AND a.id = f.team_a
+  UNION ALL
+  SELECT lf.comp_id, '2025-26', h.team_id, a.team_id, lf.team_h_score, lf.team_a_score
+  FROM lf LEFT JOIN live_ids h ON h.comp_id = lf.comp_id AND h.live_team = lf.team_h
+  LEFT JOIN live_ids a ON a.comp_id = lf.comp_id AND a.live_team = lf.team_a),
+sides AS (
+  SELECT comp_id, season, home AS team_id, hs AS gf, aws AS ga FROM games WHERE hs IS NOT NULL AND aws IS NOT NULL
+  UNION ALL
+  SELECT comp_id, season, away, aws, hs FROM games WHERE hs IS NOT NULL AND aws IS NOT NULL),
+agg AS (
+  SELECT comp_id, season, team_id, count(*) AS played, count(*) FILTER (WHERE gf > ga) AS won,
+         count(*) FILTER (WHERE gf = ga) AS drawn, count(*) FILTER (WHERE gf < ga) AS lost,
+         sum(gf) AS goals_for, sum(ga) AS goals_against
+  FROM sides WHERE team_id IS NOT NULL GROUP BY ALL),
+named AS (SELECT agg.*, goals_for - goals_against AS goal_diff, 3 * won + drawn AS points, t.team
+          FROM agg LEFT JOIN (SELECT DISTINCT comp_id, team_id, team FROM tdim) t USING (comp_id, team_id))
+SELECT comp_id, season, team_id, team, played, won, drawn, lost, goals_for, goals_against, goal_diff, points,
+       row_number() OVER (PARTITION BY comp_id, season ORDER BY points DESC, goal_diff DESC, goals_for DESC,
+                          team NULLS LAST, team_id) AS rank
+FROM named
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "archive_weekly_rows": ARCHIVE_WEEKLY_ROWS,
     "rows_per_gameweek": ROWS_PER_GAMEWEEK,
@@ -281,4 +345,8 @@ ORACLE_SQL: dict[str, str] = {
     "finished_gameweek_stats": FINISHED_GAMEWEEK_STATS,
     "snapshot_element_upsert": SNAPSHOT_ELEMENT_UPSERT,
     "snapshot_price_changes": SNAPSHOT_PRICE_CHANGES,
+    "merge_team_dimension": MERGE_TEAM_DIMENSION,
+    "detail_team_crosswalk": DETAIL_TEAM_CROSSWALK,
+    "unmapped_team_names": UNMAPPED_TEAM_NAMES,
+    "league_table": LEAGUE_TABLE,
 }
