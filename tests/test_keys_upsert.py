@@ -61,3 +61,17 @@ def test_keep_first_and_last(spark):
         sorted([(1, 1, "a"), (None, 4, "m")], key=str)
     assert sorted(map(tuple, keep_last(df, ["k"], ["o"]).collect()), key=str) == \
         sorted([(1, 3, "c"), (None, 5, "n")], key=str)
+
+
+def test_dense_rank_by_matches_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from touchline.operators.keys import dense_rank_by
+
+    rows = [(g, v) for g in (1, 2, None) for v in (5.0, 3.0, 5.0, None, 1.5, 3.0)]
+    df = spark.createDataFrame(rows, "g BIGINT, v DOUBLE")
+    got = sorted(map(tuple, dense_rank_by(df, ["g"], "v", "r").collect()), key=str)
+    w = Window.partitionBy("g").orderBy(F.desc_nulls_last("v"))
+    want = sorted(map(tuple, df.withColumn("r", F.dense_rank().over(w).cast("bigint")).collect()), key=str)
+    assert got == want

@@ -35,7 +35,10 @@ def consecutive_rank(df: DataFrame, group_cols: list[str], order_cols: list, out
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
     # at most (partitions + groups) rows: small by construction
     offsets = F.broadcast(offsets.select("_pid", *group_cols, "_start", "_before"))
-    joined = tagged.join(offsets, ["_pid", *group_cols])
+    t, o = tagged.alias("_t"), offsets.alias("_o")
+    cond = [F.col("_t._pid") == F.col("_o._pid")] + [F.col("_t." + c).eqNullSafe(F.col("_o." + c))
+                                                      for c in group_cols]
+    joined = t.join(o, cond).select("_t.*", "_o._start", "_o._before")
     return joined.withColumn(out, (F.col("_mid") - F.col("_start") + F.col("_before") + 1).cast("bigint")).drop(
         "_mid", "_pid", "_start", "_before")
 
@@ -64,3 +67,23 @@ def extend_keys(new: DataFrame, old_ids: DataFrame, group_cols: list[str], id_co
         .withColumn(id_col, (F.coalesce("_max", F.lit(0)) + F.col("_k")).cast("bigint"))
         .drop("_max", "_k")
     )
+
+
+
+def dense_rank_by(df: DataFrame, group_cols: list[str], value_col: str, out: str,
+                  descending: bool = True) -> DataFrame:
+    """Dense rank of ``value_col`` within each group (1 = greatest when
+    ``descending``), nulls ranked last.
+
+    The distinct (group, value) pairs are numbered with
+    :func:`consecutive_rank` and joined back, so no group is sorted in one
+    task however many rows it holds.
+    """
+    distinct = df.select(*group_cols, F.col(value_col).alias("_v")).distinct()
+    keyed = distinct.withColumn("_null", F.col("_v").isNull()).withColumn(
+        "_ord", -F.col("_v") if descending else F.col("_v"))
+    ranked = consecutive_rank(keyed, group_cols, ["_null", "_ord"], out).drop("_null", "_ord")
+    left, right = df.alias("_l"), ranked.alias("_r")
+    cond = [F.col("_l." + c).eqNullSafe(F.col("_r." + c)) for c in group_cols]
+    cond.append(F.col("_l." + value_col).eqNullSafe(F.col("_r._v")))
+    return left.join(right, cond, "left").select("_l.*", F.col("_r." + out))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import text as tx
+from touchline.operators.keys import dense_rank_by
 from touchline.plans import dimensions, history, live, refresh
 from touchline.sources.tables import Feeds
 
@@ -90,8 +91,7 @@ def points_per_price(feeds: Feeds) -> DataFrame:
     value = F.when(F.col("now_cost").isNull() | (F.col("now_cost") == 0), F.lit(None).cast("double")).otherwise(
         F.col("total_points") / (F.col("now_cost") / 10.0))
     per = per.withColumn("value", value)
-    w = Window.partitionBy("comp_id", "position_id").orderBy(F.desc_nulls_last("value"))
-    return per.withColumn("rank_in_position", F.dense_rank().over(w).cast("bigint"))
+    return dense_rank_by(per, ["comp_id", "position_id"], "value", "rank_in_position")
 
 
 def points_per_team_season(feeds: Feeds) -> DataFrame:

@@ -14,9 +14,10 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators.keys import dense_rank_by
 from touchline.operators.plan import output_root
 from touchline.operators.upsert import keep_last
 from touchline.sources import live, pages
@@ -96,8 +97,7 @@ def live_points_leaderboard_stream(spark: SparkSession, stats_path: str) -> Data
     per = t.groupBy("comp_id", "element").agg(
         F.sum(F.coalesce(F.col("stats.total_points"), F.lit(0))).alias("season_points"),
         F.count("*").alias("events"))
-    w = Window.partitionBy("comp_id").orderBy(F.desc("season_points"))
-    return per.withColumn("rank", F.dense_rank().over(w).cast("bigint"))
+    return dense_rank_by(per, ["comp_id"], "season_points", "rank")
 
 
 def page_ingest_stream(spark: SparkSession, docs_path: str, schedule: DataFrame):
