@@ -66,7 +66,6 @@ def merge_players(old: DataFrame, batch: DataFrame, threshold: float = MATCH_THR
     cut = cut.select("comp_id", "clean", F.col("_r.element").alias("element"),
                      F.col("_r.full_name").alias("full_name"), F.col("_r.web_name").alias("web_name"),
                      F.col("_r.photo").alias("photo"))
-    cut = materialize(cut)
 
     old_clean = old.select("comp_id", "player_id", tx.clean_name("full_name").alias("clean"))
     exact = old_clean.groupBy("comp_id", "clean").agg(F.min("player_id").alias("exact_id"))

@@ -185,7 +185,7 @@ def build_history(feeds: Feeds) -> DataFrame:
                 F.col("kickoff_time"), F.col("fixture"), F.col("element"), *[F.col(c) for c in payload]
             )).alias("_r"))
         out = best.select("comp_id", "gw_id", "player_id", *[F.col("_r." + c).alias(c) for c in payload])
-        return out.select(*HISTORY_FACT_COLUMNS)
+        return materialize(out.select(*HISTORY_FACT_COLUMNS))
     return feeds.once("build_history", build)
 
 
