@@ -200,3 +200,99 @@ def live_season(stats: pd.DataFrame, docs: pd.DataFrame, team_dims: dict, assign
             if key not in out or element > out[key][0]:
                 out[key] = rec
     return out
+
+
+def resolve_pages(rows: pd.DataFrame, dim: pd.DataFrame, team_dim: pd.DataFrame, schedule: pd.DataFrame):
+    """{(game_id, kind, team, ord): (player_id, method, team_id, match_id)}"""
+    tl = {}
+    for r in team_dim.itertuples():
+        k = (r.comp_id, r.team)
+        tl[k] = max(tl.get(k, r.team_id), r.team_id)
+    folded, short = {}, {}
+    for r in dim.itertuples():
+        if not _isnull(r.full_name):
+            k = (r.comp_id, fold(r.full_name))
+            folded[k] = max(folded.get(k, r.player_id), r.player_id)
+        if not _isnull(r.web_name):
+            k = (r.comp_id, r.web_name)
+            short[k] = max(short.get(k, r.player_id), r.player_id)
+    by_comp = {}
+    for r in dim.itertuples():
+        if not _isnull(r.full_name):
+            by_comp.setdefault(r.comp_id, []).append((r.player_id, fold(r.full_name)))
+    match = {}
+    for s in schedule.itertuples():
+        h, a = tl.get((s.comp_id, club(s.home_team))), tl.get((s.comp_id, club(s.away_team)))
+        match[s.game_id] = None if h is None or a is None else 20250000 + h * 100 + a
+    cache, out = {}, {}
+    for r in rows.itertuples():
+        p = r.player
+        key = (r.comp_id, p)
+        if key not in cache:
+            if _isnull(p) or p.strip() == "":
+                cache[key] = (None, None)
+            elif (r.comp_id, fold(p)) in folded:
+                cache[key] = (folded[(r.comp_id, fold(p))], "folded")
+            elif (r.comp_id, p) in short:
+                cache[key] = (short[(r.comp_id, p)], "short")
+            else:
+                best = None
+                for pid, name in sorted(by_comp.get(r.comp_id, [])):
+                    sc = token_set_score(fold(p), name, RAW)
+                    if best is None or sc > best[0]:
+                        best = (sc, pid)
+                cache[key] = (best[1], "fuzzy") if best and best[0] >= 90 else (None, None)
+        pid, method = cache[key]
+        out[(r.game_id, r.kind, r.team, r.ord)] = (pid, method, tl.get((r.comp_id, club(r.team))),
+                                                   match.get(r.game_id))
+    return out
+
+
+DETAIL_POS = {"Goalkeeper": 1, "Defender": 2, "Midfielder": 3, "Forward": 4}
+
+
+def player_matches(fixtures, stats, roster, teams, dim, team_dim):
+    """All detail player rows of kept fixtures with resolved ids (before setting aside)."""
+    out = []
+    tl = {}
+    for r in team_dim.itertuples():
+        tl[(r.comp_id, r.team)] = max(tl.get((r.comp_id, r.team), r.team_id), r.team_id)
+    code_to_id = {(t.comp_id, t.code): tl.get((t.comp_id, club(t.name))) for t in teams.itertuples()}
+    names = {}
+    for r in dim.itertuples():
+        if not _isnull(r.full_name):
+            k = (r.comp_id, r.full_name)
+            names[k] = max(names.get(k, r.player_id), r.player_id)
+    kept = {}
+    for comp, g in fixtures.groupby("comp_id"):
+        present = {int(x) for x in g["gw"] if x >= 1}
+        gap = 1
+        while gap in present:
+            gap += 1
+        for f in g.itertuples():
+            fin = not _isnull(f.finished) and str(f.finished).strip().lower() == "true"
+            if 1 <= f.gw < gap and fin:
+                h, a = code_to_id.get((comp, f.home_team)), code_to_id.get((comp, f.away_team))
+                kept[(comp, f.match_id)] = (None if h is None or a is None else 20250000 + h * 100 + a,
+                                            202500 + f.gw, h, a, f.home_score, f.away_score)
+    ros = {r.player_id: r for r in roster.itertuples()}
+    for s in stats.drop_duplicates().itertuples():
+        fx = kept.get((s.comp_id, s.match_id))
+        if fx is None:
+            continue
+        r = ros.get(s.player_id)
+        if r is not None and r.comp_id != s.comp_id:
+            r = None
+        name = None if r is None or _isnull(r.first_name) or _isnull(r.second_name) else \
+            r.first_name + " " + r.second_name
+        pid = names.get((s.comp_id, name))
+        tid = None if r is None else code_to_id.get((s.comp_id, r.team_code))
+        pos = None if r is None else DETAIL_POS.get(r.position)
+        home = None if tid is None or fx[2] is None else tid == fx[2]
+        away = None if tid is None or fx[3] is None else tid == fx[3]
+        was_home = 1 if home else (0 if away else None)
+        conceded = fx[5] if home else (fx[4] if away else None)
+        out.append({"comp_id": s.comp_id, "match_id": fx[0], "player_id": pid, "team_id": tid, "position_id": pos,
+                    "gw_id": fx[1], "was_home": was_home, "team_goals_conceded": conceded,
+                    "total_shots": s.total_shots, "start_min": s.start_min})
+    return out

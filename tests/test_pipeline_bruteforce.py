@@ -86,3 +86,50 @@ def test_live_season_rows(spark, tables, expected):
         w = want[(r["comp_id"], r["gw_id"], r["player_id"])]
         assert (r["match_id"], r["team_id"], r["total_points"], r["now_cost"]) == \
             tuple(None if bf._isnull(x) else x for x in w[1:]), (r, w)
+
+
+def test_resolve_page_players(spark, data_dir):
+    from touchline.plans import backup
+
+    folder = f"{data_dir}/sf0.01"
+    f = Feeds(spark, folder)
+    rows = backup.page_player_rows(f).toPandas()
+    dim = dimensions.merge_player_dimension(f).toPandas()
+    teams = dimensions.merge_team_dimension(f).toPandas()
+    schedule = pd.read_parquet(f"{folder}/match_schedule.parquet")
+    want = bf.resolve_pages(rows, dim, teams, schedule)
+    got = backup.resolve_page_players(f).toPandas()
+    assert len(got) == len(want)
+    for r in got.itertuples():
+        w = want[(r.game_id, r.kind, r.team, r.ord)]
+        g = tuple(None if bf._isnull(x) else x for x in (r.player_id, r.method, r.team_id, r.match_id))
+        assert g == w, (r, w)
+
+
+def test_load_player_matches_and_audit(spark, data_dir):
+    from touchline.plans import detail
+
+    for scale in ("sf0.01", "odd"):
+        folder = f"{data_dir}/{scale}"
+        f = Feeds(spark, folder)
+        read = {t: pd.read_parquet(f"{folder}/{t}.parquet") for t in
+                ["detail_fixtures", "detail_player_stats", "detail_roster", "detail_teams"]}
+        dim = dimensions.merge_player_dimension(f).toPandas()
+        teams = dimensions.merge_team_dimension(f).toPandas()
+        rows = bf.player_matches(read["detail_fixtures"], read["detail_player_stats"], read["detail_roster"],
+                                 read["detail_teams"], dim, teams)
+        audit = {r.column_name: (r.nulls, r.rows) for r in detail.key_null_audit(f).collect()}
+        for c in ("match_id", "player_id", "team_id", "position_id"):
+            assert audit[c] == (sum(1 for r in rows if r[c] is None), len(rows)), (scale, c)
+        resolved = [r for r in rows if None not in (r["match_id"], r["player_id"], r["team_id"])]
+        by_key = {}
+        for r in resolved:
+            by_key.setdefault((r["comp_id"], r["match_id"], r["player_id"]), []).append(r)
+        got = detail.load_player_matches(f).toPandas()
+        assert len(got) == len(by_key), scale
+        for g in got.to_dict("records"):
+            cands = by_key[(g["comp_id"], g["match_id"], g["player_id"])]
+            fields = ("team_id", "position_id", "gw_id", "was_home", "team_goals_conceded", "total_shots",
+                      "start_min")
+            norm = [tuple(None if bf._isnull(c[k]) else c[k] for k in fields) for c in cands]
+            assert tuple(None if bf._isnull(g[k]) else g[k] for k in fields) in norm, (g, cands)
