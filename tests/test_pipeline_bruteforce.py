@@ -133,3 +133,72 @@ def test_load_player_matches_and_audit(spark, data_dir):
                       "start_min")
             norm = [tuple(None if bf._isnull(c[k]) else c[k] for k in fields) for c in cands]
             assert tuple(None if bf._isnull(g[k]) else g[k] for k in fields) in norm, (g, cands)
+
+
+def test_persistent_ids_by_season(spark, tables):
+    folder, t = tables
+    ap = t["archive_players"].drop_duplicates(["comp_id", "season", "id"])
+    snap = live.snapshot_players(Feeds(spark, folder)).toPandas()
+    got = {(r.comp_id, r.player_id): (r.full_name, r.first_season) for r in
+           dimensions.persistent_ids_by_season(Feeds(spark, folder)).collect()}
+    want = {}
+    for comp, g in ap.groupby("comp_id"):
+        first = g[g.season == "2020-21"]
+        names = sorted({a + " " + b for a, b in zip(first.first_name, first.second_name)
+                        if not bf._isnull(a) and not bf._isnull(b)})
+        dim = {i + 1: n for i, n in enumerate(names)}
+        issued = {i: "2020-21" for i in dim}
+        seasons = ["2021-22", "2022-23", "2023-24", "2024-25"]
+        for season in seasons + ["2025-26"]:
+            if season == "2025-26":
+                s = snap[(snap.comp_id == comp) & snap.element_type.between(1, 4)]
+                batch = [(int(e), None if bf._isnull(n) else n) for e, n in zip(s["id"], s["full_name"])]
+            else:
+                s = g[(g.season == season) & g.element_type.between(1, 4)]
+                batch = [(int(e), None if bf._isnull(a) or bf._isnull(b) else a + " " + b)
+                         for e, a, b in zip(s["id"], s["first_name"], s["second_name"])]
+            _, dim = bf.merge_players(dim, batch)
+            for pid in dim:
+                issued.setdefault(pid, season)
+        for pid, name in dim.items():
+            want[(comp, pid)] = (name, issued[pid])
+    assert got == want
+
+
+def test_override_supplement_and_floor(spark, data_dir):
+    from touchline.plans import backup, detail, refresh
+
+    folder = f"{data_dir}/sf0.01"
+    f = Feeds(spark, folder)
+    cols = backup.OVERRIDE_COLUMNS
+    res = backup.resolve_page_players(f).toPandas()
+    vals = backup.page_player_rows(f).toPandas()
+    primary = detail.load_player_matches(f).toPandas()
+    rows = res.merge(vals.drop(columns=["comp_id", "player"]), on=["game_id", "kind", "team", "ord"])
+    rows = rows[(rows.kind == "summary") & rows.match_id.notna() & rows.player_id.notna()]
+    rows = rows.sort_values(["ord", "team", "game_id"]).groupby(["comp_id", "match_id", "player_id"]).head(1)
+    b = {(r.comp_id, int(r.match_id), int(r.player_id)): r for r in rows.itertuples()}
+    over = {(r["comp_id"], r["match_id"], r["player_id"]): r for r in
+            backup.backup_override(f).toPandas().to_dict("records")}
+    assert len(over) == len(primary)
+    for p in primary.to_dict("records"):
+        key = (p["comp_id"], p["match_id"], p["player_id"])
+        late = p["gw_id"] % 100 >= 26
+        for c in cols:
+            bv = getattr(b[key], c) if key in b else None
+            want = bv if late and not bf._isnull(bv) else p[c]
+            got = over[key][c]
+            assert (bf._isnull(want) and bf._isnull(got)) or want == got, (key, c)
+    keys = {(r["comp_id"], r["match_id"], r["player_id"]) for r in primary.to_dict("records")}
+    sup = backup.backup_supplement(f).toPandas()
+    assert {(r.comp_id, r.match_id, r.player_id) for r in sup.itertuples()} == set(b) - keys
+    goals = refresh.refresh_season(f).toPandas()
+    g = {(r.comp_id, r.gw_id, r.player_id): r.goals_scored for r in goals.itertuples() if r.goals_scored > 0}
+    for r in backup.shots_floor(f).toPandas().itertuples():
+        p = primary[(primary.comp_id == r.comp_id) & (primary.match_id == r.match_id)
+                    & (primary.player_id == r.player_id)].iloc[0]
+        gg = g.get((r.comp_id, p.gw_id, r.player_id))
+        shots = None if bf._isnull(p.total_shots) else p.total_shots
+        want = shots if gg is None else (gg if shots is None else max(shots, gg))
+        got = None if bf._isnull(r.total_shots_floored) else r.total_shots_floored
+        assert got == want
