@@ -94,3 +94,23 @@ def test_best_match_reports_best_candidate_below_cutoff(spark):
                 [(1, "Ana Lopes"), (2, "Bruno Vidal"), (3, "Ana Lopes")])
     assert out["Bruna Vidall"] == (-brute[1], brute[0])
     assert out["Zzz"][1] == 0.0 and out["Zzz"][0] == 1
+
+
+def test_low_threshold_pairs_precision_and_recall(spark, data_dir):
+    import pandas as pd
+
+    from touchline.plans import queries
+
+    folder = f"{data_dir}/sf0.01"
+    names = pd.read_parquet(f"{folder}/gw_archive.parquet", columns=["comp_id", "name"])
+    truth = {}
+    for comp, g in names.groupby("comp_id"):
+        distinct = sorted({n.strip().replace("-", " ") for n in g["name"]})
+        for a, b in itertools.combinations(distinct, 2):
+            s = sim.token_set_score(a, b, sim.PROCESSED)
+            if s >= 80:
+                truth[(comp, a, b)] = s
+    got = {(r.comp_id, r.name_a, r.name_b): r.score for r in
+           queries.approx_name_pairs_low_threshold(spark, folder).collect()}
+    assert all(k in truth and truth[k] == v for k, v in got.items())
+    assert len(got) >= 0.98 * len(truth)

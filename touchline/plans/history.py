@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchline.functions import text as tx
 from touchline.operators.keys import consecutive_rank, dense_keys
 from touchline.operators.matching import canonicalize, similarity_pairs
-from touchline.operators.plan import materialize
+from touchline.operators.plan import broadcast_if_small, materialize
 from touchline.operators.reshape import parse_nested, stats_pivot
 from touchline.functions.similarity import PROCESSED
 from touchline.sources.tables import Feeds
@@ -29,6 +29,8 @@ FACT_KEYS = ["comp_id", "match_id", "gw_id", "player_id", "team_id", "position_i
 HISTORY_FACT_COLUMNS = FACT_KEYS + GW_MEASURES + ["now_cost"]
 
 CANONICAL_THRESHOLD = 93
+# Largest dimension (rows) joined by broadcast after a row count.
+DIMENSION_BROADCAST_ROWS = 2_000_000
 
 
 def resolved_gw(df: DataFrame) -> F.Column:
@@ -156,7 +158,10 @@ def keyed_rows(feeds: Feeds) -> DataFrame:
     rows = _player_rows(feeds).dropDuplicates(["comp_id", "season", "element", "fixture"])
     canon = canonical_names(feeds).select("comp_id", F.col("name").alias("clean"), "canonical")
     ids = dense_player_ids(feeds)
-    teams = history_team_dim(feeds).select("comp_id", F.col("team").alias("club"), "team_id")
+    # clubs: few distinct keys per competition, so the (checked) small
+    # dimension is broadcast rather than shuffling the rows onto few keys
+    teams = broadcast_if_small(history_team_dim(feeds).select("comp_id", F.col("team").alias("club"), "team_id"),
+                               DIMENSION_BROADCAST_ROWS)
     fx = fixture_teams(feeds).select("comp_id", "season", F.col("id").alias("fixture"), "match_id")
     year = tx.season_start("season")
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import text as tx
-from touchline.operators.plan import materialize
+from touchline.operators.plan import broadcast_if_small, materialize
 from touchline.operators.upsert import keep_last, upsert
 from touchline.plans import dimensions, history, live
 from touchline.sources.tables import Feeds
@@ -52,7 +52,7 @@ def live_season_fact(feeds: Feeds) -> DataFrame:
         "comp_id", F.col("id").alias("element"), tx.clean_name("full_name").alias("clean"),
         F.col("team").alias("live_team"), "element_type", "now_cost", "transfers_in", "transfers_out")
     ids = dimensions.live_player_ids(feeds)
-    teams = live_team_ids(feeds)
+    teams = broadcast_if_small(live_team_ids(feeds), history.DIMENSION_BROADCAST_ROWS)
     fixtures = live_club_fixture(feeds).withColumnRenamed("team", "live_team")
     rows = (
         stats.join(players, ["comp_id", "element"])
