@@ -50,7 +50,14 @@ def _upsert_log(table: str):
     return write
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(query_df: DataFrame, root: str, mode: str, sink) -> None:
+    # keyed state grows with the keys seen: keep it in RocksDB (on local disk,
+    # snapshotted to the checkpoint folder) rather than on the executor heap
+    spark = query_df.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     q = (query_df.writeStream.outputMode(mode)
          .option("checkpointLocation", root + "/checkpoint")
          .foreachBatch(sink).trigger(availableNow=True).start())
