@@ -430,3 +430,13 @@ def load_team_matches(spark, folder):
 def load_team_matches_backup(spark, folder):
     """Team-stats payloads of finished live fixtures to the team-match fact."""
     return team_stats.load_team_matches_backup(_feeds(spark, folder))
+
+
+def fixture_dim(spark, folder):
+    """Fixture dimension of archive and live fixtures (match key, gameweek, kickoff, clubs)."""
+    return warehouse.fixture_dim(_feeds(spark, folder))
+
+
+def fixture_fact(spark, folder):
+    """Fixture fact of archive and live fixtures with the nested statistics pivoted."""
+    return warehouse.fixture_fact(_feeds(spark, folder))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from touchline.functions import text as tx
 from touchline.operators.upsert import upsert
 from touchline.plans import backup, detail, dimensions, history, live, refresh, team_stats
+from touchline.sources import live as live_source
 from touchline.sources import store
 from touchline.sources.tables import Feeds
 
@@ -42,6 +43,38 @@ def live_fixture_dim(feeds: Feeds) -> DataFrame:
         "home_team_id", "away_team_id", "home_team", "away_team").where("match_id IS NOT NULL")
 
 
+def live_fixture_fact(feeds: Feeds) -> DataFrame:
+    """Live-season fixtures with persistent keys and their nested statistics
+    pivoted to home and away columns (as for the archive)."""
+    from touchline.operators.reshape import stats_pivot
+
+    f = live.live_fixture_rows(feeds)
+    ids = refresh.live_team_ids(feeds)
+    h = ids.select("comp_id", F.col("live_team").alias("team_h"), F.col("team_id").alias("home_team_id"))
+    a = ids.select("comp_id", F.col("live_team").alias("team_a"), F.col("team_id").alias("away_team_id"))
+    rows = f.join(h, ["comp_id", "team_h"], "left").join(a, ["comp_id", "team_a"], "left").withColumn(
+        "entries", F.filter(F.coalesce(F.col("stats"), F.array().cast(live_source.STAT_ENTRY)),
+                            lambda e: e.isNotNull() & e["identifier"].isNotNull()))
+    piv = stats_pivot(rows, "entries")
+    return piv.select(
+        "comp_id", tx.match_key(F.lit(refresh.LIVE_YEAR), "home_team_id", "away_team_id").alias("match_id"),
+        tx.period_key(F.lit(refresh.LIVE_YEAR), F.col("event")).alias("gw_id"), "home_team_id", "away_team_id",
+        "team_h_score", "team_a_score", "team_h_difficulty", "team_a_difficulty",
+        *[c for c in piv.columns if c.startswith("home_") or c.startswith("away_")
+          if c not in ("home_team_id", "away_team_id")]).where("match_id IS NOT NULL")
+
+
+def fixture_dim(feeds: Feeds) -> DataFrame:
+    """Fixture dimension of archive and live fixtures keyed by match_id."""
+    return history.fixture_dim(feeds).unionByName(live_fixture_dim(feeds))
+
+
+def fixture_fact(feeds: Feeds) -> DataFrame:
+    """Fixture fact of archive and live fixtures: keys, scores, difficulties
+    and the ten statistics per side."""
+    return history.fixture_fact(feeds).drop("season").unionByName(live_fixture_fact(feeds))
+
+
 def warehouse_tables(feeds: Feeds) -> dict[str, DataFrame]:
     """Every warehouse table as the jobs produce it."""
     season_dim = history.season_calendar(feeds, live.live_fixture_rows(feeds))
@@ -52,9 +85,9 @@ def warehouse_tables(feeds: Feeds) -> dict[str, DataFrame]:
         "team_dim": dimensions.merge_team_dimension(feeds),
         "position_dim": position_dim(feeds.spark),
         "season_dim": season_dim,
-        "fixture_dim": history.fixture_dim(feeds).unionByName(live_fixture_dim(feeds)),
+        "fixture_dim": fixture_dim(feeds),
         "fpl_gameweek_fact": refresh.refresh_season(feeds),
-        "fpl_fixture_fact": history.fixture_fact(feeds).drop("season"),
+        "fpl_fixture_fact": fixture_fact(feeds),
         "elo_gameweek_fact": backup.reconcile_player_matches(feeds),
         "elo_fixture_fact": team_facts,
     }
