@@ -20,7 +20,8 @@ def data_dir():
 def spark():
     from touchline.session import get_session
 
-    s = get_session("local[4]", app="touchline-tests", conf={"spark.sql.shuffle.partitions": "4"})
+    s = get_session("local[4]", app="touchline-tests", conf={"spark.sql.shuffle.partitions": "4",
+                                                                 "spark.driver.memory": "8g"})
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-ck-"))

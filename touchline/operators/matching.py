@@ -10,7 +10,7 @@ their true neighbours rather than with the rows that carry them.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,7 +47,7 @@ def _with_keys(names: DataFrame, group_cols, name_col, threshold, profile, max_e
     """Distinct names with their key arrays, computed once and reused by the
     index and probe sides."""
     udf = _keys_udf(threshold, profile, max_edits)
-    return materialize(names.select(*group_cols, name_col, udf(F.col(name_col)).alias("_k")), reliable=False)
+    return materialize(names.select(*group_cols, name_col, udf(F.col(name_col)).alias("_k")))
 
 
 def _keyed(keyed: DataFrame, group_cols, name_col, role) -> DataFrame:
@@ -170,8 +170,3 @@ def canonicalize(names: DataFrame, name_col: str, ord_col: str, group_cols: list
                 F.coalesce("_canon", F.col(name_col)).alias("canonical"))
     )
 
-
-def first_by_order(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Keep the first row per key under a total order (ties broken by caller)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")

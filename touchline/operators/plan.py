@@ -8,20 +8,23 @@ from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark) -> str | None:
-    """The shared checkpoint folder the session names, if any.
+    """The shared checkpoint folder the session names.
 
     Uses the context's folder, else the ``spark.checkpoint.dir`` setting
-    (which is then installed on the context). Never invents one.
+    (installed on the context). When neither is set, a folder under the
+    session's table warehouse (``spark.sql.warehouse.dir``, shared storage on
+    a cluster) is installed, so lineage can always be cut without holding
+    intermediates on the executors' heap.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+    if not configured:
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_touchline_checkpoints"
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
@@ -29,10 +32,10 @@ def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
 
     With ``reliable`` (the default) the lineage is cut by a checkpoint in the
     session's shared checkpoint folder, so a lost executor does not replay
-    the steps before it and later plans stay small. Without a configured
-    folder, or with ``reliable=False``, the rows are persisted (memory,
-    spilling to disk); every step feeding them is deterministic, so a lost
-    block is recomputed to the same rows.
+    the steps before it, later plans stay small and nothing stays cached on
+    the heap. With ``reliable=False`` the rows are persisted (memory, spilling
+    to disk); every step feeding them is deterministic, so a lost block is
+    recomputed to the same rows.
     """
     if reliable and checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
@@ -48,13 +51,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def output_root(spark) -> str:
-    """Shared folder for tables and stream state that jobs write.
-
-    The session's checkpoint folder when one is set; otherwise the
-    session's table warehouse folder (``spark.sql.warehouse.dir``), which a
-    cluster also keeps on shared storage.
-    """
-    root = checkpoint_dir(spark)
-    if root:
-        return root.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/touchline"
+    """Shared folder for tables and stream state that jobs write: the
+    session's checkpoint folder (see :func:`checkpoint_dir`)."""
+    return checkpoint_dir(spark).rstrip("/")

@@ -90,7 +90,7 @@ def schedule_match_ids(feeds: Feeds) -> DataFrame:
                  hg.alias("home_goals"), ag.alias("away_goals"))
     return (
         s.join(h, ["comp_id", "_hc"], "left").join(a, ["comp_id", "_ac"], "left")
-        .withColumn("match_id", tx.match_key(F.lit(refresh.LIVE_YEAR), "home_team_id", "away_team_id"))
+        .withColumn("match_id", tx.match_key(F.lit(feeds.live_year), "home_team_id", "away_team_id"))
         .drop("_hc", "_ac")
     )
 
@@ -210,7 +210,7 @@ def backup_supplement(feeds: Feeds) -> DataFrame:
         missing.join(k.select("game_id", "player_id", "_saves"), ["game_id", "player_id"], "left")
         .join(sched, "game_id", "left")
         .select("comp_id", "match_id", "player_id",
-                tx.period_key(F.lit(refresh.LIVE_YEAR), F.col("gw")).alias("gw_id"), "team_id",
+                tx.period_key(F.lit(feeds.live_year), F.col("gw")).alias("gw_id"), "team_id",
                 F.col("_saves").alias("saves"), start.alias("start_min"), finish.alias("finish_min"),
                 *OVERRIDE_COLUMNS,
                 tx.recode("pos", PAGE_POSITION_IDS).cast("bigint").alias("position_id"),

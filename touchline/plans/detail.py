@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import text as tx
 from touchline.operators.upsert import keep_last, project
-from touchline.plans import dimensions, refresh
+from touchline.plans import dimensions
 from touchline.sources.tables import Feeds
 
 # Team-match fact columns: keys, then home/away pairs of the measures.
@@ -86,8 +86,8 @@ def team_match_input(feeds: Feeds) -> DataFrame:
     return (
         rows.join(h, ["comp_id", "home_team"], "left").join(a, ["comp_id", "away_team"], "left")
         .withColumn("detail_match_id", F.col("match_id"))
-        .withColumn("match_id", tx.match_key(F.lit(refresh.LIVE_YEAR), "home_team_id", "away_team_id"))
-        .withColumn("gw_id", tx.period_key(F.lit(refresh.LIVE_YEAR), F.col("gw")))
+        .withColumn("match_id", tx.match_key(F.lit(feeds.live_year), "home_team_id", "away_team_id"))
+        .withColumn("gw_id", tx.period_key(F.lit(feeds.live_year), F.col("gw")))
     )
 
 

@@ -154,7 +154,6 @@ def short_name_frequency(feeds: Feeds) -> DataFrame:
 
 
 ARCHIVE_SEASONS = ["2020-21", "2021-22", "2022-23", "2023-24", "2024-25"]
-LIVE_SEASON = "2025-26"
 
 
 def persistent_ids_by_season(feeds: Feeds) -> DataFrame:
@@ -174,7 +173,7 @@ def persistent_ids_by_season(feeds: Feeds) -> DataFrame:
         batches.append((season, s.select("comp_id", F.col("id").alias("element"),
                                           tx.full_name("first_name", "second_name").alias("full_name"),
                                           "web_name", F.lit(None).cast("string").alias("photo"))))
-    batches.append((LIVE_SEASON, _live_batch(feeds)))
+    batches.append((feeds.live_season, _live_batch(feeds)))
     for season, batch in batches:
         issued = dim.select("comp_id", "player_id", "first_season")
         merged, _ = merge_players(dim.drop("first_season"), batch)

@@ -238,7 +238,7 @@ def season_calendar(feeds: Feeds, live_fixtures: DataFrame) -> DataFrame:
     arch = feeds.archive_fixtures.where(F.col("event").isNotNull()).select(
         "comp_id", tx.season_start("season").alias("year"), F.col("event").alias("gw"))
     live = live_fixtures.where(F.col("event").isNotNull()).select(
-        "comp_id", F.lit(2025).cast("bigint").alias("year"), F.col("event").alias("gw"))
+        "comp_id", F.lit(feeds.live_year).cast("bigint").alias("year"), F.col("event").alias("gw"))
     weeks = arch.unionByName(live).distinct()
     return weeks.select(
         "comp_id", tx.period_key(F.col("year"), F.col("gw")).alias("gw_id"), "gw",

@@ -27,7 +27,7 @@ def snapshot_teams(feeds: Feeds) -> DataFrame:
 
 
 def snapshot_gameweeks(feeds: Feeds) -> DataFrame:
-    return live.snapshot_events(latest_snapshot(feeds))
+    return live.snapshot_events(latest_snapshot(feeds), feeds.live_year)
 
 
 def live_fixture_rows(feeds: Feeds) -> DataFrame:

@@ -12,8 +12,6 @@ from touchline.operators.upsert import keep_last, upsert
 from touchline.plans import dimensions, history, live
 from touchline.sources.tables import Feeds
 
-LIVE_YEAR = 2025
-LIVE_SEASON = "2025-26"
 LIVE_EXTRA = ["transfers_in", "transfers_out", "clearances_blocks_interceptions", "recoveries", "tackles",
               "defensive_contribution"]
 REFRESH_COLUMNS = history.HISTORY_FACT_COLUMNS + LIVE_EXTRA
@@ -41,7 +39,7 @@ def live_club_fixture(feeds: Feeds) -> DataFrame:
         pick.join(f, ["comp_id", "fixture"], "left")
         .join(h, ["comp_id", "team_h"], "left").join(a, ["comp_id", "team_a"], "left")
         .select("comp_id", "event", "team", "fixture",
-                tx.match_key(F.lit(LIVE_YEAR), "home_id", "away_id").alias("match_id"))
+                tx.match_key(F.lit(feeds.live_year), "home_id", "away_id").alias("match_id"))
     )
 
 
@@ -59,7 +57,7 @@ def live_season_fact(feeds: Feeds) -> DataFrame:
         .join(ids, ["comp_id", "clean"])
         .join(teams, ["comp_id", "live_team"], "left")
         .join(fixtures, ["comp_id", "event", "live_team"])
-        .withColumn("gw_id", tx.period_key(F.lit(LIVE_YEAR), F.col("event")))
+        .withColumn("gw_id", tx.period_key(F.lit(feeds.live_year), F.col("event")))
         .withColumn("position_id", F.when(F.col("element_type").between(1, 4), F.col("element_type")))
     )
     rows = rows.select("element", *REFRESH_COLUMNS)

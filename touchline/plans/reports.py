@@ -24,7 +24,7 @@ def league_table(feeds: Feeds) -> DataFrame:
     h = ids.select("comp_id", F.col("live_team").alias("team_h"), F.col("team_id").alias("home_team_id"))
     a = ids.select("comp_id", F.col("live_team").alias("team_a"), F.col("team_id").alias("away_team_id"))
     lv = lf.join(h, ["comp_id", "team_h"], "left").join(a, ["comp_id", "team_a"], "left").select(
-        "comp_id", F.lit(refresh.LIVE_SEASON).alias("season"),
+        "comp_id", F.lit(feeds.live_season).alias("season"),
         "home_team_id", "away_team_id", "team_h_score", "team_a_score")
     played = arch.unionByName(lv).where(F.col("team_h_score").isNotNull() & F.col("team_a_score").isNotNull())
     sides = played.select("comp_id", "season", F.inline(F.array(
@@ -82,7 +82,7 @@ def player_form_last5(feeds: Feeds, weeks: int = 5) -> DataFrame:
 
 
 def points_per_price(feeds: Feeds) -> DataFrame:
-    fact = refresh.refresh_season(feeds).where(F.floor(F.col("gw_id") / 100) == refresh.LIVE_YEAR)
+    fact = refresh.refresh_season(feeds).where(F.floor(F.col("gw_id") / 100) == feeds.live_year)
     per = fact.groupBy("comp_id", "player_id").agg(
         F.sum("total_points").alias("total_points"),
         F.max(F.struct("gw_id", "now_cost", "position_id")).alias("_l"))
@@ -127,7 +127,7 @@ def gameweek_fact_denormalized(feeds: Feeds) -> DataFrame:
 
 def match_results(feeds: Feeds) -> DataFrame:
     arch = feeds.archive_fixtures.select("pulse_id", "comp_id", "season", "team_h_score", "team_a_score")
-    lv = live.live_fixture_rows(feeds).select("pulse_id", "comp_id", F.lit(refresh.LIVE_SEASON).alias("season"),
+    lv = live.live_fixture_rows(feeds).select("pulse_id", "comp_id", F.lit(feeds.live_season).alias("season"),
                                               "team_h_score", "team_a_score")
     both = arch.unionByName(lv)
     return both.withColumn("result", tx.match_result("team_h_score", "team_a_score"))
@@ -180,7 +180,7 @@ def feed_score_agreement(feeds: Feeds) -> DataFrame:
     a = ids.select("comp_id", F.col("live_team").alias("team_a"), F.col("team_id").alias("_a"))
     lv = (live.live_fixture_rows(feeds).where(F.coalesce(F.col("finished"), F.lit(False)))
           .join(h, ["comp_id", "team_h"], "left").join(a, ["comp_id", "team_a"], "left")
-          .select("comp_id", tx.match_key(F.lit(refresh.LIVE_YEAR), "_h", "_a").alias("match_id"),
+          .select("comp_id", tx.match_key(F.lit(feeds.live_year), "_h", "_a").alias("match_id"),
                   F.col("team_h_score").alias("live_home"), F.col("team_a_score").alias("live_away"))
           .where(F.col("match_id").isNotNull()))
     det = keep_first(detail.team_match_input(feeds).select(

@@ -38,8 +38,8 @@ def live_fixture_dim(feeds: Feeds) -> DataFrame:
     out = (f.join(h, ["comp_id", "team_h"], "left").join(a, ["comp_id", "team_a"], "left")
            .join(ht, ["comp_id", "home_team_id"], "left").join(at, ["comp_id", "away_team_id"], "left"))
     return out.select(
-        "comp_id", tx.match_key(F.lit(refresh.LIVE_YEAR), "home_team_id", "away_team_id").alias("match_id"),
-        tx.period_key(F.lit(refresh.LIVE_YEAR), F.col("event")).alias("gw_id"), "kickoff_time",
+        "comp_id", tx.match_key(F.lit(feeds.live_year), "home_team_id", "away_team_id").alias("match_id"),
+        tx.period_key(F.lit(feeds.live_year), F.col("event")).alias("gw_id"), "kickoff_time",
         "home_team_id", "away_team_id", "home_team", "away_team").where("match_id IS NOT NULL")
 
 
@@ -57,8 +57,8 @@ def live_fixture_fact(feeds: Feeds) -> DataFrame:
                             lambda e: e.isNotNull() & e["identifier"].isNotNull()))
     piv = stats_pivot(rows, "entries")
     return piv.select(
-        "comp_id", tx.match_key(F.lit(refresh.LIVE_YEAR), "home_team_id", "away_team_id").alias("match_id"),
-        tx.period_key(F.lit(refresh.LIVE_YEAR), F.col("event")).alias("gw_id"), "home_team_id", "away_team_id",
+        "comp_id", tx.match_key(F.lit(feeds.live_year), "home_team_id", "away_team_id").alias("match_id"),
+        tx.period_key(F.lit(feeds.live_year), F.col("event")).alias("gw_id"), "home_team_id", "away_team_id",
         "team_h_score", "team_a_score", "team_h_difficulty", "team_a_difficulty",
         *[c for c in piv.columns if c.startswith("home_") or c.startswith("away_")
           if c not in ("home_team_id", "away_team_id")]).where("match_id IS NOT NULL")
@@ -112,7 +112,7 @@ def refresh_stored_season(spark: SparkSession, feeds: Feeds, root: str) -> DataF
     """
     path = f"{root}/fpl_gameweek_fact"
     base = store.read_or_seed(spark, path, store.with_season(history.build_history(feeds), "gw_id"))
-    live_year = refresh.LIVE_YEAR
+    live_year = feeds.live_year
     current = base.where(F.col("season_year") == live_year).drop("season_year")
     new = refresh.live_season_fact(feeds)
     merged = store.with_season(upsert(current, new, refresh.FACT_KEY, refresh.REFRESH_COLUMNS), "gw_id")

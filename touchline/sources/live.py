@@ -89,10 +89,11 @@ def snapshot_teams(snapshots: DataFrame) -> DataFrame:
     return t.select("comp_id", "id", "code", "name")
 
 
-def snapshot_events(snapshots: DataFrame) -> DataFrame:
+def snapshot_events(snapshots: DataFrame, year: int) -> DataFrame:
+    """Gameweeks of each snapshot; ``gw_id`` = year * 100 + id."""
     e = snapshots.select("comp_id", F.inline("s.events"))
     return e.select(
-        "comp_id", "id", (F.lit(202500) + F.col("id")).alias("gw_id"), "name",
+        "comp_id", "id", (F.lit(year * 100) + F.col("id")).alias("gw_id"), "name",
         parse_time(F.col("deadline_time")).alias("deadline_time"),
         "average_entry_score", "highest_score", "finished",
     )

@@ -13,9 +13,10 @@ class Feeds:
     prunes columns and pushes filters per branch.
     """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, live_season: str = "2025-26"):
         self.spark = spark
         self.base = base.rstrip("/")
+        self.live_season = live_season
         self._cache: dict[str, DataFrame] = {}
         self.memo: dict[str, object] = {}
 
@@ -25,10 +26,15 @@ class Feeds:
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name in ("spark", "base", "memo"):
+        if name.startswith("_") or name in ("spark", "base", "memo", "live_season"):
             raise AttributeError(name)
         return self.table(name)
 
+    @property
+    def live_year(self) -> int:
+        """Start year of the live season ('2025-26' gives 2025)."""
+        return int(self.live_season[:4])
+
     def once(self, key: str, build):
         """Build a derived table once per instance and reuse it."""
         if key not in self.memo:
