@@ -114,3 +114,13 @@ def test_low_threshold_pairs_precision_and_recall(spark, data_dir):
            queries.approx_name_pairs_low_threshold(spark, folder).collect()}
     assert all(k in truth and truth[k] == v for k, v in got.items())
     assert len(got) >= 0.98 * len(truth)
+
+
+def test_names_with_many_tokens_are_still_matched(spark):
+    # made-up long names beyond the subset limit, and a near copy of one
+    long_a = "a b c d e f g h i j k lopes"
+    long_b = "a b c d e f g h i j k lopez"
+    names = [long_a, long_b, "k lopes", "zed"]
+    df = spark.createDataFrame([(1, n) for n in names], "comp_id BIGINT, name STRING")
+    got = {(r.name_a, r.name_b) for r in similarity_pairs(df, "name", ["comp_id"], 90, sim.RAW).collect()}
+    assert got == _brute_force(names, 90, sim.RAW)

@@ -47,6 +47,7 @@ def preprocess(text: str) -> str:
 
 
 def prepare(text, profile: str):
+    """The text a profile scores: processed or as given."""
     if text is None:
         return None
     return preprocess(text) if profile == PROCESSED else text
@@ -136,13 +137,25 @@ def _context_len(shared: str, rest_len: int) -> int:
     return rest_len + (len(shared) + 1 if shared else 0)
 
 
+MAX_TOKENS = 10
+
+
+def token_count(name, profile: str) -> int:
+    """Distinct tokens of a name under a profile (0 for null)."""
+    if name is None:
+        return 0
+    return len(set(prepare(name, profile).split()))
+
+
 def blocking_keys(name, threshold: float, profile: str, role: str,
-                  max_edits: int | None = None, max_tokens: int = 6):
+                  max_edits: int | None = None, max_tokens: int = MAX_TOKENS):
     """Join keys of one name; ``role`` is ``index`` or ``probe``.
 
     ``max_edits`` caps the edit budget of the segment filter. Left as
     ``None`` the keys are exact; a cap trades a small, measurable loss of
-    low-scoring pairs for fewer, longer segments.
+    low-scoring pairs for fewer, longer segments. A name with more than
+    ``max_tokens`` distinct tokens gets a reduced key family (its subsets
+    would be too many); callers compare such names directly instead.
     """
     if name is None:
         return []

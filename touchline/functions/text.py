@@ -125,6 +125,7 @@ def match_key(year, home_id, away_id) -> Column:
 
 
 def gameweek_label(gw) -> Column:
+    """'Gameweek 7' from 7."""
     return F.concat(F.lit("Gameweek "), _col(gw).cast("string"))
 
 

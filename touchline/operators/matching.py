@@ -19,7 +19,8 @@ from touchline.operators.plan import broadcast_if_small, materialize
 
 
 _KEYS_TYPE = T.StructType([T.StructField("index", T.ArrayType(T.StringType())),
-                           T.StructField("probe", T.ArrayType(T.StringType()))])
+                           T.StructField("probe", T.ArrayType(T.StringType())),
+                           T.StructField("long", T.BooleanType())])
 
 
 def _keys_udf(threshold: float, profile: str, max_edits):
@@ -28,7 +29,8 @@ def _keys_udf(threshold: float, profile: str, max_edits):
     def keys(names: pd.Series) -> pd.DataFrame:
         idx = names.map(lambda n: sim.blocking_keys(n, threshold, profile, "index", max_edits))
         prb = names.map(lambda n: sim.blocking_keys(n, threshold, profile, "probe", max_edits))
-        return pd.DataFrame({"index": idx, "probe": prb})
+        long = names.map(lambda n: sim.token_count(n, profile) > sim.MAX_TOKENS)
+        return pd.DataFrame({"index": idx, "probe": prb, "long": long})
 
     return keys
 
@@ -66,9 +68,13 @@ def similarity_pairs(names: DataFrame, name_col: str, group_cols: list[str], thr
     probe = _keyed(keyed, group_cols, name_col, "probe")
     idx = index.select(*group_cols, "_key", F.col(name_col).alias("_x"))
     prb = probe.select(*group_cols, "_key", F.col(name_col).alias("_y"))
+    pairs = idx.join(prb, [*group_cols, "_key"]).select(*group_cols, "_x", "_y")
+    # names with very many tokens have a reduced key family: compare them
+    # with their group directly (such names are rare)
+    long = keyed.where("_k.long").select(*group_cols, F.col(name_col).alias("_x"))
+    pairs = pairs.unionByName(long.join(keyed.select(*group_cols, F.col(name_col).alias("_y")), list(group_cols)))
     cand = (
-        idx.join(prb, [*group_cols, "_key"])
-        .where(F.col("_x") != F.col("_y"))
+        pairs.where(F.col("_x") != F.col("_y"))
         .select(*group_cols,
                 F.least("_x", "_y").alias("name_a"),
                 F.greatest("_x", "_y").alias("name_b"))
@@ -99,7 +105,12 @@ def similarity_join(left: DataFrame, right: DataFrame, left_name: str, right_nam
             parts.append(j.select(*group_cols, F.col("_a").alias("_l"), F.col("_b").alias("_r")))
         else:
             parts.append(j.select(*group_cols, F.col("_b").alias("_l"), F.col("_a").alias("_r")))
-    cand = parts[0].unionByName(parts[1]).distinct()
+    long_l = lk.where("_k.long").select(*group_cols, F.col("_n").alias("_l")).join(
+        rk.select(*group_cols, F.col("_n").alias("_r")), list(group_cols))
+    long_r = rk.where("_k.long").select(*group_cols, F.col("_n").alias("_r")).join(
+        lk.select(*group_cols, F.col("_n").alias("_l")), list(group_cols))
+    cand = parts[0].unionByName(parts[1]).unionByName(long_l.select(*group_cols, "_l", "_r")).unionByName(
+        long_r.select(*group_cols, "_l", "_r")).distinct()
     scored = cand.withColumn("score", score_udf(profile)("_l", "_r"))
     return scored.where(F.col("score") >= F.lit(float(threshold)))
 

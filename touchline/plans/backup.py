@@ -34,36 +34,51 @@ def _parsed(feeds: Feeds) -> DataFrame:
 
 
 def page_stat_tables(feeds: Feeds) -> DataFrame:
+    """Rows of every player statistics table of the newest status-200 fetch of each page (tables in
+    comments included; unparsable pages excluded): ``game_id, table_id, kind, team, ord, cells``.
+    """
     return pages.stat_table_rows(_parsed(feeds))
 
 
 def page_parse_errors(feeds: Feeds) -> DataFrame:
+    """Pages whose statistics tables are truncated, quarantined as ``game_id, fetched_at, message``
+    so the batch continues without them.
+    """
     return pages.parse_errors(_parsed(feeds))
 
 
 def page_player_rows(feeds: Feeds) -> DataFrame:
+    """Typed player rows of the summary and keeper tables, total rows removed, with the schedule's
+    competition and gameweek.
+    """
     return pages.player_rows(page_stat_tables(feeds), feeds.match_schedule)
 
 
 def page_tables_per_kind(feeds: Feeds) -> DataFrame:
+    """Extracted tables, rows and pages per table kind (summary, passing, keeper, ...)."""
     t = page_stat_tables(feeds)
     return t.groupBy("kind").agg(F.countDistinct("game_id", "table_id").alias("tables"),
                                  F.count("*").alias("rows"), F.countDistinct("game_id").alias("pages"))
 
 
 def playing_intervals(feeds: Feeds) -> DataFrame:
+    """On-pitch interval of each summary row by the sixty-minute starter rule."""
     rows = page_player_rows(feeds).where(F.col("kind") == "summary")
     start, finish = tx.playing_interval("minutes")
     return rows.select("game_id", "team", "ord", "minutes", start.alias("start_min"), finish.alias("finish_min"))
 
 
 def parsed_schedule_scores(feeds: Feeds) -> DataFrame:
+    """Home and away goals parsed from the schedule's score text (en dash or hyphen)."""
     s = feeds.match_schedule
     h, a = tx.parse_score("score")
     return s.select("game_id", "comp_id", "score", h.alias("home_goals"), a.alias("away_goals"))
 
 
 def load_summary(feeds: Feeds) -> DataFrame:
+    """Per competition: schedule rows, rows with a usable gameweek, rows with a parsable score,
+    first and last gameweek.
+    """
     s = feeds.match_schedule
     gw = tx.to_long("matchweek")
     h, a = tx.parse_score("score")
@@ -96,6 +111,7 @@ def schedule_match_ids(feeds: Feeds) -> DataFrame:
 
 
 def unmapped_team_names(feeds: Feeds) -> DataFrame:
+    """Distinct schedule club names, per side, whose normalised name has no persistent team id."""
     s = feeds.match_schedule
     sides = s.select("comp_id", F.inline(F.array(
         F.struct(F.lit("home").alias("side"), F.col("home_team").alias("name")),
@@ -138,6 +154,9 @@ def _resolved_names(feeds: Feeds) -> DataFrame:
 
 
 def resolve_page_players(feeds: Feeds) -> DataFrame:
+    """Page player rows with persistent ids: folded exact name, then exact short name, then fuzzy
+    match (>= 90) on folded names; clubs and match keys from normalised club names.
+    """
     rows = page_player_rows(feeds)
     names = _resolved_names(feeds).select("comp_id", "player", "player_id", "method")
     teams = _team_lookup(feeds)
@@ -152,6 +171,9 @@ def resolve_page_players(feeds: Feeds) -> DataFrame:
 
 
 def unmatched_page_players(feeds: Feeds) -> DataFrame:
+    """Each unresolved page player with the club of its first appearance and its nearest dimension
+    candidate (no cutoff), best first.
+    """
     res = resolve_page_players(feeds).where(
         F.col("player_id").isNull() & F.col("player").isNotNull() & (tx.strip_ws("player") != ""))
     dates = feeds.match_schedule.select("game_id", "match_date")
@@ -220,6 +242,7 @@ def backup_supplement(feeds: Feeds) -> DataFrame:
 
 
 def shots_floor(feeds: Feeds) -> DataFrame:
+    """Player-match total shots raised to at least the goals the game feed credits in that gameweek."""
     primary = detail.load_player_matches(feeds)
     goals = refresh.refresh_season(feeds).where(F.col("goals_scored") > 0).select(
         "comp_id", "gw_id", "player_id", F.col("goals_scored").alias("goals"))

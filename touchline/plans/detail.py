@@ -42,6 +42,7 @@ MAX_NULL_SHARE = 0.1
 
 
 def finished_detail_fixtures(feeds: Feeds) -> DataFrame:
+    """Detail fixtures whose finished flag reads 'true' once trimmed and lower-cased."""
     d = feeds.detail_fixtures
     return d.where(tx.is_true_text("finished")).select(
         "match_id", "comp_id", "gw", "home_team", "away_team", "home_score", "away_score")
@@ -121,6 +122,9 @@ def column_profile(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def detail_fixture_column_profile(feeds: Feeds) -> DataFrame:
+    """Per detail team-match column: null share, all-null, all-zero, pct name and whether pruning
+    keeps it.
+    """
     d = feeds.detail_fixtures.where(tx.is_true_text("finished"))
     cols = [c for c in feeds.detail_fixtures.columns if c not in DETAIL_KEYS]
     return column_profile(d, cols)
@@ -176,6 +180,9 @@ def _player_rows_all(feeds: Feeds) -> DataFrame:
 
 
 def key_null_audit(feeds: Feeds) -> DataFrame:
+    """Null count and share per id column of the player-match rows before unresolved rows are set
+    aside.
+    """
     rows = _player_rows_all(feeds)
     ids = ["match_id", "player_id", "team_id", "position_id"]
     one = rows.agg(F.count("*").alias("rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in ids])
@@ -196,6 +203,9 @@ def load_player_matches(feeds: Feeds) -> DataFrame:
 
 
 def null_zero_profile(feeds: Feeds) -> DataFrame:
+    """Null and zero shares (rounded half to even to 3 places) of every player-match measure,
+    flagged when unusable.
+    """
     rows = feeds.detail_player_stats
     cols = [c for c in rows.columns if c not in ("comp_id", "gw", "match_id", "player_id")]
     prof = column_profile(rows, cols)

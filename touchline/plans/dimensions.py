@@ -113,6 +113,7 @@ def _merged_players(feeds: Feeds):
 
 
 def merge_player_dimension(feeds: Feeds) -> DataFrame:
+    """The persistent player dimension after merging the live season's players."""
     dim, _ = _merged_players(feeds)
     return dim.select("comp_id", "player_id", "full_name", "web_name", "photo_url", "player_name")
 
@@ -124,6 +125,7 @@ def live_player_ids(feeds: Feeds) -> DataFrame:
 
 
 def player_display_names(feeds: Feeds) -> DataFrame:
+    """Short and display name of every player of the merged dimension."""
     dim, _ = _merged_players(feeds)
     return dim.select("comp_id", "player_id", "short", "player_name")
 
@@ -148,6 +150,7 @@ def merge_team_dimension(feeds: Feeds) -> DataFrame:
 
 
 def short_name_frequency(feeds: Feeds) -> DataFrame:
+    """Number of live players per short name and competition."""
     p = live.snapshot_players(feeds).where(F.col("element_type").between(1, 4))
     short = F.coalesce(F.col("web_name"), tx.last_word("full_name"))
     return p.groupBy("comp_id", short.alias("short")).agg(F.count("*").alias("players"))

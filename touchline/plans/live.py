@@ -17,16 +17,19 @@ def latest_snapshot(feeds: Feeds) -> DataFrame:
 
 
 def snapshot_players(feeds: Feeds) -> DataFrame:
+    """Players of each competition's latest snapshot, typed, with ``full_name``."""
     p = live.snapshot_players(latest_snapshot(feeds))
     return p.select("comp_id", "id", "code", "first_name", "second_name", "full_name", "web_name", "photo",
                     "team", "element_type", "now_cost", "selected_by_percent", "transfers_in", "transfers_out")
 
 
 def snapshot_teams(feeds: Feeds) -> DataFrame:
+    """Clubs of each competition's latest snapshot."""
     return live.snapshot_teams(latest_snapshot(feeds))
 
 
 def snapshot_gameweeks(feeds: Feeds) -> DataFrame:
+    """Gameweek calendar of each competition's latest snapshot with its gameweek key."""
     return live.snapshot_events(latest_snapshot(feeds), feeds.live_year)
 
 
@@ -45,6 +48,7 @@ def latest_snapshot_docs(feeds: Feeds) -> DataFrame:
 
 
 def finished_events(feeds: Feeds) -> DataFrame:
+    """``comp_id, event`` of the gameweeks the latest snapshot marks finished."""
     g = snapshot_gameweeks(feeds)
     return g.where(F.col("finished")).select("comp_id", F.col("id").alias("event"))
 

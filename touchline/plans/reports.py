@@ -51,6 +51,7 @@ def league_table(feeds: Feeds) -> DataFrame:
 
 
 def player_season_totals(feeds: Feeds) -> DataFrame:
+    """Season totals per player over the refreshed fact (appearances = rows with minutes)."""
     fact = refresh.refresh_season(feeds)
     return fact.groupBy("comp_id", _season_of().alias("season"), "player_id").agg(
         F.sum("total_points").alias("total_points"), F.sum("minutes").alias("minutes"),
@@ -82,6 +83,7 @@ def player_form_last5(feeds: Feeds, weeks: int = 5) -> DataFrame:
 
 
 def points_per_price(feeds: Feeds) -> DataFrame:
+    """Live-season points per unit of price with a dense rank per competition and position."""
     fact = refresh.refresh_season(feeds).where(F.floor(F.col("gw_id") / 100) == feeds.live_year)
     per = fact.groupBy("comp_id", "player_id").agg(
         F.sum("total_points").alias("total_points"),
@@ -106,6 +108,9 @@ def points_per_team_season(feeds: Feeds) -> DataFrame:
 
 
 def gameweek_fact_denormalized(feeds: Feeds) -> DataFrame:
+    """The refreshed gameweek fact with player, club, position, gameweek, season and fixture club
+    names.
+    """
     fact = refresh.refresh_season(feeds)
     players = dimensions.merge_player_dimension(feeds).select("comp_id", "player_id", "full_name", "web_name")
     teams = dimensions.merge_team_dimension(feeds).select("comp_id", "team_id", "team")
@@ -126,6 +131,7 @@ def gameweek_fact_denormalized(feeds: Feeds) -> DataFrame:
 
 
 def match_results(feeds: Feeds) -> DataFrame:
+    """H, D or A of every archive and live fixture (null without a score)."""
     arch = feeds.archive_fixtures.select("pulse_id", "comp_id", "season", "team_h_score", "team_a_score")
     lv = live.live_fixture_rows(feeds).select("pulse_id", "comp_id", F.lit(feeds.live_season).alias("season"),
                                               "team_h_score", "team_a_score")

@@ -28,6 +28,7 @@ def position_dim(spark: SparkSession) -> DataFrame:
 
 
 def live_fixture_dim(feeds: Feeds) -> DataFrame:
+    """Live-season fixtures keyed by match_id with kickoff and both clubs."""
     f = live.live_fixture_rows(feeds)
     ids = refresh.live_team_ids(feeds)
     teams = dimensions.merge_team_dimension(feeds).select("comp_id", "team_id", "team")

@@ -85,6 +85,7 @@ def snapshot_players(snapshots: DataFrame) -> DataFrame:
 
 
 def snapshot_teams(snapshots: DataFrame) -> DataFrame:
+    """One row per club of each parsed snapshot."""
     t = snapshots.select("comp_id", F.inline("s.teams"))
     return t.select("comp_id", "id", "code", "name")
 

@@ -92,6 +92,9 @@ def live_stats_state(spark: SparkSession, stats_path: str) -> DataFrame:
 
 
 def live_stats_stream(spark: SparkSession, stats_path: str) -> DataFrame:
+    """Latest live statistics per (competition, gameweek, element) from the stream's keyed table,
+    decimals as doubles.
+    """
     t = live_stats_state(spark, stats_path)
     flat = live.flatten_stats(t, decimals_as_double=True)
     return flat.select(*STAT_KEY, "fetched_at", "fetches", *live.LIVE_LONG_STATS, *live.LIVE_TEXT_STATS)
