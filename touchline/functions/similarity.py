@@ -154,8 +154,9 @@ def blocking_keys(name, threshold: float, profile: str, role: str,
     ``max_edits`` caps the edit budget of the segment filter. Left as
     ``None`` the keys are exact; a cap trades a small, measurable loss of
     low-scoring pairs for fewer, longer segments. A name with more than
-    ``max_tokens`` distinct tokens gets a reduced key family (its subsets
-    would be too many); callers compare such names directly instead.
+    ``max_tokens`` distinct tokens would need too many subsets; it indexes
+    the single key ``L`` instead, which every name probes, so such (rare)
+    names are compared with their whole group and stay exact.
     """
     if name is None:
         return []
@@ -165,11 +166,10 @@ def blocking_keys(name, threshold: float, profile: str, role: str,
         return []
     t = effective_threshold(threshold, profile)
     full_len = len(" ".join(tokens))
-    keys: list[str] = []
+    keys: list[str] = ["L"] if role == "probe" else []
     if len(tokens) > max_tokens:
-        subsets = [()] + [(tok,) for tok in tokens] + [tuple(tokens)]
-    else:
-        subsets = [c for k in range(len(tokens) + 1) for c in combinations(tokens, k)]
+        return ["L"]
+    subsets = [c for k in range(len(tokens) + 1) for c in combinations(tokens, k)]
     for subset in subsets:
         shared = " ".join(subset)
         rest = " ".join(tok for tok in tokens if tok not in subset)
