@@ -24,6 +24,7 @@ def folder():
 
 
 def test_files_with_different_column_order_align_by_name(spark, folder):
+    # made-up weekly files whose columns come in different orders
     _write(folder, "2020-21/gws/gw1.csv", "name,element,minutes,a,b\nAna,1,90,0,0\n")
     _write(folder, "2020-21/gws/gw2.csv", "minutes,name,element,a,b\n45,Bo,2,0,0\n")
     _write(folder, "2020-21/gws/gw4.csv", "minutes,name,element,a,b\n10,\"Cé \"\"C\"\"\",3,0,0\n")

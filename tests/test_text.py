@@ -10,6 +10,7 @@ def _one(spark, col, value, schema="x STRING"):
 
 
 def test_names(spark):
+    # made-up player and club names
     assert _one(spark, tx.clean_name("x"), "  Jean-Luc  ") == "Jean Luc"
     assert _one(spark, tx.full_name(F.col("x"), F.lit(None).cast("string")), "A") is None
     assert _one(spark, tx.club_name("x"), " Zégasa Utd ") == "Zégasa United"
