@@ -322,6 +322,28 @@ SELECT comp_id, season, team_id, team, played, won, drawn, lost, goals_for, goal
 FROM named
 """
 
+PLAYER_ROWS_WITH_FIXTURE = _LIVE_FIXTURES + f""",
+v AS (SELECT comp_id, unnest(json_transform(body, '{_ELEMENT_JSON}').events) AS v FROM latest WHERE kind = 'snapshot'),
+fin AS (SELECT comp_id, v.id AS event FROM v WHERE v.finished),
+rows_ AS (SELECT DISTINCT s.comp_id, s.event, s.element FROM live_gw_stats s
+          SEMI JOIN fin ON fin.comp_id = s.comp_id AND fin.event = s.event),
+e AS (SELECT comp_id, unnest(json_transform(body, '{_ELEMENT_JSON}').elements) AS e FROM latest WHERE kind = 'snapshot'),
+club AS (SELECT comp_id, e.id AS element, e.team AS team FROM e),
+sides AS (SELECT comp_id, event, team_h AS team, id AS fixture, true AS was_home FROM lf
+          UNION ALL SELECT comp_id, event, team_a, id, false FROM lf)
+SELECT r.comp_id, r.event, r.element, c.team, s.fixture, s.was_home
+FROM rows_ r LEFT JOIN club c ON c.comp_id = r.comp_id AND c.element = r.element
+LEFT JOIN sides s ON s.comp_id = r.comp_id AND s.event = r.event AND s.team = c.team
+"""
+
+SHORT_NAME_FREQUENCY = f"""
+WITH {_LATEST.strip()},
+e AS (SELECT comp_id, unnest(json_transform(body, '{_ELEMENT_JSON}').elements) AS e FROM latest WHERE kind = 'snapshot')
+SELECT comp_id, coalesce(e.web_name, string_split(e.first_name || ' ' || e.second_name, ' ')[-1]) AS short,
+       count(*) AS players
+FROM e WHERE e.element_type BETWEEN 1 AND 4 GROUP BY ALL
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "archive_weekly_rows": ARCHIVE_WEEKLY_ROWS,
     "rows_per_gameweek": ROWS_PER_GAMEWEEK,
@@ -349,4 +371,6 @@ ORACLE_SQL: dict[str, str] = {
     "detail_team_crosswalk": DETAIL_TEAM_CROSSWALK,
     "unmapped_team_names": UNMAPPED_TEAM_NAMES,
     "league_table": LEAGUE_TABLE,
+    "player_rows_with_fixture": PLAYER_ROWS_WITH_FIXTURE,
+    "short_name_frequency": SHORT_NAME_FREQUENCY,
 }
