@@ -344,6 +344,18 @@ SELECT comp_id, coalesce(e.web_name, string_split(e.first_name || ' ' || e.secon
 FROM e WHERE e.element_type BETWEEN 1 AND 4 GROUP BY ALL
 """
 
+DETAIL_FIXTURE_COLUMN_PROFILE = f"""
+WITH src AS (SELECT * EXCLUDE (match_id, comp_id, gw, finished) FROM detail_fixtures WHERE {_IS_TRUE}),
+u AS (FROM src UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))))
+SELECT column_name,
+       count(*) FILTER (WHERE v IS NULL) / count(*) AS null_share,
+       count(*) FILTER (WHERE v IS NULL) = count(*) AS all_null,
+       count(*) FILTER (WHERE v = 0) = count(*) AS all_zero,
+       contains(column_name, 'pct') AS pct,
+       NOT contains(column_name, 'pct') AND count(*) FILTER (WHERE v IS NULL) / count(*) <= 0.1 AS kept
+FROM u GROUP BY column_name
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "archive_weekly_rows": ARCHIVE_WEEKLY_ROWS,
     "rows_per_gameweek": ROWS_PER_GAMEWEEK,
@@ -373,4 +385,5 @@ ORACLE_SQL: dict[str, str] = {
     "league_table": LEAGUE_TABLE,
     "player_rows_with_fixture": PLAYER_ROWS_WITH_FIXTURE,
     "short_name_frequency": SHORT_NAME_FREQUENCY,
+    "detail_fixture_column_profile": DETAIL_FIXTURE_COLUMN_PROFILE,
 }
