@@ -202,3 +202,41 @@ def test_override_supplement_and_floor(spark, data_dir):
         want = shots if gg is None else (gg if shots is None else max(shots, gg))
         got = None if bf._isnull(r.total_shots_floored) else r.total_shots_floored
         assert got == want
+
+
+def test_team_stats_load(spark, data_dir):
+    import json
+
+    from touchline.operators.reshape import TEAM_STAT_MAP
+    from touchline.plans import team_stats
+
+    folder = f"{data_dir}/sf0.01"
+    docs = pd.read_parquet(f"{folder}/live_docs.parquet")
+    md = pd.read_parquet(f"{folder}/match_docs.parquet")
+    md = md[(md.feed == "team_stats") & (md.status == 200)].sort_values("fetched_at")
+    latest = {k: g.iloc[-1]["body"] for k, g in md.groupby("doc_key")}
+    want = []
+    for comp in docs.comp_id.unique():
+        for f in bf.latest_doc(docs, comp, "fixtures"):
+            if not f.get("finished"):
+                continue
+            body = latest.get(str(f["pulse_id"]))
+            doc = json.loads(body) if body else {}
+            teams = (doc.get("entity") or {}).get("teams") or []
+            data = doc.get("data") or {}
+            row = {}
+            for side, i in (("home", 0), ("away", 1)):
+                for name, target in TEAM_STAT_MAP.items():
+                    if len(teams) < 2 or not data:
+                        row[f"{side}_{target}"] = None
+                        continue
+                    stats = (data.get(str(teams[i]["team"]["id"])) or {}).get("M") or []
+                    vals = [s["value"] for s in stats if s.get("name") == name]
+                    row[f"{side}_{target}"] = float(vals[-1]) if vals else 0.0
+                if row[f"{side}_possession"] is not None:
+                    row[f"{side}_possession"] = float(round(row[f"{side}_possession"]))
+            want.append(tuple(row[k] for k in sorted(row)))
+    got = team_stats.load_team_matches_backup(Feeds(spark, folder)).toPandas()
+    keys = sorted(f"{s}_{t}" for s in ("home", "away") for t in TEAM_STAT_MAP.values())
+    have = [tuple(None if bf._isnull(r[k]) else r[k] for k in keys) for r in got.to_dict("records")]
+    assert sorted(have, key=str) == sorted(want, key=str)
