@@ -14,10 +14,10 @@ from touchline.sources import store
 from touchline.sources.tables import Feeds
 
 FACTS = {
-    "fpl_gameweek_fact": ("gw_id", ["comp_id", "gw_id", "player_id"]),
-    "fpl_fixture_fact": ("match_id", ["comp_id", "match_id"]),
-    "elo_gameweek_fact": ("gw_id", ["comp_id", "match_id", "player_id"]),
-    "elo_fixture_fact": ("match_id", ["comp_id", "match_id"]),
+    "gameweek_fact": ("gw_id", ["comp_id", "gw_id", "player_id"]),
+    "fixture_fact": ("match_id", ["comp_id", "match_id"]),
+    "player_match_fact": ("gw_id", ["comp_id", "match_id", "player_id"]),
+    "team_match_fact": ("match_id", ["comp_id", "match_id"]),
 }
 
 
@@ -87,10 +87,10 @@ def warehouse_tables(feeds: Feeds) -> dict[str, DataFrame]:
         "position_dim": position_dim(feeds.spark),
         "season_dim": season_dim,
         "fixture_dim": fixture_dim(feeds),
-        "fpl_gameweek_fact": refresh.refresh_season(feeds),
-        "fpl_fixture_fact": fixture_fact(feeds),
-        "elo_gameweek_fact": backup.reconcile_player_matches(feeds),
-        "elo_fixture_fact": team_facts,
+        "gameweek_fact": refresh.refresh_season(feeds),
+        "fixture_fact": fixture_fact(feeds),
+        "player_match_fact": backup.reconcile_player_matches(feeds),
+        "team_match_fact": team_facts,
     }
 
 
@@ -111,13 +111,13 @@ def refresh_stored_season(spark: SparkSession, feeds: Feeds, root: str) -> DataF
     live-season partition beside it and replaces only that partition; a
     re-run, also after a stop mid-write, leaves the same table.
     """
-    path = f"{root}/fpl_gameweek_fact"
+    path = f"{root}/gameweek_fact"
     base = store.read_or_seed(spark, path, store.with_season(history.build_history(feeds), "gw_id"))
     live_year = feeds.live_year
     current = base.where(F.col("season_year") == live_year).drop("season_year")
     new = refresh.live_season_fact(feeds)
     merged = store.with_season(upsert(current, new, refresh.FACT_KEY, refresh.REFRESH_COLUMNS), "gw_id")
-    stage = f"{root}/_stage/fpl_gameweek_fact"
+    stage = f"{root}/_stage/gameweek_fact"
     store.write_parquet(merged, stage, ["season_year"])
     staged = spark.read.parquet(stage)
     if not store.exists(spark, path):
