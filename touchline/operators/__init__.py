@@ -1,0 +1 @@
+"""Generic DataFrame operators: matching, keys, reshaping, upserts, column sets."""

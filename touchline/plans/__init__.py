@@ -1,0 +1 @@
+"""The jobs, and ``queries``: every query as a function of (spark, folder)."""
