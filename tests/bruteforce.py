@@ -66,7 +66,8 @@ def canonical_names(arch: pd.DataFrame) -> dict:
 
 
 def history(arch, fixtures, teams, players):
-    """Return (fact rows dict keyed by (comp, gw_id, player_id), team ids, player ids)."""
+    """Return (fact rows keyed by (comp, gw_id, player_id), team ids, player ids,
+    canonical names, rows per fact key before the one-row-per-key choice)."""
     canon = canonical_names(arch)
     rows = arch[arch["position"].map(lambda p: p != "AM" or _isnull(p))].drop_duplicates(
         ["comp_id", "season", "element", "fixture"]).copy()
@@ -86,6 +87,7 @@ def history(arch, fixtures, teams, players):
         a = team_ids.get((f.comp_id, tnames.get((f.comp_id, f.season, f.team_a))))
         fx[(f.comp_id, f.season, f.id)] = None if h is None or a is None else int(f.season[:4]) * 10000 + h * 100 + a
     best = {}
+    counts = {}
     for r in rows.to_dict("records"):
         gw = resolved_gw(r)
         year = int(r["season"][:4])
@@ -96,9 +98,10 @@ def history(arch, fixtures, teams, players):
         rec = dict(r, match_id=fx.get((r["comp_id"], r["season"], r["fixture"])),
                    team_id=team_ids.get((r["comp_id"], club(r["team"]))),
                    position_id=POS.get(r["position"]), now_cost=r["value"], player_id=pid, gw_id=key[1])
+        counts[key] = counts.get(key, 0) + 1
         if key not in best or order > best[key][0]:
             best[key] = (order, rec)
-    return {k: v[1] for k, v in best.items()}, team_ids, player_ids, canon
+    return {k: v[1] for k, v in best.items()}, team_ids, player_ids, canon, counts
 
 
 def latest_doc(docs, comp, kind):

@@ -240,3 +240,16 @@ def test_team_stats_load(spark, data_dir):
     keys = sorted(f"{s}_{t}" for s in ("home", "away") for t in TEAM_STAT_MAP.values())
     have = [tuple(None if bf._isnull(r[k]) else r[k] for k in keys) for r in got.to_dict("records")]
     assert sorted(have, key=str) == sorted(want, key=str)
+
+
+def test_double_gameweek_collapses(spark, tables, expected):
+    folder, _ = tables
+    counts = expected[4]
+    want = {}
+    for (comp, gw_id, _), n in counts.items():
+        if n > 1:
+            players, collapsed = want.get((comp, gw_id), (0, 0))
+            want[(comp, gw_id)] = (players + 1, collapsed + n - 1)
+    got = {(r.comp_id, r.gw_id): (r.players, r.collapsed_rows) for r in
+           history.double_gameweek_collapses(Feeds(spark, folder)).collect()}
+    assert got == want
