@@ -140,21 +140,25 @@ def match_results(feeds: Feeds) -> DataFrame:
 
 
 def live_stat_corrections(feeds: Feeds) -> DataFrame:
-    """Live player-gameweek statistics that changed between fetches."""
+    """Live player-gameweek statistics that changed between fetches.
+
+    Distinct versions per key come from a grouping on (key, stats), the
+    first and last records from a grouped min/max over (fetched_at, stats);
+    both reduce map-side, so the early gameweeks that every refresh re-fetches
+    are collapsed before any shuffle.
+    """
     recs = feeds.live_gw_stats
     key = ["comp_id", "event", "element"]
-    agg = recs.groupBy(*key).agg(
-        F.countDistinct("stats").alias("versions"),
+    ends = recs.groupBy(*key).agg(
         F.min(F.struct("fetched_at", "stats")).alias("_first"),
         F.max(F.struct("fetched_at", "stats")).alias("_last"))
-    changed = agg.where(F.col("versions") > 1)
-    firsts = changed.select(*key, F.col("_first.stats").alias("_fs"))
-    change_at = (
-        recs.join(firsts, key)
-        .where(~F.col("stats").eqNullSafe(F.col("_fs")))
-        .groupBy(*key).agg(F.min("fetched_at").alias("changed_at"))
-    )
-    return changed.join(change_at, key, "left").select(
+    versions = recs.groupBy(*key, "stats").agg(F.min("fetched_at").alias("_at"))
+    differs = ~F.col("stats").eqNullSafe(F.col("_first.stats"))
+    per = versions.join(ends, key).groupBy(*key).agg(
+        F.count("*").alias("versions"),
+        F.min(F.when(differs, F.col("_at"))).alias("changed_at"),
+        F.first("_first").alias("_first"), F.first("_last").alias("_last"))
+    return per.where(F.col("versions") > 1).select(
         *key, "versions", F.col("_first.fetched_at").alias("first_fetched_at"), "changed_at",
         F.col("_first.stats.total_points").alias("first_points"),
         F.col("_last.stats.total_points").alias("last_points"))
