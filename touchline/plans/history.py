@@ -51,11 +51,16 @@ def archive_weekly_rows(feeds: Feeds) -> DataFrame:
 def rows_per_gameweek(feeds: Feeds) -> DataFrame:
     """Rows, distinct players and fixtures per competition, season and gameweek."""
     w = archive_weekly_rows(feeds)
-    return w.groupBy("comp_id", "season", "gw").agg(
-        F.count("*").alias("rows"),
-        F.countDistinct("element").alias("players"),
-        F.countDistinct("fixture").alias("fixtures"),
-    )
+    key = ["comp_id", "season", "gw"]
+    # two-level counts: each level is reduced map-side, where a distinct
+    # aggregate would shuffle every row once per distinct column
+    per_player = w.groupBy(*key, "element").agg(F.count("*").alias("_n")).groupBy(*key).agg(
+        F.sum("_n").alias("rows"), F.count("element").alias("players"))
+    per_fixture = w.groupBy(*key, "fixture").agg(F.count("*").alias("_n")).groupBy(*key).agg(
+        F.count("fixture").alias("fixtures"))
+    a, b = per_player.alias("_a"), per_fixture.alias("_b")
+    cond = [F.col("_a." + c).eqNullSafe(F.col("_b." + c)) for c in key]
+    return a.join(b, cond).select(*[F.col("_a." + c) for c in key], "rows", "players", "fixtures")
 
 
 def _player_rows(feeds: Feeds) -> DataFrame:
