@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def checkpoint_dir(spark) -> str | None:
+def checkpoint_dir(spark) -> str:
     """The shared checkpoint folder the session names.
 
     Uses the context's folder, else the ``spark.checkpoint.dir`` setting
-    (installed on the context). When neither is set, a folder under the
-    session's table warehouse (``spark.sql.warehouse.dir``, shared storage on
-    a cluster) is installed, so lineage can always be cut without holding
-    intermediates on the executors' heap.
+    (installed on the context). Where neither is set, a single-machine
+    session gets a new temporary folder; on a cluster there is no folder that
+    all executors are known to share, so the call fails and says what to set.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,11 +25,30 @@ def checkpoint_dir(spark) -> str | None:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_touchline_checkpoints"
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        configured = tempfile.mkdtemp(prefix="touchline-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet into a new folder under the session's
+    checkpoint folder and read it back.
+
+    Like a checkpoint this cuts the lineage and survives lost executors; it
+    is compressed, and later plans read only the columns they need. The
+    folder goes when the session ends.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/staged-{uuid.uuid4().hex}"
+    schema = df.schema
+    df.write.parquet(path)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
     """Keep an expensive intermediate that later steps read several times.
 
