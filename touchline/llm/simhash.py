@@ -10,8 +10,9 @@ embedded as the numbers of set bits in its 16 segments of 4 bits. The
 Manhattan distance of two such points never exceeds the number of differing
 bits, so near fingerprints lie near each other on this grid: each point is
 placed in its own cell and in the cells one step away, and two points at most
-two steps apart meet in some cell. Only fingerprints that meet another are
-then checked exactly, again by meeting: two fingerprints differ in at most two
+two steps apart meet in some cell. Those that meet another are placed once more
+by segments of other bits, which leaves few that met by chance, and are then
+checked exactly, again by meeting: two fingerprints differ in at most two
 bits just when some value is at most one bit from both.
 """
 
@@ -27,12 +28,14 @@ from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components
 from touchline.llm.texts import id_and_text, slices, utf8
-from touchline.operators.plan import staged
+from touchline.operators.plan import checkpoint_dir, staged
 
 HASH_SEED = 42
 # Shingles hashed at once; a longer text is counted piece by piece.
 PIECE = 255 * 256
-SEGMENTS = 16
+# Two ways to cut 64 bits into 16 segments of 4, as masks: neighbouring bits, and bits 16 apart.
+ADJACENT_BITS = [0xF << 4 * i for i in range(16)]
+SPREAD_BITS = [0x0001000100010001 << i for i in range(16)]
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -68,14 +71,21 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id"
     return id_and_text(docs, id_col, text_col).mapInArrow(run, "id bigint, fingerprint bigint")
 
 
-def _grid_cells():
-    """The point's own cell and the 32 one step away. A cell is the 16 counts,
-    each plus one (so that a step down stays positive), at three bits each."""
+def _meeting(prints: DataFrame, segments: list[int]) -> DataFrame:
+    """Values of ``fp`` that meet another on the grid of set bits per segment
+    (``segments``: their bit masks).
+
+    A value is placed in its own cell and in the 32 one step away. A cell is
+    the 16 counts, each plus one (so that a step down stays positive), at
+    three bits each.
+    """
     counts = " | ".join(
-        f"shiftleft(cast(bit_count(shiftrightunsigned(fp, {4 * i}) & 15) + 1 as bigint), {3 * i})"
-        for i in range(SEGMENTS))
-    steps = ", ".join(f"{sign}{8 ** i}L" for i in range(SEGMENTS) for sign in ("", "-"))
-    return F.expr(f"transform(array(0L, {steps}), step -> ({counts}) + step)")
+        f"shiftleft(cast(bit_count(fp & {m - (m >> 63 << 64)}L) + 1 as bigint), {3 * i})" for i, m in enumerate(segments))
+    steps = ", ".join(f"{sign}{8 ** i}L" for i in range(len(segments)) for sign in ("", "-"))
+    cells = F.expr(f"transform(array(0L, {steps}), step -> ({counts}) + step)")
+    placed = prints.select("fp", F.explode(cells).alias("cell"))
+    crowded = placed.groupBy("cell").agg(F.min("fp").alias("lo"), F.max("fp").alias("hi")).where("lo <> hi")
+    return placed.join(crowded, "cell", "left_semi").select("fp").distinct().checkpoint()
 
 
 def _meeting_points(max_bits: int):
@@ -97,9 +107,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         raise ValueError("max_bits must be 0, 1 or 2")
     if max_bits == 0:
         return prints.select(F.col("fp").alias("a"), F.col("fp").alias("b")).limit(0)
-    placed = prints.select("fp", F.explode(_grid_cells()).alias("cell"))
-    crowded = placed.groupBy("cell").agg(F.min("fp").alias("lo"), F.max("fp").alias("hi")).where("lo <> hi")
-    near = placed.join(crowded, "cell", "left_semi").select("fp").distinct()
+    checkpoint_dir(prints.sparkSession)
+    near = _meeting(_meeting(prints, ADJACENT_BITS), SPREAD_BITS)
     # at most 65 different fingerprints can share a meeting point
     met = near.select("fp", F.explode(_meeting_points(max_bits)).alias("point")).groupBy("point").agg(
         F.collect_set("fp").alias("fps")).where("size(fps) > 1")
