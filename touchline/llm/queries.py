@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import exact_dedup, packing, simhash, token_files
+from touchline.llm import exact_dedup, packing, sharding, simhash, token_files
 from touchline.operators.plan import checkpoint_dir
 from touchline.session import ship_package
 
@@ -56,3 +56,11 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         F.col("id").alias("doc_id"), "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens",
         "sequence_id", "offset")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in eight shards of equal row counts, equal texts together."""
+    placed = sharding.shard_documents(_table(spark, folder, "documents"), shards=8)
+    return placed.select(
+        F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
