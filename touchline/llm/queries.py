@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import exact_dedup, packing, sharding, simhash, token_files
+from touchline.llm import exact_dedup, packing, sharding, simhash, token_files, toxicity
 from touchline.operators.plan import checkpoint_dir
 from touchline.session import ship_package
 
@@ -64,3 +64,17 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def hash_fold(column, folds: int):
+    """Fold of an id: its decimal text's CRC-32 modulo ``folds``; fold 0 is held out."""
+    return F.crc32(column.cast("string").cast("binary")) % folds
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents, learned from the labels of four folds of five."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    index = toxicity.fit(docs, labels.where(hash_fold(labels["doc_id"], 5) != 0))
+    return toxicity.toxicity(docs, index).select(
+        F.col("id").alias("doc_id"), (hash_fold(F.col("id"), 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
