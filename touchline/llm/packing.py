@@ -43,7 +43,7 @@ def pack(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id: int = 1,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, made = TaskContext.get().partitionId(), {}
-        for batch in slices(batches, max_bytes=2 << 20):
+        for batch in slices(batches, max_bytes=4 << 20):
             ids, begins = word_encoder(tokenizer).encode(batch.column("text"), end_id)
             raw, begins, rows = ids.astype("<u4").tobytes(), begins.tolist(), []
             for doc, a, b in zip(batch.column("id").to_pylist(), begins, begins[1:]):

@@ -64,7 +64,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                 ("part", pa.int32()), ("chunk", pa.int32()), ("start", pa.int64()), ("n_ids", pa.int64()),
                 ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("planes", pa.list_(pa.binary()))]))
 
-        for batch in slices(batches, max_bytes=2 << 20):
+        for batch in slices(batches, max_bytes=4 << 20):
             ids, begins = word_encoder(tokenizer).encode(batch.column("text"), end_id)
             names += batch.column("id").to_pylist()
             sizes += np.diff(begins).tolist()
