@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import exact_dedup, packing, sharding, simhash, token_files, toxicity
+from touchline.llm import exact_dedup, neighbours, packing, sharding, simhash, token_files, toxicity
 from touchline.operators.plan import checkpoint_dir
 from touchline.session import ship_package
 
@@ -78,3 +78,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.toxicity(docs, index).select(
         F.col("id").alias("doc_id"), (hash_fold(F.col("id"), 5) == 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector, searched among all."""
+    vectors = _table(spark, folder, "embeddings")
+    found = neighbours.nearest(vectors, vectors["vec_id"] % 50 == 0, k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
