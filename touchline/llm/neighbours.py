@@ -22,7 +22,7 @@ from touchline.operators.plan import staged
 
 # Centroids are fitted on at most so many vectors.
 SAMPLE_ROWS = 20_000
-LIST_ROWS, MOST_LISTS = 250, 1024
+LIST_ROWS, MOST_LISTS, LEAST_PROBES = 250, 1024, 16
 # Most vectors and most queries of one list that meet in one task at once.
 BLOCK_ROWS, BLOCK_QUERIES = 2_000, 1_000
 # Columns of a block; confidence of the test, in standard errors of the predicted distance.
@@ -91,8 +91,8 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, probe_share: float = 0.75,
     each row where the column ``is_query`` holds, by cosine in double
     precision, nearest first, ties to the smaller id.
 
-    ``probe_share`` is the share of lists that a query scans, at least as many
-    as hold ``k`` others. Vectors that are null, zero, hold null or non-finite
+    ``probe_share`` is the share of lists that a query scans, at least 16 and
+    as many as hold ``k`` others. Vectors that are null, zero, hold null or non-finite
     components, have no id or another length than most, take no part. Of rows
     that repeat an id one counts. No usable vectors give no rows.
     """
@@ -124,7 +124,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, probe_share: float = 0.75,
     sizes = np.zeros(len(centroids), np.int64)
     for r in placed.groupBy("list").count().collect():
         sizes[r["list"]] = r["count"]
-    probes = math.ceil(probe_share * len(centroids))
+    probes = max(LEAST_PROBES, math.ceil(probe_share * len(centroids)))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import exact_dedup, neighbours, packing, sharding, simhash, token_files, toxicity
+from touchline.llm import exact_dedup, neighbours, packing, passages, sharding, simhash, token_files, toxicity
 from touchline.operators.plan import checkpoint_dir
 from touchline.session import ship_package
 
@@ -85,3 +85,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = _table(spark, folder, "embeddings")
     found = neighbours.nearest(vectors, vectors["vec_id"] % 50 == 0, k=5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of documents that repeat an earlier document, and which document keeps them."""
+    found = passages.repeated_passages(_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.col("keep_id").alias("keep_doc_id"), "start", "words")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +43,15 @@ def utf8(column: pa.Array) -> list[bytes]:
     """The texts of a column as UTF-8 bytes; null gives no bytes."""
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()
     return [b if b is not None else b"" for b in column.cast(kind).to_pylist()]
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words of each text, and the 64-bit hashes of all words in
+    turn. Words are separated by ASCII white space, A-Z count as a-z."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = lists.flatten().dictionary_encode()
+    distinct = [xxhash.xxh3_64_intdigest(w) for w in utf8(words.dictionary)]
+    codes = np.asarray(words.indices)
+    filled = np.asarray(pc.binary_length(words.dictionary), np.int64)[codes] > 0  # white space at the ends gives empty words
+    owners = np.repeat(np.arange(len(lists)), np.asarray(pc.list_value_length(lists), np.int64))
+    return np.bincount(owners[filled], minlength=len(lists)), np.array(distinct, np.uint64)[codes[filled]]

@@ -23,7 +23,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.texts import id_and_text, slices
@@ -209,6 +209,25 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_term
     return ExampleIndex(vocabulary, idf, sorted((r["id"], r["toxic"], dict(zip(r["terms"], r["counts"]))) for r in rows))
 
 
+def scorer(spark: SparkSession, index: ExampleIndex, neighbours: int = 15):
+    """Column function from a text to the struct ``score, evidence``."""
+    shared = spark.sparkContext.broadcast(index)
+    counters: list[TermCounter] = []  # one for each Python worker, made on its first batch
+
+    @F.arrow_udf("score double, evidence array<bigint>")
+    def scored(texts: pa.Array) -> pa.Array:
+        if not counters:
+            counters.append(TermCounter(shared.value.vocabulary))
+        found = []
+        for batch in slices([pa.RecordBatch.from_arrays([pc.fill_null(texts, "")], ["text"])]):
+            found += [shared.value.score(c, neighbours) for c in counters[0].counts(batch.column("text"))]
+        return pa.StructArray.from_arrays(
+            [pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))],
+            ["score", "evidence"])
+
+    return scored
+
+
 def toxicity(docs: DataFrame, index: ExampleIndex, neighbours: int = 15, id_col: str = "doc_id",
              text_col: str = "text") -> DataFrame:
     """``id, score, evidence`` of every row of ``docs``: the score from 0 to 1
@@ -218,14 +237,6 @@ def toxicity(docs: DataFrame, index: ExampleIndex, neighbours: int = 15, id_col:
     and gets the share of toxic examples among those of its kind. Repeated
     rows and null ids are scored like any other; an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TermCounter(shared.value.vocabulary)
-        for batch in slices(batches):
-            scored = [shared.value.score(c, neighbours) for c in counter.counts(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([s for s, _ in scored], pa.float64()),
-                 pa.array([e for _, e in scored], pa.list_(pa.int64()))], ["id", "score", "evidence"])
-
-    return id_and_text(docs, id_col, text_col).mapInArrow(run, "id bigint, score double, evidence array<bigint>")
+    scored = scorer(docs.sparkSession, index, neighbours)
+    rows = id_and_text(docs, id_col, text_col).select("id", scored("text").alias("found"))
+    return rows.select("id", "found.score", "found.evidence")
