@@ -26,8 +26,8 @@ from touchline.operators.plan import staged
 
 # A window's words, and the number of successive windows of which one is offered: 25 + 26 - 1 = 50 words.
 WINDOW, OFFERED_OF = 25, 26
-# Ten bands of three minima: paragraphs of similarity 0.8 share one with probability 0.999.
-BANDS, BAND_ROWS = 10, 3
+# Eight bands of three minima: paragraphs of similarity 0.8 share one with probability 0.997.
+BANDS, BAND_ROWS = 8, 3
 # Paragraphs of one bucket that are compared in one task at once.
 BUCKET_ROWS = 2_000
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -76,13 +76,15 @@ def offered_windows(hashes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(hashes == _sliding(np.concatenate((edge, least, edge)), OFFERED_OF, np.maximum))
 
 
-UNIT = ("id bigint, start int, words int, whole boolean, hash bigint, bands array<bigint>, shingles binary")
+UNIT = "id bigint, start int, words int, whole boolean, hash bigint, bands array<bigint>, shingles binary"
+UNIT_NAMES = ["id", "start", "words", "whole", "hash", "bands", "shingles"]
 
 
-def units(docs: DataFrame, shingle_words: int, min_words: int) -> DataFrame:
+def units(docs: DataFrame, shingle_words: int, min_words: int, with_shingles: bool = False) -> DataFrame:
     """Offered windows and whole paragraphs of ``docs`` (columns ``id``,
-    ``text``), with the word they start at. Paragraphs also carry their bands
-    and the sorted hashes of their distinct shingles."""
+    ``text``), with the word they start at. Paragraphs also carry their bands,
+    or, ``with_shingles``, the sorted hashes of their distinct shingles; then
+    there are no windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=4 << 20):
@@ -94,7 +96,7 @@ def units(docs: DataFrame, shingle_words: int, min_words: int) -> DataFrame:
             doc_ends = np.concatenate(([0], ends))[np.cumsum(in_doc)]
             doc_begins, ids = np.concatenate(([0], doc_ends[:-1])), batch.column("id")
 
-            at = np.arange(max(0, len(words) - WINDOW + 1))
+            at = np.arange(0 if with_shingles else max(0, len(words) - WINDOW + 1))
             doc = np.searchsorted(doc_ends, at, side="right")
             fits = at + WINDOW <= doc_ends[doc] if len(at) else np.zeros(0, bool)
             hashes = np.where(fits, grams.between(at, at + WINDOW), np.uint64(2**64 - 1)) if len(at) else np.zeros(0, np.uint64)
@@ -114,23 +116,24 @@ def units(docs: DataFrame, shingle_words: int, min_words: int) -> DataFrame:
             firsts = np.cumsum(counts) - counts
             starts = np.repeat(begins[long] - firsts, counts) + np.arange(counts.sum())
             shingles = (grams.between(starts, starts + shingle_words) >> np.uint64(32)).astype(np.uint32)
-            minima = np.stack([np.minimum.reduceat((shingles ^ b) * a, firsts) for a, b in _SEEDS], axis=1).astype(np.uint64)
-            bands = _mixed((minima.reshape(-1, BANDS, BAND_ROWS) * np.array([_BASE, _BASE**3 % 2**64, _BASE**5 % 2**64], np.uint64)
-                            ).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-            sets = [np.unique(shingles[a:a + c]).tobytes() for a, c in zip(firsts.tolist(), counts.tolist())]
+            if with_shingles:
+                sets = pa.array([np.unique(shingles[a:a + c]).tobytes() for a, c in zip(firsts.tolist(), counts.tolist())], pa.binary())
+                bands = pa.nulls(len(long), pa.list_(pa.int64()))
+            else:
+                minima = np.stack([np.minimum.reduceat((shingles ^ b) * a, firsts) for a, b in _SEEDS], axis=1).astype(np.uint64)
+                minima = minima.reshape(-1, BANDS, BAND_ROWS) * np.array([pow(_BASE, 2 * i + 1, 1 << 64) for i in range(BAND_ROWS)], np.uint64)
+                keys = _mixed(minima.sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+                bands = pa.ListArray.from_arrays(pa.array(np.arange(len(long) + 1) * BANDS, pa.int32()), pa.array(keys.reshape(-1)))
+                sets = pa.nulls(len(long), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [ids.take(pa.array(doc_of_line[long])), pa.array((begins[long] - doc_begins[doc_of_line[long]]).astype(np.int32)),
                  pa.array(sizes[long].astype(np.int32)), pa.array(np.ones(len(long), bool)),
                  pa.array(grams.between(begins[long], ends[long]).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(long) + 1) * BANDS, pa.int32()), pa.array(bands.reshape(-1).view(np.int64))),
-                 pa.array(sets, pa.binary())], UNIT_NAMES)
+                 bands, sets], UNIT_NAMES)
 
     return docs.mapInArrow(run, UNIT)
 
 
-UNIT_NAMES = ["id", "start", "words", "whole", "hash", "bands", "shingles"]
-
-
 def spanning_links(sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
     """Links between sets of at least this Jaccard similarity that connect all
     sets which such links connect. Sets already connected are not compared."""
@@ -152,21 +155,24 @@ def spanning_links(sets: list[np.ndarray], similarity: float) -> list[tuple[int,
     return links
 
 
-def paragraph_links(paragraphs: DataFrame, similarity: float) -> DataFrame:
+def paragraph_links(paragraphs: DataFrame, shingles_of, similarity: float) -> DataFrame:
     """``a, b``: links between the hashes of different paragraphs (columns
-    ``hash, bands, shingles``, one row each) that connect all near duplicates."""
+    ``hash, first, bands``, one row each) that connect all near duplicates.
+    ``shingles_of`` gives ``hash, shingles`` of the paragraphs it is handed."""
     banded = paragraphs.select("hash", F.explode("bands").alias("band"))
     # buckets with the same members are compared once
     buckets = banded.groupBy("band").agg(
         F.count("*").alias("n"), F.sum(F.xxhash64("hash").cast("decimal(20,0)")).alias("members"), F.min("hash").alias("lo")).where(
         "n > 1").groupBy("n", "members", "lo").agg(F.min("band").alias("band")).select("band", "n")
+    banded = staged(banded.join(buckets, "band"))
+    shingles = shingles_of(paragraphs.join(banded.select("hash").distinct(), "hash").select("hash", "first"))
     parts = F.ceil(F.col("n") / BUCKET_ROWS).cast("int")
-    met = banded.join(buckets, "band").withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("hash"), F.col("parts")).cast("int"))
+    met = banded.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("hash"), F.col("parts")).cast("int"))
     # a large bucket is cut in parts, and each two parts meet
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
         F.least("part", other).alias("p"), F.greatest("part", other).alias("q")))
     met = met.select("hash", "band", F.explode(pairs).alias("pair"))
-    groups = met.join(paragraphs.select("hash", "shingles"), "hash").select(
+    groups = met.join(shingles, "hash").select(
         F.xxhash64("band", "pair.p", "pair.q").alias("bucket"), "hash", "shingles")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,15 +210,24 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, similarity: float
     as do rows without an id; rows that repeat an id are the same document. A
     null or empty text and an empty table have no passages.
     """
-    found = staged(units(id_and_text(docs, id_col, text_col).where("id is not null"), shingle_words, min_words))
+    rows = id_and_text(docs, id_col, text_col).where("id is not null")
+    found = staged(units(rows, shingle_words, min_words).drop("shingles"))
     windows = found.where("not whole").select("id", "start", "words", "hash")
     firsts = windows.groupBy("hash").agg(F.min("id").alias("keep_id"), F.max("id").alias("last")).where("keep_id < last")
     copies = windows.join(firsts, "hash").where("id > keep_id").select("id", "keep_id", "start", "words")
 
     paragraphs = found.where("whole")
     distinct = staged(paragraphs.groupBy("hash").agg(
-        F.min("id").alias("first"), F.max("id").alias("last"), F.first("bands").alias("bands"), F.first("shingles").alias("shingles")))
-    clusters = connected_components(paragraph_links(distinct, similarity)).withColumnRenamed("node", "hash")
+        F.min("id").alias("first"), F.max("id").alias("last"), F.first("bands").alias("bands")))
+
+    def shingles_of(wanted: DataFrame) -> DataFrame:
+        """Read the first document of each wanted paragraph again."""
+        texts = rows.join(wanted.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
+        again = units(texts, shingle_words, min_words, with_shingles=True).select("id", "hash", "shingles")
+        keys = wanted.select(F.col("first").alias("id"), "hash")
+        return staged(again.join(keys, ["id", "hash"], "left_semi").groupBy("hash").agg(F.first("shingles").alias("shingles")))
+
+    clusters = connected_components(paragraph_links(distinct, shingles_of, similarity)).withColumnRenamed("node", "hash")
     spread = distinct.select("hash", "first", "last").join(clusters, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
     owners = spread.groupBy("component").agg(F.min("first").alias("keep_id"), F.max("last").alias("last")).where("keep_id < last")
     owned = spread.join(owners.select("component", "keep_id"), "component").select("hash", "keep_id")

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import exact_dedup, neighbours, packing, passages, sharding, simhash, token_files, toxicity
+from touchline.llm import exact_dedup, language_model, neighbours, packing, passages, sharding, simhash, token_files, toxicity
 from touchline.operators.plan import checkpoint_dir
 from touchline.session import ship_package
 
@@ -91,3 +91,12 @@ def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches of documents that repeat an earlier document, and which document keeps them."""
     found = passages.repeated_passages(_table(spark, folder, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.col("keep_id").alias("keep_doc_id"), "start", "words")
+
+
+def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of all documents, learned from nine folds of ten."""
+    docs = _table(spark, folder, "documents")
+    scored = language_model.score_texts(docs, hash_fold(docs["doc_id"], 10) != 0)
+    return scored.select(
+        F.col("id").alias("doc_id"), (hash_fold(F.col("id"), 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score")

@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Distinct words whose ids a worker remembers (about 150 MB); when full, it starts anew.
-REMEMBERED_WORDS = 800_000
+# Distinct words whose ids a worker remembers (about 50 MB); when full, it starts anew.
+REMEMBERED_WORDS = 200_000
 
 
 class WordEncoder:

@@ -18,7 +18,6 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,12 +48,19 @@ def _word_lists(texts: pa.Array):
 
 
 class TermCounter:
-    """Counts a fixed set of terms in texts; a worker remembers the words it has looked up."""
+    """Counts a fixed set of terms in texts."""
 
     def __init__(self, vocabulary: list[str]):
-        known = {t: i for i, t in enumerate(vocabulary)}
-        self.find = lru_cache(1 << 19)(
-            lambda chunk: tuple(known[t] for word in WORD.findall(chunk) for t in terms(word) if t in known))
+        self.known = {t: i for i, t in enumerate(vocabulary)}
+        self.heads = {t[:3] for t in vocabulary}
+
+    def find(self, chunk: str) -> tuple[int, ...]:
+        """The terms of a chunk without white space."""
+        if chunk.isalpha():
+            words = (chunk,) if f"{chunk} "[:3] in self.heads else ()
+        else:
+            words = WORD.findall(chunk)
+        return tuple(self.known[t] for w in words for t in terms(w) if t in self.known) if words else ()
 
     def counts(self, texts: pa.Array) -> list[dict[int, int]]:
         """For each text, the number of times it has each term that it has."""
@@ -135,7 +141,7 @@ def _telling_terms(examples: DataFrame, most: int) -> list[str]:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = {0: Counter(), 1: Counter()}
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=4 << 20):
             sizes, words, codes = _word_lists(batch.column("text"))
             found = [[t for word in WORD.findall(w) for t in terms(word)] for w in words]
             ends = np.cumsum(sizes).tolist()
@@ -181,7 +187,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_term
 
         def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counter = TermCounter(vocabulary)
-            for batch in slices(batches):
+            for batch in slices(batches, max_bytes=4 << 20):
                 counts = counter.counts(batch.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), batch.column("toxic"), pa.array([list(c) for c in counts], pa.list_(pa.int32())),
@@ -194,7 +200,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_term
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter, seen, n = TermCounter(vocabulary), Counter(), 0
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=4 << 20):
             n += batch.num_rows
             for counts in counter.counts(batch.column("text")):
                 seen.update(counts.keys())
@@ -212,15 +218,12 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_term
 def scorer(spark: SparkSession, index: ExampleIndex, neighbours: int = 15):
     """Column function from a text to the struct ``score, evidence``."""
     shared = spark.sparkContext.broadcast(index)
-    counters: list[TermCounter] = []  # one for each Python worker, made on its first batch
 
     @F.arrow_udf("score double, evidence array<bigint>")
     def scored(texts: pa.Array) -> pa.Array:
-        if not counters:
-            counters.append(TermCounter(shared.value.vocabulary))
-        found = []
-        for batch in slices([pa.RecordBatch.from_arrays([pc.fill_null(texts, "")], ["text"])]):
-            found += [shared.value.score(c, neighbours) for c in counters[0].counts(batch.column("text"))]
+        counter, found = TermCounter(shared.value.vocabulary), []
+        for batch in slices([pa.RecordBatch.from_arrays([pc.fill_null(texts, "")], ["text"])], max_bytes=4 << 20):
+            found += [shared.value.score(c, neighbours) for c in counter.counts(batch.column("text"))]
         return pa.StructArray.from_arrays(
             [pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))],
             ["score", "evidence"])
