@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import exact_dedup, language_model, neighbours, packing, passages, sharding, simhash, token_files, toxicity
+from touchline.llm import exact_dedup, language_model, neighbours, packing, passages, sentence_pieces, sharding, simhash, token_files, toxicity
 from touchline.operators.plan import checkpoint_dir
 from touchline.session import ship_package
 
@@ -100,3 +100,13 @@ def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         F.col("id").alias("doc_id"), (hash_fold(F.col("id"), 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score")
+
+
+def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best segmentations of all documents: the best one's ids as a
+    checksum, the text decoded from them as another, and what the others cost."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    found = sentence_pieces.encode(_table(spark, folder, "documents"), model, n_best=3)
+    return found.select(
+        F.col("id").alias("doc_id"), "n_tokens", "score", F.crc32("token_ids").alias("ids_crc32"),
+        F.crc32(sentence_pieces.decoder(model)("token_ids").cast("binary")).alias("text_crc32"), "others")
