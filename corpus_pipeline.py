@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from touchline.llm import exact_dedup, packing, passages, simhash, toxicity
 from touchline.llm.queries import hash_fold, tokenizer_file
+from touchline.llm.texts import prepare_session
 from touchline.operators.plan import staged
-from touchline.session import ship_package
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose toxicity score is 0.5 or more."""
-    ship_package(spark)
+    prepare_session(spark)
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
     index = toxicity.fit(docs, labels.where(hash_fold(labels["doc_id"], 5) != 0))
     return docs.where(toxicity.scorer(spark, index)(docs["text"])["score"] < 0.5)
@@ -33,20 +33,20 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with equal texts keep the one with the least id."""
-    ship_package(spark)
+    prepare_session(spark)
     return _without(docs, exact_dedup.duplicates(docs).where("not kept").select("id"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the document with the least id."""
-    ship_package(spark)
+    prepare_session(spark)
     return _without(docs, simhash.near_duplicates(docs, shingle_words=3, max_bits=2).where("id <> component_id").select("id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that repeat an earlier document; a document of which
     nothing is left goes. ``n_chars`` follows the text."""
-    ship_package(spark)
+    prepare_session(spark)
     shorter = passages.without_passages(docs, staged(passages.repeated_passages(docs)))
     return shorter.select(*[
         F.length("text").cast(shorter.schema[c].dataType).alias(c) if c == "n_chars" else shorter[c] for c in shorter.columns])
@@ -54,7 +54,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise and pack the documents into sequences of at most 2048 ids."""
-    ship_package(spark)
+    prepare_session(spark)
     return packing.pack(docs, tokenizer_file("word_bpe_49k.json")).withColumnRenamed("id", "doc_id")
 
 

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import exact_dedup, language_model, neighbours, packing, passages, sentence_pieces, sharding, simhash, token_files, toxicity
+from touchline.llm.texts import prepare_session
 from touchline.operators.plan import checkpoint_dir
-from touchline.session import ship_package
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    ship_package(spark)
+    prepare_session(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -31,7 +31,7 @@ SPACE = "▁"
 PART = re.compile(r"\n| *[^ \n]*[A-Za-zÀ-ɏ](?=[.,])| *[^ \n]+| +")
 CROSSING = re.compile(f"[^{SPACE}]{SPACE}|\n|[A-Za-zÀ-ɏ][.,]")
 # Distinct parts whose segmentations a worker remembers; when full, it starts anew.
-REMEMBERED_PARTS = 200_000
+REMEMBERED_PARTS = 250_000
 NONE = -1e300
 
 
@@ -39,6 +39,7 @@ class Segmenter:
     """N-best segmentation with the pieces of one model file."""
 
     def __init__(self, path: str, n_best: int):
+        from ahocorasick import Automaton
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
@@ -53,13 +54,18 @@ class Segmenter:
         # a beginning of a longer piece has an entry too, so that a search knows when to stop
         self.pieces = {p[:n]: None for p in pieces for n in range(1, len(p))} | pieces
         self.penalty = min(s for _, s in pieces.values() if s > -1e6) - 10
+        self.singles = {p for p in pieces if len(p) == 1}
+        self.matches = Automaton()
+        for p, (i, score) in pieces.items():
+            self.matches.add_word(p, (len(p), score, i.to_bytes(4, "little")))
+        self.matches.make_automaton()
         self.n_best = n_best
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.names: list[str] = []
-        self.best: list[tuple[float, float, tuple[int, ...]]] = []
+        self.best: list[tuple[float, float, bytes]] = []
 
     def _edges(self, text: str, i: int) -> list[tuple[int, float, tuple[int, ...]]]:
         """The pieces that start at ``i``: where each ends, its score and ids."""
@@ -80,40 +86,40 @@ class Segmenter:
     def forward(self, text: str) -> tuple[list[float], list[float], list]:
         """The best and the second best score up to each position of a part,
         and the last edge of the best path there."""
-        n, get = len(text), self.pieces.get
+        n = len(text)
         best, second, last = [0.0] + [NONE] * n, [NONE] * (n + 1), [None] * (n + 1)
-        for i in range(n):
-            here, below, j = best[i], second[i], i
-            while j < n:  # the edges of this position, written out: most of the time goes here
-                j += 1
-                piece = get(text[i:j], 0)
-                if piece:
-                    value = here + piece[1]
-                    if value > best[j]:
-                        value, best[j] = max(best[j], below + piece[1]), value
-                        last[j] = i, piece
-                    if value > second[j]:
-                        second[j] = value
-                elif piece == 0 or j == i + 1:
-                    if j == i + 1:  # no piece for this character alone
-                        value = here + self.penalty
-                        if value > best[j]:
-                            value, best[j] = max(best[j], below + self.penalty), value
-                            last[j] = i, None
-                        if value > second[j]:
-                            second[j] = value
-                    if piece == 0:
-                        break
+        if self.singles.issuperset(text):
+            # all pieces in the text by where they end, so that what ends earlier is complete
+            for end, (size, score, piece) in self.matches.iter(text):
+                end += 1
+                start = end - size
+                value = best[start] + score
+                if value > best[end]:
+                    below = second[start] + score
+                    second[end] = best[end] if best[end] > below else below
+                    best[end], last[end] = value, (start, piece)
+                elif value > second[end]:
+                    second[end] = value
+            return best, second, last
+        for start in range(n):
+            for end, score, ids in self._edges(text, start):
+                value = best[start] + score
+                if value > best[end]:
+                    second[end] = max(best[end], second[start] + score)
+                    best[end], last[end] = value, (start, b"".join(i.to_bytes(4, "little") for i in ids))
+                elif value > second[end]:
+                    second[end] = value
         return best, second, last
 
-    def viterbi(self, text: str) -> tuple[float, float, tuple[int, ...]]:
-        """Score and ids of a part's best segmentation, and what the next costs."""
+    def viterbi(self, text: str) -> tuple[float, float, bytes]:
+        """A part's best segmentation: its score, what the next one costs, and
+        its ids at four bytes each."""
         best, second, last = self.forward(text)
         path, at = [], len(text)
         while at:
             at, piece = last[at]
-            path += (piece[0],) if piece else self._bytes(text[at])[::-1]
-        return best[-1], best[-1] - second[-1] if second[-1] > NONE / 2 else float("inf"), tuple(path[::-1])
+            path.append(piece)
+        return best[-1], best[-1] - second[-1] if second[-1] > NONE / 2 else float("inf"), b"".join(path[::-1])
 
     @lru_cache(1 << 14)
     def segment(self, text: str) -> list[tuple[float, tuple[int, ...]]]:
@@ -146,8 +152,8 @@ class Segmenter:
             self._forget()
         for part in set(chain.from_iterable(cut)).difference(self.known):
             self.known[part] = len(self.names)
-            self.names.append(part.replace(" ", SPACE))
-            self.best.append(self.viterbi(self.names[-1]))
+            self.names.append(part)
+            self.best.append(self.viterbi(part.replace(" ", SPACE)))
         return [list(map(self.known.__getitem__, parts)) for parts in cut]
 
     def others(self, parts: np.ndarray, costs: np.ndarray, ends: np.ndarray) -> list[dict]:
@@ -158,9 +164,10 @@ class Segmenter:
         cheapest = np.argpartition(costs, few)[:few] if len(costs) > few else np.arange(len(costs))
         options = []
         for p in sorted(cheapest[np.isfinite(costs[cheapest])].tolist()):
-            top, _, ids = self.best[parts[p]]
+            top, _, raw = self.best[parts[p]]
+            ids = tuple(np.frombuffer(raw, "<u4").tolist())
             edit = {"start": int(ends[p]) - len(ids), "replaced": len(ids)}
-            changes = [(top - score, edit | {"ids": list(new)}) for score, new in self.segment(self.names[parts[p]]) if new != ids]
+            changes = [(top - score, edit | {"ids": list(new)}) for score, new in self.segment(self.names[parts[p]].replace(" ", SPACE)) if new != ids]
             options.append([(0.0, None), *changes[:few]])
         ways = sorted(((sum(c for c, _ in way), [e for _, e in way if e]) for way in product(*options)), key=lambda w: (w[0], len(w[1])))
         return [{"cost": cost, "edits": edits} for cost, edits in ways if edits][:few]
@@ -197,8 +204,8 @@ def encode(docs: DataFrame, model: str, n_best: int = 3, id_col: str = "doc_id",
             place[used] = np.arange(len(used))
             best = [cutter.best[p] for p in used.tolist()]
             scores, costs = np.array([s for s, _, _ in best]), np.array([c for _, c, _ in best])
-            sizes = np.fromiter((len(ids) for _, _, ids in best), np.int64, len(best))
-            raw = [np.array(ids, "<u4").tobytes() for _, _, ids in best]
+            raw = [ids for _, _, ids in best]
+            sizes = np.fromiter(map(len, raw), np.int64, len(raw)) // 4
             for parts in texts:
                 at = place[parts] if parts else np.zeros(0, np.int64)
                 ends = np.cumsum(sizes[at])

@@ -8,13 +8,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.session import ship_package
+
 # Texts handed to one step of a Python task at once; one longer text goes alone.
 SLICE_BYTES = 8 << 20
 
 
+# Rows that Spark hands to Python at once; its default suits narrow rows, not texts.
+BATCH_ROWS = 2_000
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Make the package importable in the workers and keep text batches small."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only ``id`` (long) and ``text`` (null counts as empty) of ``docs``, so
     that other columns, whatever their names, never meet the operators' own."""
