@@ -128,7 +128,8 @@ def merge_players(old: dict, batch: list, threshold=90):
     """old: {player_id: full_name}; batch: [(element, full_name)] -> {clean name: id}, new dim."""
     by_name = {}
     for element, name in sorted(batch):
-        by_name[clean(name)] = (element, name)
+        if clean(name) is not None:
+            by_name[clean(name)] = (element, name)
     old_clean = {}
     for pid, name in sorted(old.items()):
         old_clean.setdefault(clean(name), pid)

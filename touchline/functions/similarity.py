@@ -148,12 +148,10 @@ def token_count(name, profile: str) -> int:
 
 
 def blocking_keys(name, threshold: float, profile: str, role: str,
-                  max_edits: int | None = None, max_tokens: int = MAX_TOKENS):
+                  max_tokens: int = MAX_TOKENS):
     """Join keys of one name; ``role`` is ``index`` or ``probe``.
 
-    ``max_edits`` caps the edit budget of the segment filter. Left as
-    ``None`` the keys are exact; a cap trades a small, measurable loss of
-    low-scoring pairs for fewer, longer segments. A name with more than
+    Two names that reach the threshold share a key. A name with more than
     ``max_tokens`` distinct tokens would need too many subsets; it indexes
     the single key ``L`` instead, which every name probes, so such (rare)
     names are compared with their whole group and stay exact.
@@ -183,8 +181,6 @@ def blocking_keys(name, threshold: float, profile: str, role: str,
         if role == "index":
             n = len(rest)
             d = _edit_budget(full_len, t)
-            if max_edits is not None:
-                d = min(d, max_edits)
             if n <= d:
                 keys.append("W\x1f%s\x1f%d" % (shared, n))
                 continue
@@ -199,8 +195,6 @@ def blocking_keys(name, threshold: float, profile: str, role: str,
                 if cand_full < lo_full or cand_full > own_full:
                     continue
                 d = _edit_budget(cand_full, t)
-                if max_edits is not None:
-                    d = min(d, max_edits)
                 if m - n > d:
                     continue
                 if n <= d:

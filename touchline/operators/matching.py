@@ -22,12 +22,12 @@ _KEYS_TYPE = T.StructType([T.StructField("index", T.ArrayType(T.StringType())),
                            T.StructField("probe", T.ArrayType(T.StringType()))])
 
 
-def _keys_udf(threshold: float, profile: str, max_edits):
+def _keys_udf(threshold: float, profile: str):
     """Index and probe keys of each name in one Python pass."""
     @F.pandas_udf(_KEYS_TYPE)
     def keys(names: pd.Series) -> pd.DataFrame:
-        idx = names.map(lambda n: sim.blocking_keys(n, threshold, profile, "index", max_edits))
-        prb = names.map(lambda n: sim.blocking_keys(n, threshold, profile, "probe", max_edits))
+        idx = names.map(lambda n: sim.blocking_keys(n, threshold, profile, "index"))
+        prb = names.map(lambda n: sim.blocking_keys(n, threshold, profile, "probe"))
         return pd.DataFrame({"index": idx, "probe": prb})
 
     return keys
@@ -43,10 +43,10 @@ def score_udf(profile: str):
     return score
 
 
-def _with_keys(names: DataFrame, group_cols, name_col, threshold, profile, max_edits) -> DataFrame:
+def _with_keys(names: DataFrame, group_cols, name_col, threshold, profile) -> DataFrame:
     """Distinct names with their key arrays, computed once and reused by the
     index and probe sides."""
-    udf = _keys_udf(threshold, profile, max_edits)
+    udf = _keys_udf(threshold, profile)
     return materialize(names.select(*group_cols, name_col, udf(F.col(name_col)).alias("_k")), reliable=False)
 
 
@@ -55,13 +55,13 @@ def _keyed(keyed: DataFrame, group_cols, name_col, role) -> DataFrame:
 
 
 def similarity_pairs(names: DataFrame, name_col: str, group_cols: list[str], threshold: float,
-                     profile: str = sim.RAW, max_edits: int | None = None) -> DataFrame:
+                     profile: str = sim.RAW) -> DataFrame:
     """All unordered pairs of distinct names in a group scoring >= threshold.
 
     Returns ``group_cols, name_a, name_b, score`` with ``name_a < name_b``.
     """
     distinct = names.select(*group_cols, name_col).where(F.col(name_col).isNotNull()).distinct()
-    keyed = _with_keys(distinct, group_cols, name_col, threshold, profile, max_edits)
+    keyed = _with_keys(distinct, group_cols, name_col, threshold, profile)
     index = _keyed(keyed, group_cols, name_col, "index")
     probe = _keyed(keyed, group_cols, name_col, "probe")
     idx = index.select(*group_cols, "_key", F.col(name_col).alias("_x"))
@@ -79,8 +79,7 @@ def similarity_pairs(names: DataFrame, name_col: str, group_cols: list[str], thr
 
 
 def similarity_join(left: DataFrame, right: DataFrame, left_name: str, right_name: str,
-                    group_cols: list[str], threshold: float, profile: str = sim.RAW,
-                    max_edits: int | None = None) -> DataFrame:
+                    group_cols: list[str], threshold: float, profile: str = sim.RAW) -> DataFrame:
     """Pairs (left name, right name) of the same group scoring >= threshold.
 
     Both inputs are reduced to distinct names first. Returns
@@ -88,8 +87,8 @@ def similarity_join(left: DataFrame, right: DataFrame, left_name: str, right_nam
     """
     lnames = left.select(*group_cols, F.col(left_name).alias("_n")).where("_n IS NOT NULL").distinct()
     rnames = right.select(*group_cols, F.col(right_name).alias("_n")).where("_n IS NOT NULL").distinct()
-    lk = _with_keys(lnames, group_cols, "_n", threshold, profile, max_edits)
-    rk = _with_keys(rnames, group_cols, "_n", threshold, profile, max_edits)
+    lk = _with_keys(lnames, group_cols, "_n", threshold, profile)
+    rk = _with_keys(rnames, group_cols, "_n", threshold, profile)
     parts = []
     for a, b in ((lk, rk), (rk, lk)):
         ia = _keyed(a, group_cols, "_n", "index")

@@ -244,7 +244,7 @@ def backup_supplement(feeds: Feeds) -> DataFrame:
 def shots_floor(feeds: Feeds) -> DataFrame:
     """Player-match total shots raised to at least the goals the game feed credits in that gameweek."""
     primary = detail.load_player_matches(feeds)
-    goals = refresh.refresh_season(feeds).where(F.col("goals_scored") > 0).select(
+    goals = refresh.live_season_fact(feeds).where(F.col("goals_scored") > 0).select(
         "comp_id", "gw_id", "player_id", F.col("goals_scored").alias("goals"))
     j = primary.join(goals, ["comp_id", "gw_id", "player_id"], "left")
     return j.select("comp_id", "match_id", "player_id", "total_shots", "goals",
@@ -260,7 +260,7 @@ def reconcile_player_matches(feeds: Feeds) -> DataFrame:
     allrows = project(over, detail.PLAYER_MATCH_COLUMNS).unionByName(extra)
     allrows = allrows.where(F.col("match_id").isNotNull() & F.col("player_id").isNotNull()
                             & F.col("team_id").isNotNull())
-    goals = refresh.refresh_season(feeds).where(F.col("goals_scored") > 0).select(
+    goals = refresh.live_season_fact(feeds).where(F.col("goals_scored") > 0).select(
         "comp_id", "gw_id", "player_id", F.col("goals_scored").alias("_goals"))
     out = allrows.join(goals, ["comp_id", "gw_id", "player_id"], "left").withColumn(
         "total_shots", F.greatest("total_shots", "_goals"))

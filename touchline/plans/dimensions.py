@@ -58,9 +58,10 @@ def merge_players(old: DataFrame, batch: DataFrame, threshold: float = MATCH_THR
     id. Exact name matches claim ids first; the rest take their best fuzzy
     match when it reaches the threshold and the id is still free (highest
     score first, then the smaller element); everything else gets new ids
-    after the group's maximum, in element order.
+    after the group's maximum, in element order. Rows without a name can't be
+    recognised again, so they get no id.
     """
-    b = batch.withColumn("clean", tx.clean_name("full_name"))
+    b = batch.withColumn("clean", tx.clean_name("full_name")).where("clean IS NOT NULL")
     cut = b.groupBy("comp_id", "clean").agg(
         F.max(F.struct("element", "full_name", "web_name", "photo")).alias("_r"))
     cut = cut.select("comp_id", "clean", F.col("_r.element").alias("element"),
@@ -156,22 +157,21 @@ def short_name_frequency(feeds: Feeds) -> DataFrame:
     return p.groupBy("comp_id", short.alias("short")).agg(F.count("*").alias("players"))
 
 
-ARCHIVE_SEASONS = ["2020-21", "2021-22", "2022-23", "2023-24", "2024-25"]
-
-
 def persistent_ids_by_season(feeds: Feeds) -> DataFrame:
     """Replay the seasons in order, merging each season's players into the
     dimension; every issued id is kept with the season that issued it."""
     ap = feeds.archive_players.dropDuplicates(["comp_id", "season", "id"])
-    first = ap.where(F.col("season") == ARCHIVE_SEASONS[0]).select(
+    # one value per season
+    seasons = [r[0] for r in ap.select("season").distinct().orderBy("season").collect() if r[0] < feeds.live_season]
+    first = ap.where(F.col("season") == seasons[0]).select(
         "comp_id", tx.full_name("first_name", "second_name").alias("full_name")).where("full_name IS NOT NULL")
     keyed = dense_keys(first, ["comp_id"], "full_name", "player_id")
     dim = keyed.select("comp_id", "player_id", "full_name", F.lit(None).cast("string").alias("web_name"),
                        F.lit(None).cast("string").alias("photo_url"),
-                       F.lit(ARCHIVE_SEASONS[0]).alias("first_season"))
+                       F.lit(seasons[0]).alias("first_season"))
     dim = materialize(dim)
     batches = []
-    for season in ARCHIVE_SEASONS[1:]:
+    for season in seasons[1:]:
         s = ap.where((F.col("season") == season) & F.col("element_type").between(1, 4))
         batches.append((season, s.select("comp_id", F.col("id").alias("element"),
                                           tx.full_name("first_name", "second_name").alias("full_name"),

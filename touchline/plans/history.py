@@ -95,11 +95,10 @@ def canonical_names(feeds: Feeds) -> DataFrame:
     return feeds.once("canonical_names", build)
 
 
-def name_similarity_pairs(feeds: Feeds, threshold: float = CANONICAL_THRESHOLD,
-                          max_edits: int | None = None) -> DataFrame:
+def name_similarity_pairs(feeds: Feeds, threshold: float = CANONICAL_THRESHOLD) -> DataFrame:
     """Pairs of cleaned archive names of a competition scoring >= threshold."""
     names = feeds.gw_archive.select("comp_id", tx.clean_name("name").alias("name"))
-    return similarity_pairs(names, "name", ["comp_id"], threshold, PROCESSED, max_edits)
+    return similarity_pairs(names, "name", ["comp_id"], threshold, PROCESSED)
 
 
 def dense_player_ids(feeds: Feeds) -> DataFrame:

@@ -112,8 +112,8 @@ def name_similarity_pairs(spark, folder):
 
 
 def approx_name_pairs_low_threshold(spark, folder):
-    """Near-duplicate names at score >= 80 with a capped edit budget (cheaper, tiny loss)."""
-    return history.name_similarity_pairs(_feeds(spark, folder), 80, max_edits=5)
+    """Near-duplicate names at score >= 80."""
+    return history.name_similarity_pairs(_feeds(spark, folder), 80)
 
 
 def canonical_archive_names(spark, folder):

@@ -46,7 +46,8 @@ def live_club_fixture(feeds: Feeds) -> DataFrame:
 def live_season_fact(feeds: Feeds) -> DataFrame:
     """The live season's player-gameweek rows with persistent keys."""
     stats = live.finished_gameweek_stats(feeds, decimals_as_double=True)
-    players = live.snapshot_players(feeds).select(
+    # a manager may share a player's name
+    players = live.snapshot_players(feeds).where("element_type IS NULL OR element_type <> 5").select(
         "comp_id", F.col("id").alias("element"), tx.clean_name("full_name").alias("clean"),
         F.col("team").alias("live_team"), "element_type", "now_cost", "transfers_in", "transfers_out")
     ids = dimensions.live_player_ids(feeds)

@@ -76,11 +76,21 @@ def fixture_fact(feeds: Feeds) -> DataFrame:
     return history.fixture_fact(feeds).drop("season").unionByName(live_fixture_fact(feeds))
 
 
+def fill(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of both tables, one per key: each value is the new one where it is
+    not null, else the old one."""
+    o, n = old.alias("o"), new.alias("n")
+    both = o.join(n, [o[k] == n[k] for k in key], "full")
+    return both.select(*[
+        F.coalesce(*[t[c] for t in (n, o) if c in t.columns]).alias(c)
+        for c in dict.fromkeys([*old.columns, *new.columns])])
+
+
 def warehouse_tables(feeds: Feeds) -> dict[str, DataFrame]:
     """Every warehouse table as the jobs produce it."""
     season_dim = history.season_calendar(feeds, live.live_fixture_rows(feeds))
-    team_facts = upsert(detail.load_team_matches(feeds).drop("home_score", "away_score", "detail_match_id"),
-                        team_stats.load_team_matches_backup(feeds), ["comp_id", "match_id"])
+    team_facts = fill(detail.load_team_matches(feeds).drop("home_score", "away_score", "detail_match_id"),
+                      team_stats.load_team_matches_backup(feeds), ["comp_id", "match_id"])
     return {
         "player_dim": dimensions.merge_player_dimension(feeds),
         "team_dim": dimensions.merge_team_dimension(feeds),
@@ -114,14 +124,14 @@ def refresh_stored_season(spark: SparkSession, feeds: Feeds, root: str) -> DataF
     path = f"{root}/gameweek_fact"
     base = store.read_or_seed(spark, path, store.with_season(history.build_history(feeds), "gw_id"))
     live_year = feeds.live_year
-    current = base.where(F.col("season_year") == live_year).drop("season_year")
+    current = base.where(F.col("season_year").eqNullSafe(live_year)).drop("season_year")
     new = refresh.live_season_fact(feeds)
     merged = store.with_season(upsert(current, new, refresh.FACT_KEY, refresh.REFRESH_COLUMNS), "gw_id")
     stage = f"{root}/_stage/gameweek_fact"
     store.write_parquet(merged, stage, ["season_year"])
     staged = spark.read.parquet(stage)
-    if not store.exists(spark, path):
-        store.write_parquet(base.where(F.col("season_year") != live_year), path, ["season_year"])
+    if not store.complete(spark, path):
+        store.write_parquet(base.where(~F.col("season_year").eqNullSafe(live_year)), path, ["season_year"])
     store.write_parquet(staged, path, ["season_year"])
     return spark.read.parquet(path)
 

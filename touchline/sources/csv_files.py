@@ -15,6 +15,7 @@ from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "false"}
 
@@ -59,11 +60,14 @@ def csv_scan(spark: SparkSession, paths, schema=None, columns: list[str] | None
     parts = []
     for header, group in sorted(groups.items()):
         reader = spark.read.options(**CSV_OPTIONS)
-        if schema is not None:
-            reader = reader.schema(schema)
-        else:
-            reader = reader.option("inferSchema", str(infer).lower())
+        # a schema is bound by name: Spark itself would bind it by position
+        reader = reader.option("inferSchema", str(infer and schema is None).lower())
         df = reader.csv(group).withColumn("_file", F.col("_metadata.file_path"))
+        if schema is not None:
+            fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+            df = df.select(*[
+                (F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in fields], "_file")
         parts.append(df)
     if not parts:
         raise FileNotFoundError(str(paths))
@@ -120,4 +124,4 @@ def period_scan(spark: SparkSession, pattern: str, periods: range, period_col: s
 def csv_sink(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with CSV: header, quotes doubled, nulls empty."""
     (df.write.mode("overwrite").option("header", True).option("escape", '"').option("nullValue", "")
-     .csv(path))
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

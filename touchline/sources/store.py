@@ -30,9 +30,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written there to the end; a first write that was
+    stopped half-way leaves a folder without the marker of success."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def read_or_seed(spark: SparkSession, path: str, seed: DataFrame) -> DataFrame:
-    """The stored table if it exists, otherwise the seed."""
-    return spark.read.parquet(path) if exists(spark, path) else seed
+    """The stored table if it is complete, otherwise the seed."""
+    return spark.read.parquet(path) if complete(spark, path) else seed
 
 
 def write_csv(df: DataFrame, path: str) -> int:
@@ -40,7 +46,8 @@ def write_csv(df: DataFrame, path: str) -> int:
     doubled inside quoted fields, nulls as empty fields. Returns the number
     of data rows read back from the folder."""
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("nullValue", "").csv(path))
+     .option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     back = df.sparkSession.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
     return back.count()
 
