@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,6 +50,16 @@ def slices(batches: Iterator[pa.RecordBatch], text_col: str = "text",
                 start, total = i, 0
             total += size
         yield batch.slice(start)
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system when a task has read its rows:
+    Spark keeps the worker for later tasks, and what it holds adds up."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # with the GNU C library only
+    if trim:
+        trim(0)
 
 
 def utf8(column: pa.Array) -> list[bytes]:

@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 
 # Distinct words whose ids a worker remembers (about 50 MB); when full, it starts anew.
 REMEMBERED_WORDS = 200_000
+# Words encoded as one text; the tokenizer needs some hundred bytes for each byte of it.
+JOINED_WORDS = 5_000
 
 
 class WordEncoder:
@@ -50,7 +52,9 @@ class WordEncoder:
         """Encode words not met before: plain ones joined into one text, whose
         ids fall apart again at the ends of words; the others one by one."""
         plain = [w for w in words if w.isalpha()]
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.uint32)
+        joined = (" ".join(plain[at:at + JOINED_WORDS]) for at in range(0, len(plain), JOINED_WORDS))
+        ids = np.concatenate([np.zeros(0, np.uint32), *(
+            np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32) for text in joined)])
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) == len(plain):
             self._remember(plain, ids, ends)
