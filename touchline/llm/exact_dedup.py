@@ -23,7 +23,7 @@ from touchline.operators.plan import staged
 
 WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]+")
 # Bytes of text that one task's trie may hold before it spills subtrees.
-TRIE_BYTES = 64 << 20
+TRIE_BYTES = 32 << 20
 # A group of at least this share of all rows is joined by broadcast: there can be no more than 1 / share of them.
 HOT_SHARE = 0.001
 

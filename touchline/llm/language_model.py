@@ -57,7 +57,7 @@ def _blocks(rows: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=8 << 20):  # larger blocks repeat fewer words
             sizes, words = word_hashes(batch.column("text"))
             words = np.insert(words, np.cumsum(sizes), END)
             keys, codes = np.unique(words, return_inverse=True)

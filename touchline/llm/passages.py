@@ -87,7 +87,7 @@ def units(docs: DataFrame, shingle_words: int, min_words: int, with_shingles: bo
     there are no windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, max_bytes=4 << 20):
+        for batch in slices(batches, max_bytes=1 << 20):
             lines = pc.split_pattern(batch.column("text"), "\n")
             in_doc = np.asarray(pc.list_value_length(lines), np.int64)
             sizes, words = word_hashes(lines.flatten())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from touchline.session import ship_package
 
 # Texts handed to one step of a Python task at once; one longer text goes alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 # Rows that Spark hands to Python at once; its default suits narrow rows, not texts.
