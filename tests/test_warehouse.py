@@ -1,48 +1,86 @@
-"""Writing the warehouse: re-runs leave the same tables, a refresh replaces
-only its season partition, and the CSV export reads back whole."""
+"""Writing the warehouse: re-runs, also after a stop, leave the same tables, a
+refresh replaces only its season, and the CSV export reads back whole."""
 
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from touchline.plans import history, warehouse
+from touchline.plans import history, refresh, warehouse
 from touchline.sources import store
 from touchline.sources.tables import Feeds
 
 
 def _rows(df):
-    return sorted(map(tuple, df.collect()), key=str)
+    return sorted(map(tuple, df.select(*sorted(df.columns)).collect()), key=str)
 
 
-def test_refresh_replaces_only_the_live_partition(spark, data_dir):
-    folder = f"{data_dir}/sf0.001"
+def _stored(spark, root):
+    tables = [*warehouse.FACTS, "player_dim", "team_dim", "position_dim", "season_dim", "fixture_dim"]
+    return {name: _rows(warehouse.stored_table(spark, root, name)) for name in tables}
+
+
+def test_refresh_replaces_only_the_live_season(spark, data_dir):
+    feeds = Feeds(spark, f"{data_dir}/sf0.001")
     root = tempfile.mkdtemp(prefix="wh-")
-    first = warehouse.refresh_stored_season(spark, Feeds(spark, folder), root)
-    before = _rows(first)
-    again = warehouse.refresh_stored_season(spark, Feeds(spark, folder), root)
-    assert _rows(again) == before
-    seasons = {r.season_year for r in again.select("season_year").distinct().collect()}
-    assert 2025 in seasons and len(seasons) > 1
-    hist = history.build_history(Feeds(spark, folder))
-    stored_hist = again.where(F.col("season_year") != 2025).drop("season_year")
-    cols = hist.columns
-    assert _rows(stored_hist.select(*cols)) == _rows(hist)
-
-
-def test_write_warehouse_and_csv_round_trip(spark, data_dir):
-    folder = f"{data_dir}/sf0.001"
+    warehouse.store_history(feeds, root)
+    hist = _rows(history.build_history(feeds))
+    assert _rows(warehouse.stored_table(spark, root, "gameweek_fact").drop("season_year")) == hist
+    for _ in range(2):
+        warehouse.store_season(Feeds(spark, feeds.base), root)
+        fact = warehouse.stored_table(spark, root, "gameweek_fact")
+        assert _rows(fact.drop("season_year")) == _rows(refresh.refresh_season(feeds))
+        earlier = fact.where("season_year <> 2025").select(*history.HISTORY_FACT_COLUMNS)
+        assert _rows(earlier) == hist
+    seasons = {p for p in os.listdir(f"{root}/gameweek_fact/version=00000003") if p.startswith("season_year=")}
+    assert seasons == {"season_year=2025"}
+
+
+def test_stored_fact_keeps_rows_without_a_gameweek(spark, data_dir):
+    feeds = Feeds(spark, f"{data_dir}/odd")
     root = tempfile.mkdtemp(prefix="wh-")
+    warehouse.store_season(feeds, root)
+    fact = warehouse.stored_table(spark, root, "gameweek_fact")
+    assert fact.where("gw_id IS NULL").count() > 0
+    assert _rows(fact.drop("season_year")) == _rows(refresh.refresh_season(feeds))
+
+
+def test_stopped_writes_leave_the_same_tables(spark, data_dir, monkeypatch):
+    folder = f"{data_dir}/sf0.001"
+    whole, root = tempfile.mkdtemp(prefix="wh-"), tempfile.mkdtemp(prefix="wh-")
+    warehouse.store_warehouse(Feeds(spark, folder), whole)
+    want = _stored(spark, whole)
+    publish = store.publish
+
+    def stopping_at(table):
+        def write(df, path, partition_by=None):
+            publish(df, path, partition_by)
+            if path.endswith(table):  # stopped before this version was complete
+                last = max(v for v in os.listdir(path) if v.startswith("version="))
+                os.remove(f"{path}/{last}/_SUCCESS")
+                raise InterruptedError(table)
+        return write
+
+    for table in ("team_dim", "gameweek_fact"):  # a first write, then a later one
+        monkeypatch.setattr(store, "publish", stopping_at(table))
+        with pytest.raises(InterruptedError):
+            warehouse.store_warehouse(Feeds(spark, folder), root)
+        assert warehouse.stored_table(spark, root, "player_match_fact") is None or table == "gameweek_fact"
+        monkeypatch.setattr(store, "publish", publish)
+        warehouse.store_warehouse(Feeds(spark, folder), root)
+        assert _stored(spark, root) == want
+
+
+def test_csv_export_reads_back(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
     tables = warehouse.warehouse_tables(Feeds(spark, folder))
-    warehouse.write_warehouse(tables, root)
-    warehouse.write_warehouse(warehouse.warehouse_tables(Feeds(spark, folder)), root)
-    for name, df in tables.items():
-        stored = spark.read.parquet(os.path.join(root, name))
-        assert stored.count() == df.count(), name
     out = tempfile.mkdtemp(prefix="csv-")
     counts = {r.table_name: r.rows for r in warehouse.export_csv(Feeds(spark, folder), out).collect()}
     for name, df in tables.items():
         assert counts[name] == df.count(), name
     back = spark.read.option("header", True).option("escape", '"').csv(os.path.join(out, "player_dim"))
     assert back.columns == tables["player_dim"].columns
+    text = tables["player_dim"].select(*[F.col(c).cast("string") for c in back.columns])
+    assert _rows(back) == _rows(text)
     assert store.exists(spark, os.path.join(out, "team_dim"))

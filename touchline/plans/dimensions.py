@@ -107,7 +107,9 @@ def _live_batch(feeds: Feeds) -> DataFrame:
 
 def _merged_players(feeds: Feeds):
     def build():
-        old = history.history_player_dim(feeds)
+        old = feeds.stored.get("player_dim")
+        if old is None:
+            old = history.history_player_dim(feeds)
         dim, assignment = merge_players(old, _live_batch(feeds))
         return materialize(display_names(dim)), assignment
     return feeds.once("merged_players", build)
@@ -141,7 +143,9 @@ def best_player_match(feeds: Feeds) -> DataFrame:
 def merge_team_dimension(feeds: Feeds) -> DataFrame:
     """Clubs new in the live season appended after the highest existing id."""
     def build():
-        old = history.history_team_dim(feeds)
+        old = feeds.stored.get("team_dim")
+        if old is None:
+            old = history.history_team_dim(feeds)
         batch = live.snapshot_teams(feeds)
         new = batch.join(old.select("comp_id", F.col("team").alias("name")), ["comp_id", "name"], "left_anti")
         keyed = extend_keys(new, old.select("comp_id", F.col("team_id")), ["comp_id"], "team_id", ["id"])

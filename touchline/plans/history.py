@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchline.functions import text as tx
 from touchline.operators.keys import consecutive_rank, dense_keys
 from touchline.operators.matching import canonicalize, similarity_pairs
-from touchline.operators.plan import broadcast_if_small, materialize
+from touchline.operators.plan import broadcast_if_small, materialize, staged
 from touchline.operators.reshape import parse_nested, stats_pivot
 from touchline.functions.similarity import PROCESSED
 from touchline.sources.tables import Feeds
@@ -194,7 +194,7 @@ def build_history(feeds: Feeds) -> DataFrame:
                 F.col("kickoff_time"), F.col("fixture"), F.col("element"), *[F.col(c) for c in payload]
             )).alias("_r"))
         out = best.select("comp_id", "gw_id", "player_id", *[F.col("_r." + c).alias(c) for c in payload])
-        return materialize(out.select(*HISTORY_FACT_COLUMNS))
+        return staged(out.select(*HISTORY_FACT_COLUMNS))
     return feeds.once("build_history", build)
 
 
@@ -237,13 +237,15 @@ def fixture_stat_pivot(feeds: Feeds) -> DataFrame:
     return stats_pivot(parsed, "entries").drop("entries")
 
 
-def season_calendar(feeds: Feeds, live_fixtures: DataFrame) -> DataFrame:
-    """One row per (competition, gameweek) of every season."""
+def season_calendar(feeds: Feeds, live_fixtures: DataFrame | None = None) -> DataFrame:
+    """One row per (competition, gameweek) of every archive season and, with
+    its fixtures given, the live season."""
     arch = feeds.archive_fixtures.where(F.col("event").isNotNull()).select(
         "comp_id", tx.season_start("season").alias("year"), F.col("event").alias("gw"))
-    live = live_fixtures.where(F.col("event").isNotNull()).select(
-        "comp_id", F.lit(feeds.live_year).cast("bigint").alias("year"), F.col("event").alias("gw"))
-    weeks = arch.unionByName(live).distinct()
+    if live_fixtures is not None:
+        arch = arch.unionByName(live_fixtures.where(F.col("event").isNotNull()).select(
+            "comp_id", F.lit(feeds.live_year).cast("bigint").alias("year"), F.col("event").alias("gw")))
+    weeks = arch.distinct()
     return weeks.select(
         "comp_id", tx.period_key(F.col("year"), F.col("gw")).alias("gw_id"), "gw",
         tx.gameweek_label("gw").alias("gameweek"), tx.season_label("year").alias("season"))

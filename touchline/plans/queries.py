@@ -29,6 +29,19 @@ def _cols(df: DataFrame, spec: str) -> DataFrame:
     return df.select(*spec.split())
 
 
+def _output_root(spark: SparkSession, name: str, folder: str) -> str:
+    root = output_root(spark)
+    digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    return f"{root.rstrip('/')}/{name}-{digest}"
+
+
+def _stored_player_matches(feeds: Feeds, rows: DataFrame, root: str) -> DataFrame:
+    """Upsert ``rows`` into the player-match fact kept in ``root``; the fact."""
+    warehouse.upsert_season(feeds, root, "player_match_fact", rows)
+    stored = warehouse.stored_table(feeds.spark, root, "player_match_fact")
+    return rows if stored is None else stored.select(*detail.PLAYER_MATCH_COLUMNS)
+
+
 # --- live feed views -------------------------------------------------------
 
 def latest_snapshot_docs(spark, folder):
@@ -128,7 +141,9 @@ def dense_player_ids(spark, folder):
 
 def build_history(spark, folder):
     """The historical per-gameweek player fact."""
-    return history.build_history(_feeds(spark, folder))
+    root = _output_root(spark, "history", folder)
+    warehouse.store_history(_feeds(spark, folder), root)
+    return warehouse.stored_table(spark, root, "gameweek_fact").select(*history.HISTORY_FACT_COLUMNS)
 
 
 def double_gameweek_collapses(spark, folder):
@@ -193,7 +208,9 @@ def persistent_ids_by_season(spark, folder):
 
 def refresh_season(spark, folder):
     """History upserted with the live season."""
-    return refresh.refresh_season(_feeds(spark, folder))
+    root = _output_root(spark, "warehouse", folder)
+    warehouse.store_season(_feeds(spark, folder), root)
+    return warehouse.stored_table(spark, root, "gameweek_fact").select(*refresh.REFRESH_COLUMNS)
 
 
 def points_per_team_season(spark, folder):
@@ -281,7 +298,8 @@ def detail_team_crosswalk(spark, folder):
 
 def load_player_matches(spark, folder):
     """Detail player statistics to the player-match fact."""
-    return _cols(detail.load_player_matches(_feeds(spark, folder)), " ".join(detail.PLAYER_MATCH_COLUMNS))
+    f = _feeds(spark, folder)
+    return _stored_player_matches(f, detail.load_player_matches(f), _output_root(spark, "player_matches", folder))
 
 
 def key_null_audit(spark, folder):
@@ -366,7 +384,9 @@ def shots_floor(spark, folder):
 
 def reconcile_player_matches(spark, folder):
     """The player-match fact repaired and completed from the pages feed."""
-    return backup.reconcile_player_matches(_feeds(spark, folder))
+    f = _feeds(spark, folder)
+    return _stored_player_matches(f, backup.reconcile_player_matches(f),
+                                  _output_root(spark, "reconciled_matches", folder))
 
 
 def match_payloads(spark, folder):
@@ -391,12 +411,6 @@ def compare_team_stat_feeds(spark, folder):
 
 # --- writing jobs and streams ------------------------------------------------
 
-def _output_root(spark: SparkSession, name: str, folder: str) -> str:
-    root = output_root(spark)
-    digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
-    return f"{root.rstrip('/')}/{name}-{digest}"
-
-
 def warehouse_csv_export(spark, folder):
     """Every warehouse table exported as a CSV folder; rows written per table."""
     f = _feeds(spark, folder)

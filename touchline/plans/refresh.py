@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import text as tx
-from touchline.operators.plan import broadcast_if_small, materialize
+from touchline.operators.plan import broadcast_if_small, staged
 from touchline.operators.upsert import keep_last, upsert
 from touchline.plans import dimensions, history, live
 from touchline.sources.tables import Feeds
@@ -67,9 +67,16 @@ def live_season_fact(feeds: Feeds) -> DataFrame:
 
 
 def refresh_season(feeds: Feeds) -> DataFrame:
-    """Archive fact upserted with the live season on (comp_id, gw_id, player_id)."""
+    """Archive fact upserted with the live season on (comp_id, gw_id, player_id).
+
+    Only rows of the live season can be replaced, so the upsert shuffles that
+    season alone; earlier seasons pass through, and a report reads only the
+    columns it needs of them.
+    """
     def build():
         base = history.build_history(feeds)
-        new = live_season_fact(feeds)
-        return materialize(upsert(base, new, FACT_KEY, REFRESH_COLUMNS))
+        first = feeds.live_year * 100
+        season = F.coalesce(F.col("gw_id").between(first, first + 99), F.lit(False))
+        current = staged(upsert(base.where(season), live_season_fact(feeds), FACT_KEY, REFRESH_COLUMNS))
+        return base.where(~season).unionByName(current, allowMissingColumns=True).select(*REFRESH_COLUMNS)
     return feeds.once("refresh_season", build)

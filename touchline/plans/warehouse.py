@@ -1,8 +1,15 @@
 """End-to-end jobs that write the warehouse: the historical build, the live
-refresh and the CSV export of every table."""
+refresh, the loads of match facts and the CSV export of every table.
+
+Dimensions are written before facts, and a table counts only once it is
+complete. Every job can be run again, also after a stop at any point, and
+leaves the same tables.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,54 +93,92 @@ def fill(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
         for c in dict.fromkeys([*old.columns, *new.columns])])
 
 
+def team_match_fact(feeds: Feeds) -> DataFrame:
+    """Team-match fact of the live season: the team-stats feed over the detail feed, value by value."""
+    return fill(detail.load_team_matches(feeds).drop("home_score", "away_score", "detail_match_id"),
+                team_stats.load_team_matches_backup(feeds), ["comp_id", "match_id"])
+
+
 def warehouse_tables(feeds: Feeds) -> dict[str, DataFrame]:
     """Every warehouse table as the jobs produce it."""
-    season_dim = history.season_calendar(feeds, live.live_fixture_rows(feeds))
-    team_facts = fill(detail.load_team_matches(feeds).drop("home_score", "away_score", "detail_match_id"),
-                      team_stats.load_team_matches_backup(feeds), ["comp_id", "match_id"])
     return {
         "player_dim": dimensions.merge_player_dimension(feeds),
         "team_dim": dimensions.merge_team_dimension(feeds),
         "position_dim": position_dim(feeds.spark),
-        "season_dim": season_dim,
+        "season_dim": history.season_calendar(feeds, live.live_fixture_rows(feeds)),
         "fixture_dim": fixture_dim(feeds),
         "gameweek_fact": refresh.refresh_season(feeds),
         "fixture_fact": fixture_fact(feeds),
         "player_match_fact": backup.reconcile_player_matches(feeds),
-        "team_match_fact": team_facts,
+        "team_match_fact": team_match_fact(feeds),
     }
 
 
-def write_warehouse(tables: dict[str, DataFrame], root: str) -> None:
-    """Write dimensions first, then facts partitioned by season."""
-    for name, df in tables.items():
-        if name not in FACTS:
-            store.write_parquet(df, f"{root}/{name}")
-    for name, (key, _) in FACTS.items():
-        if name in tables:
-            store.write_parquet(store.with_season(tables[name], key), f"{root}/{name}", ["season_year"])
+def stored_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A table of the warehouse in ``root``, or None before its first complete
+    write. Facts carry their partition column ``season_year``."""
+    return store.published(spark, f"{root}/{name}", "season_year" if name in FACTS else None)
+
+
+def _store_fact(root: str, name: str, rows: DataFrame) -> None:
+    store.publish(store.with_season(rows, FACTS[name][0]), f"{root}/{name}", "season_year")
+
+
+def upsert_season(feeds: Feeds, root: str, name: str, rows: DataFrame,
+                  seed: Callable[[], DataFrame] | None = None) -> None:
+    """Upsert live-season ``rows`` into a stored fact; only that season is
+    written again. Before the first complete write ``seed`` gives the whole
+    fact (by default ``rows`` alone)."""
+    stored = stored_table(feeds.spark, root, name)
+    if stored is None:
+        _store_fact(root, name, seed() if seed else rows)
+        return
+    season = stored.where(F.col("season_year") == feeds.live_year).drop("season_year")
+    _store_fact(root, name, upsert(season, rows, FACTS[name][1]))
+
+
+def store_history(feeds: Feeds, root: str) -> None:
+    """Write the archive seasons: five dimensions, then the fixture fact and
+    the gameweek fact by season."""
+    tables = {
+        "player_dim": history.history_player_dim(feeds),
+        "team_dim": history.history_team_dim(feeds),
+        "position_dim": position_dim(feeds.spark),
+        "season_dim": history.season_calendar(feeds),
+        "fixture_dim": history.fixture_dim(feeds),
+    }
+    for name, rows in tables.items():
+        store.publish(rows, f"{root}/{name}")
+    _store_fact(root, "fixture_fact", history.fixture_fact(feeds).drop("season"))
+    _store_fact(root, "gameweek_fact", history.build_history(feeds))
 
 
-def refresh_stored_season(spark: SparkSession, feeds: Feeds, root: str) -> DataFrame:
-    """Upsert the live season into a stored gameweek fact.
+def store_season(feeds: Feeds, root: str) -> Feeds:
+    """Write the live season's dimensions, fixtures and gameweek fact.
 
-    Reads the stored fact (or builds it from history), stages the refreshed
-    live-season partition beside it and replaces only that partition; a
-    re-run, also after a stop mid-write, leaves the same table.
+    Players and clubs are merged into the stored dimensions, or into those of
+    the archive before the first complete write, so an id that was issued
+    once stays. Returns the feeds bound to the stored dimensions, for loads
+    that follow.
     """
-    path = f"{root}/gameweek_fact"
-    base = store.read_or_seed(spark, path, store.with_season(history.build_history(feeds), "gw_id"))
-    live_year = feeds.live_year
-    current = base.where(F.col("season_year").eqNullSafe(live_year)).drop("season_year")
-    new = refresh.live_season_fact(feeds)
-    merged = store.with_season(upsert(current, new, refresh.FACT_KEY, refresh.REFRESH_COLUMNS), "gw_id")
-    stage = f"{root}/_stage/gameweek_fact"
-    store.write_parquet(merged, stage, ["season_year"])
-    staged = spark.read.parquet(stage)
-    if not store.complete(spark, path):
-        store.write_parquet(base.where(~F.col("season_year").eqNullSafe(live_year)), path, ["season_year"])
-    store.write_parquet(staged, path, ["season_year"])
-    return spark.read.parquet(path)
+    spark = feeds.spark
+    stored = {name: stored_table(spark, root, name) for name in ("player_dim", "team_dim")}
+    feeds = feeds.over({name: rows for name, rows in stored.items() if rows is not None})
+    store.publish(dimensions.merge_player_dimension(feeds), f"{root}/player_dim")
+    store.publish(dimensions.merge_team_dimension(feeds), f"{root}/team_dim")
+    store.publish(position_dim(spark), f"{root}/position_dim")
+    store.publish(history.season_calendar(feeds, live.live_fixture_rows(feeds)), f"{root}/season_dim")
+    store.publish(fixture_dim(feeds), f"{root}/fixture_dim")
+    upsert_season(feeds, root, "fixture_fact", live_fixture_fact(feeds), lambda: fixture_fact(feeds))
+    upsert_season(feeds, root, "gameweek_fact", refresh.live_season_fact(feeds), lambda: refresh.refresh_season(feeds))
+    return feeds
+
+
+def store_warehouse(feeds: Feeds, root: str) -> None:
+    """Write or refresh all tables: dimensions, then the four facts by season."""
+    feeds = store_season(feeds, root)
+    upsert_season(feeds, root, "player_match_fact", backup.reconcile_player_matches(feeds))
+    upsert_season(feeds, root, "team_match_fact", team_match_fact(feeds))
 
 
 def export_csv(feeds: Feeds, out: str) -> DataFrame:

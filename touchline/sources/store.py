@@ -1,11 +1,11 @@
-"""Stored warehouse tables: Parquet facts partitioned by season, dimensions
-as plain Parquet, and the published CSV form.
-
-Writes replace only what they own: dimensions are rewritten whole, facts
-with a dynamic partition overwrite, so a refresh that touches one season
-rewrites that season's partition and leaves the others as they are. A table
-is staged to a sibling folder first and then read back, so a plan never
-overwrites its own input.
+"""Stored warehouse tables: Parquet in published versions, facts partitioned
+by season, and the published CSV form.
+
+Each write of a table goes to a new folder ``version=<n>`` and counts only
+once Spark has marked it complete, so readers never see half a table and a
+write that was stopped changes nothing. A version of a fact holds only the
+seasons that were written; every other season is read from the newest version
+that has it. Earlier versions stay until the owner of the folder removes them.
 """
 
 from __future__ import annotations
@@ -14,31 +14,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite a Parquet table; with partition columns only the partitions written are replaced."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    w.parquet(path)
+def _file_system(spark: SparkSession, path: str):
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the session's file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
 
 
 def complete(spark: SparkSession, path: str) -> bool:
-    """Whether a table was written there to the end; a first write that was
-    stopped half-way leaves a folder without the marker of success."""
+    """Whether a table was written there to the end; a write that was stopped
+    half-way leaves a folder without the marker of success."""
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def read_or_seed(spark: SparkSession, path: str, seed: DataFrame) -> DataFrame:
-    """The stored table if it is complete, otherwise the seed."""
-    return spark.read.parquet(path) if complete(spark, path) else seed
+def _folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the folders in ``path`` that start with ``prefix``, in order."""
+    fs, p = _file_system(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+    return sorted(n for n in names if n.startswith(prefix))
+
+
+def publish(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write ``df`` as the next version of the table at ``path``."""
+    versions = _folders(df.sparkSession, path, "version=")
+    number = int(versions[-1].removeprefix("version=")) + 1 if versions else 1
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(f"{path}/version={number:08d}")
+
+
+def published(spark: SparkSession, path: str, partition_by: str | None = None) -> DataFrame | None:
+    """The table at ``path`` from its complete versions; None if there is none.
+
+    With ``partition_by`` each partition comes from the newest version that
+    has it. Columns are those of the newest version; where an older partition
+    lacks one, it is null.
+    """
+    versions = [f"{path}/{v}" for v in reversed(_folders(spark, path, "version=")) if complete(spark, f"{path}/{v}")]
+    if not partition_by:
+        return spark.read.parquet(versions[0]) if versions else None
+    newest: dict[str, str] = {}
+    for version in versions:
+        for part in _folders(spark, version, f"{partition_by}="):
+            newest.setdefault(part, f"{version}/{part}")
+    if not newest:
+        return None
+    latest = next(v for v in versions if _folders(spark, v, f"{partition_by}="))
+    schema = spark.read.parquet(latest).schema
+    return spark.read.schema(schema).option("basePath", path).parquet(*newest.values()).select(*schema.names)
 
 
 def write_csv(df: DataFrame, path: str) -> int:

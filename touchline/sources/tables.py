@@ -11,12 +11,18 @@ class Feeds:
     Each table is read lazily once per instance, so one plan that uses a
     table in several branches shares a single scan definition and Catalyst
     prunes columns and pushes filters per branch.
+
+    ``stored`` holds dimensions of a warehouse written earlier
+    (``player_dim``, ``team_dim``); the live season is merged into these
+    instead of the archive's.
     """
 
-    def __init__(self, spark: SparkSession, base: str, live_season: str = "2025-26"):
+    def __init__(self, spark: SparkSession, base: str, live_season: str = "2025-26",
+                 stored: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base = base.rstrip("/")
         self.live_season = live_season
+        self.stored = stored or {}
         self._cache: dict[str, DataFrame] = {}
         self.memo: dict[str, object] = {}
 
@@ -26,10 +32,14 @@ class Feeds:
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name in ("spark", "base", "memo", "live_season"):
+        if name.startswith("_") or name in ("spark", "base", "memo", "live_season", "stored"):
             raise AttributeError(name)
         return self.table(name)
 
+    def over(self, stored: dict[str, DataFrame]) -> Feeds:
+        """The same feeds, merged into the given stored dimensions."""
+        return Feeds(self.spark, self.base, self.live_season, stored)
+
     @property
     def live_year(self) -> int:
         """Start year of the live season ('2025-26' gives 2025)."""
