@@ -1,10 +1,12 @@
 """Checkpointed streams: results equal the batch answer, restarts do not
 double count, late records with an older fetched_at change nothing."""
 
+import datetime
 import os
 import tempfile
 
 import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from touchline.streaming import live as streams
@@ -73,3 +75,39 @@ def test_page_ingest_stream_equals_batch_rows(spark, data_dir):
     assert sorted(map(tuple, rows.select(*cols).collect()), key=str) == \
         sorted(map(tuple, batch.collect()), key=str)
     assert errors.count() == backup.page_parse_errors(Feeds(spark, folder)).count()
+
+
+def test_file_landed_again_and_long_log(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(streams, "COMPACT_AFTER_BATCHES", 2)
+    src = spark.read.parquet(f"{data_dir}/sf0.001/live_gw_stats.parquet").toArrow()
+    path = os.path.join(tempfile.mkdtemp(prefix="stream-src-"), "live_gw_stats.parquet")
+    key = ["comp_id", "event", "element"]
+    for part in (4, 3, 2, 1):
+        table = src.slice(0, src.num_rows // part)
+        pq.write_table(table, path)
+        got = streams.live_stats_stream(spark, path).select(*key, "fetched_at", "fetches").collect()
+        want = table.select([*key, "fetched_at"]).to_pandas().groupby(key)["fetched_at"].agg(["max", "nunique"])
+        assert {tuple(r)[:3]: tuple(r)[3:] for r in got} == {
+            k: (r["max"].to_pydatetime(), r["nunique"]) for k, r in want.iterrows()}
+        assert len(got) == len(want)
+    root = streams.stream_root(spark, "live_stats", path).removeprefix("file:")
+    assert len(os.listdir(f"{root}/compacted")) == 2
+
+
+def test_newer_page_without_tables_replaces_the_older_one(spark):
+    folder = tempfile.mkdtemp(prefix="stream-src-")
+    # pages made up for this test
+    table = ("<table id='stats_x_summary'><caption>Home FC Player Stats</caption><thead><tr><th>Player</th><th>Min</th>"
+             "</tr></thead><tbody><tr><td>A. Player</td><td>90</td></tr></tbody></table>")
+    schedule = spark.createDataFrame([("g1", 1, "3"), ("g2", 1, "3")], "game_id STRING, comp_id BIGINT, matchweek STRING")
+    docs = os.path.join(folder, "match_docs")
+    schema = "doc_key STRING, feed STRING, status BIGINT, fetched_at TIMESTAMP_NTZ, body STRING"
+    seen = []
+    for day, body in ((1, table), (2, "<p>no tables</p>")):
+        rows = [("g1", "page", 200, datetime.datetime(2025, 9, day), body),
+                ("g2", "page", 200, datetime.datetime(2025, 9, 1), table)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(docs)
+        found, errors = streams.page_ingest_stream(spark, docs, schedule)
+        seen.append(sorted(r.game_id for r in found.collect()))
+        assert errors.count() == 0
+    assert seen == [["g1", "g2"], ["g2"]]

@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def file_status(spark: SparkSession, path: str):
+    """The file system's record of a path: kind, size, time of change."""
+    fs, p = _file_system(spark, path)
+    return fs.getFileStatus(p)
+
+
 def complete(spark: SparkSession, path: str) -> bool:
     """Whether a table was written there to the end; a write that was stopped
     half-way leaves a folder without the marker of success."""

@@ -5,7 +5,7 @@ in the checkpoint folder and upserts every micro-batch's changed keys into a
 keyed table. The table is an upsert log partitioned by ``batch_id``: a batch
 is written with a dynamic partition overwrite of its own partition, so a
 retried batch replaces its earlier attempt, and readers keep the newest row
-per key. A restart resumes from the checkpoint without loss or double
+per key. A long log is compacted. A restart resumes from the checkpoint without loss or double
 counting.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from touchline.operators.keys import dense_rank_by
 from touchline.operators.plan import output_root
 from touchline.operators.upsert import keep_last
-from touchline.sources import live, pages
+from touchline.sources import live, pages, store
 
 
 def stream_root(spark: SparkSession, name: str, source: str) -> str:
@@ -31,14 +31,29 @@ def stream_root(spark: SparkSession, name: str, source: str) -> str:
     return f"{root.rstrip('/')}/streams/{name}-{digest}"
 
 
-def _source(spark: SparkSession, path: str) -> DataFrame:
-    """File stream over a landed table: a folder of files, or one file (then
-    its folder is watched for that file name)."""
+def _landed_versions(spark: SparkSession, path: str, root: str) -> str:
+    """Folder with every version of the one file at ``path`` seen so far.
+
+    A file stream reads each file name once, so a file that is landed again
+    under its name would be missed. Each version, told by its time and size,
+    is therefore written once to a folder of its own; rows that it repeats
+    count once further on.
+    """
+    status = store.file_status(spark, path)
+    folder = f"{root}/landed"
+    version = f"{folder}/{status.getModificationTime()}-{status.getLen()}"
+    if not store.complete(spark, version):
+        spark.read.parquet(path).write.mode("append").parquet(version)
+    return folder
+
+
+def _source(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """File stream over a landed table: a folder of files, or one file that is
+    replaced as a whole."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 64)
-    if path.rstrip("/").endswith(".parquet") and os.path.isfile(path):
-        folder, name = os.path.split(path.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    if store.file_status(spark, path).isFile():
+        return reader.option("recursiveFileLookup", True).parquet(_landed_versions(spark, path, root))
     return reader.parquet(path)
 
 
@@ -64,9 +79,29 @@ def _run(query_df: DataFrame, root: str, mode: str, sink) -> None:
     q.awaitTermination()
 
 
-def _read_log(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    log = spark.read.parquet(table)
-    return keep_last(log, keys, ["batch_id"]).drop("batch_id")
+COMPACT_AFTER_BATCHES = 20
+
+
+def _read_log(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """Newest row per key of the upsert log in ``root``.
+
+    Once the log has grown by ``COMPACT_AFTER_BATCHES`` batches, the keyed
+    rows are published as a table of their own; from then on only that table
+    and later batches are read. ``batch_id`` of its rows says how far it goes.
+    """
+    log = spark.read.parquet(f"{root}/table")
+    compacted = store.published(spark, f"{root}/compacted")
+    done = -1 if compacted is None else compacted.agg(F.max("batch_id")).first()[0]
+    rows = log.where(F.col("batch_id") > done)
+    # batches are numbered in order, so the greatest number tells how many are new
+    newest = rows.agg(F.max("batch_id")).first()[0]
+    if compacted is not None:
+        rows = compacted.unionByName(rows)
+    rows = keep_last(rows, keys, ["batch_id"])
+    if newest is not None and newest - done >= COMPACT_AFTER_BATCHES:
+        store.publish(rows, f"{root}/compacted")
+        rows = store.published(spark, f"{root}/compacted")
+    return rows.drop("batch_id")
 
 
 STAT_KEY = ["comp_id", "event", "element"]
@@ -82,13 +117,13 @@ def live_stats_state(spark: SparkSession, stats_path: str) -> DataFrame:
     record with an older fetched_at cannot win the ``max``.
     """
     root = stream_root(spark, "live_stats", stats_path)
-    s = _source(spark, stats_path).dropDuplicates([*STAT_KEY, "fetched_at"])
+    s = _source(spark, stats_path, root).dropDuplicates([*STAT_KEY, "fetched_at"])
     agg = s.groupBy(*STAT_KEY).agg(F.max(F.struct("fetched_at", "stats")).alias("_l"),
                                    F.count("*").alias("fetches"))
     out = agg.select(*STAT_KEY, F.col("_l.fetched_at").alias("fetched_at"), "fetches",
                      F.col("_l.stats").alias("stats"))
     _run(out, root, "update", _upsert_log(root + "/table"))
-    return _read_log(spark, root + "/table", STAT_KEY)
+    return _read_log(spark, root, STAT_KEY)
 
 
 def live_stats_stream(spark: SparkSession, stats_path: str) -> DataFrame:
@@ -120,7 +155,7 @@ def page_ingest_stream(spark: SparkSession, docs_path: str, schedule: DataFrame)
     order. Returns ``(player_rows, errors)``.
     """
     root = stream_root(spark, "page_ingest", docs_path)
-    s = _source(spark, docs_path).where((F.col("feed") == "page") & (F.col("status") == 200))
+    s = _source(spark, docs_path, root).where((F.col("feed") == "page") & (F.col("status") == 200))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         latest = pages.latest_pages(batch)
