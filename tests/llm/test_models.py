@@ -63,6 +63,13 @@ def test_language_scores(docs, texts, empty):
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_pair_filter_errs_rarely_at_every_size():
+    for n in (1_000, 1_000_000):
+        pairs = np.arange(2 * n, dtype=np.uint32)
+        levels = language_model.pair_levels(pairs, language_model.pair_filter(pairs, np.where(pairs < n, 4, 0)))
+        assert (levels[:n] >= 2).all() and (levels[n:] > 0).mean() < 0.02
+
+
 def test_toxicity_learns_and_matches_all_cosines(spark, docs, empty):
     # made-up insults for the test
     rows = [(i, f"some words {i} " + ("you blorking snarf" if i % 4 == 0 else "good day"), int(i % 4 == 0)) for i in range(400)]

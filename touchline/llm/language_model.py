@@ -4,13 +4,13 @@ A word's probability after another mixes its share among the words seen there
 with its share in the whole corpus. Word counts are exact. Pair counts live in
 a log-frequency Bloom filter: a pair seen 2^k times or more is entered k times,
 with the numbers 1 to k, and a lookup asks for 1, 2, ... until one is missing.
-The filter is built in slices by the tasks that count the pairs and is
-broadcast to the workers; its size has a fixed bound, beyond which lookups err
-more often.
+The filter is cut into slices by hash range. It grows with the corpus, so
+lookups err equally rarely at every size.
 
 Texts are read once, into blocks that hold each distinct word's hash and the
 texts as positions among them. Counts are summed by hash range, and each block
-gets those of its own words back, so no task holds the whole vocabulary.
+gets those of its own words and pairs back, so no task holds the whole
+vocabulary or the whole filter.
 """
 
 from __future__ import annotations
@@ -33,7 +33,6 @@ END = np.uint64(0)
 RANGE_KEYS = 500_000
 # Bits of the filter for each entry and lookups for each entry: an error rate of 0.6 %.
 ENTRY_BITS, LOOKUPS = 12, 4
-FILTER_BYTES = 128 << 20
 # Weight of the words seen after the same word.
 PAIR_WEIGHT = 0.5
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -142,56 +141,50 @@ def _bits(keys: np.ndarray, level: int, size: int) -> np.ndarray:
     return np.stack([(h + np.uint64(i) * step) % np.uint64(size) for i in range(LOOKUPS)]).astype(np.int64)
 
 
-def pair_filter(blocks: DataFrame, ranges: int, most_bytes: int) -> dict[int, np.ndarray]:
-    """The slices of the log-frequency filter, by hash range, as bits in bytes."""
+def pair_counts(blocks: DataFrame, ranges: int) -> DataFrame:
+    """``part, block, levels``: for each block and hash range the levels of the
+    block's distinct pairs, looked up in the range's slice of the filter."""
 
     def deal(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 keys, codes, sizes, train = _open(row)
-                pairs, counts = np.unique(_pairs(keys, codes, np.cumsum(sizes) - sizes)[train], return_counts=True)
+                pairs, place = np.unique(_pairs(keys, codes, np.cumsum(sizes) - sizes), return_inverse=True)
+                counts = np.bincount(place[train], minlength=len(pairs))
                 # within a range, 32 further bits tell pairs apart
                 yield from (_batch([(part, block, (np.frombuffer(k, np.uint64) >> np.uint64(32)).astype(np.uint32).tobytes(), c)])
                             for part, block, k, c in _dealt(row["block"], pairs, counts, ranges))
 
-    def build(table: pa.Table) -> pa.Table:
-        distinct, _, sums, _ = _summed(table, np.uint32)
-        levels = np.frexp(sums)[1] - 1  # whole binary logarithm
-        entries = int(levels.sum())
-        size = max(64, min(entries * ENTRY_BITS, most_bytes * 8 // ranges))
-        bits = np.zeros(size, bool)
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            bits[_bits(distinct[levels >= level], level, size)] = True
-        return pa.table({"part": table.column("part")[:1], "size": pa.array([size], pa.int64()),
-                         "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
-
-    # no more than the filter's bound in all
-    found = blocks.mapInArrow(deal, DEALT).groupBy("part").applyInArrow(build, "part int, size bigint, bits binary").toArrow()
-    return {r["part"]: (r["size"], np.frombuffer(r["bits"], np.uint8)) for r in found.to_pylist()}
-
-
-def pair_counts(filter_slices: dict, ranges: int, pairs: np.ndarray) -> np.ndarray:
-    """Quantised counts of pairs (a power of two, 0 if seen less than twice) by repeated lookups."""
-    counts = np.zeros(len(pairs))
-    part = (pairs % np.uint64(ranges)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    ends = np.cumsum(np.bincount(part, minlength=ranges)).tolist()
-    for i, (a, b) in enumerate(zip([0, *ends[:-1]], ends)):
-        if a == b or i not in filter_slices:
-            continue
-        (size, bits), rows, level = filter_slices[i], order[a:b], 1
-        keys = (pairs[rows] >> np.uint64(32)).astype(np.uint32)
-        while len(rows):
-            at = _bits(keys, level, size)
-            here = (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).all(axis=0)
-            rows, keys = rows[here], keys[here]
-            counts[rows] = 2.0 ** level
-            level += 1
-    return counts
-
-
-def score_texts(docs: DataFrame, is_training, filter_bytes: int = FILTER_BYTES, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
+    def look_up(table: pa.Table) -> pa.Table:
+        distinct, place, sums, sizes = _summed(table, np.uint32)
+        levels = np.split(pair_levels(distinct, pair_filter(distinct, sums))[place], np.cumsum(sizes)[:-1])
+        return pa.table({"part": table.column("part"), "block": table.column("block"),
+                         "levels": pa.array([found.tobytes() for found in levels], pa.binary())})
+
+    return blocks.mapInArrow(deal, DEALT).groupBy("part").applyInArrow(look_up, "part int, block bigint, levels binary")
+
+
+def pair_filter(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A slice of the log-frequency filter, with the same bits for each entry whatever their number."""
+    levels = np.frexp(counts)[1] - 1  # whole binary logarithm
+    levels[counts == 0] = 0
+    bits = np.zeros(max(64, int(levels.sum()) * ENTRY_BITS), bool)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        bits[_bits(pairs[levels >= level], level, len(bits))] = True
+    return bits
+
+
+def pair_levels(pairs: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """The last level at which the filter has each pair, by repeated lookups; 0 if it has none."""
+    levels, rows, level = np.zeros(len(pairs), np.uint8), np.arange(len(pairs)), 1
+    while len(rows):
+        rows = rows[bits[_bits(pairs[rows], level, len(bits))].all(axis=0)]
+        levels[rows] = level
+        level += 1
+    return levels
+
+
+def score_texts(docs: DataFrame, is_training, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, n_tokens, n_known, train_tokens, base_score, score`` of every row
     of ``docs``, learned from the rows where ``is_training`` holds.
 
@@ -210,7 +203,6 @@ def score_texts(docs: DataFrame, is_training, filter_bytes: int = FILTER_BYTES,
     ranges, pair_ranges = 1 + keys // RANGE_KEYS, 1 + every // (2 * RANGE_KEYS)
     counted = staged(word_counts(blocks, ranges))
     known = int(counted.groupBy("part").agg(F.max("known").alias("known")).agg(F.sum("known")).first()[0] or 0)
-    shared = docs.sparkSession.sparkContext.broadcast(pair_filter(blocks, pair_ranges, filter_bytes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,7 +216,11 @@ def score_texts(docs: DataFrame, is_training, filter_bytes: int = FILTER_BYTES,
                 before = np.concatenate(([0], codes[:-1]))
                 before[starts] = np.flatnonzero(keys == END)[0]
                 seen = np.maximum(counts[before], 1)
-                after = np.minimum(pair_counts(shared.value, pair_ranges, _pairs(keys, codes, starts)), seen) / seen
+                pairs, place = np.unique(_pairs(keys, codes, starts), return_inverse=True)
+                part, levels = (pairs % np.uint64(pair_ranges)).astype(np.int64), np.zeros(len(pairs), np.uint8)
+                order = np.argsort(part, kind="stable")
+                levels[order] = np.frombuffer(b"".join(x["levels"] for x in sorted(row["pairs"], key=lambda x: x["part"])), np.uint8)
+                after = np.minimum(np.where(levels > 0, 2.0 ** levels, 0)[place], seen) / seen
                 mixed = np.where(counts[before] > 0, PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone, alone)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row["ids"], pa.int64()), pa.array(sizes), pa.array(np.add.reduceat((counts > 0)[codes].astype(np.int64), starts)),
@@ -234,5 +230,6 @@ def score_texts(docs: DataFrame, is_training, filter_bytes: int = FILTER_BYTES,
 
     # a block has one entry for each range
     own = counted.groupBy("block").agg(F.collect_list(F.struct("part", "counts")).alias("found"))
-    return blocks.select("block", "ids", "sizes", "train", "keys", "codes").join(own, "block").mapInArrow(
+    pairs = pair_counts(blocks, pair_ranges).groupBy("block").agg(F.collect_list(F.struct("part", "levels")).alias("pairs"))
+    return blocks.select("block", "ids", "sizes", "train", "keys", "codes").join(own, "block").join(pairs, "block").mapInArrow(
         run, "id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
