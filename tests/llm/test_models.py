@@ -70,6 +70,15 @@ def test_pair_filter_errs_rarely_at_every_size():
         assert (levels[:n] >= 2).all() and (levels[n:] > 0).mean() < 0.02
 
 
+def test_scores_count_pairs_seen_once(spark):
+    table = spark.createDataFrame([(0, "a b"), (1, "c d d"), (2, "a b"), (3, "a d")], "doc_id bigint, text string")
+    score = {r.id: r.score for r in language_model.score_texts(table, F.col("doc_id") < 2).collect()}
+    alone = lambda n: (n + 0.1) / (7 + 0.1 * 6)
+    known = math.log10(0.5 / 2 + alone(1) / 2) + math.log10(1 / 1 / 2 + alone(1) / 2) + math.log10(1 / 1 / 2 + alone(2) / 2)
+    assert math.isclose(score[0], known) and math.isclose(score[2], known)
+    assert score[3] < score[2]
+
+
 def test_toxicity_learns_and_matches_all_cosines(spark, docs, empty):
     # made-up insults for the test
     rows = [(i, f"some words {i} " + ("you blorking snarf" if i % 4 == 0 else "good day"), int(i % 4 == 0)) for i in range(400)]

@@ -2,8 +2,9 @@
 
 A word's probability after another mixes its share among the words seen there
 with its share in the whole corpus. Word counts are exact. Pair counts live in
-a log-frequency Bloom filter: a pair seen 2^k times or more is entered k times,
-with the numbers 1 to k, and a lookup asks for 1, 2, ... until one is missing.
+a log-frequency Bloom filter: a pair seen 2^k times or more is entered k + 1
+times, with the numbers 1 to k + 1, and a lookup asks for 1, 2, ... until one is
+missing. So a pair seen once counts as one.
 The filter is cut into slices by hash range. It grows with the corpus, so
 lookups err equally rarely at every size.
 
@@ -166,8 +167,7 @@ def pair_counts(blocks: DataFrame, ranges: int) -> DataFrame:
 
 def pair_filter(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """A slice of the log-frequency filter, with the same bits for each entry whatever their number."""
-    levels = np.frexp(counts)[1] - 1  # whole binary logarithm
-    levels[counts == 0] = 0
+    levels = np.frexp(counts)[1]  # one more than the whole binary logarithm; 0 for 0
     bits = np.zeros(max(64, int(levels.sum()) * ENTRY_BITS), bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
         bits[_bits(pairs[levels >= level], level, len(bits))] = True
@@ -220,7 +220,7 @@ def score_texts(docs: DataFrame, is_training, id_col: str = "doc_id", text_col:
                 part, levels = (pairs % np.uint64(pair_ranges)).astype(np.int64), np.zeros(len(pairs), np.uint8)
                 order = np.argsort(part, kind="stable")
                 levels[order] = np.frombuffer(b"".join(x["levels"] for x in sorted(row["pairs"], key=lambda x: x["part"])), np.uint8)
-                after = np.minimum(np.where(levels > 0, 2.0 ** levels, 0)[place], seen) / seen
+                after = np.minimum(np.where(levels > 0, 2.0 ** (levels - 1.0), 0)[place], seen) / seen
                 mixed = np.where(counts[before] > 0, PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone, alone)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row["ids"], pa.int64()), pa.array(sizes), pa.array(np.add.reduceat((counts > 0)[codes].astype(np.int64), starts)),
