@@ -49,6 +49,30 @@ def test_group_larger_than_a_shard_fills_several(spark):
     assert sorted(shards.values()) == [30, 30, 30]
 
 
+def test_small_groups_stay_whole_beside_a_large_one_and_in_full_shards(spark):
+    rows = spark.range(240).select(F.col("id").alias("doc_id"), F.expr("case when id < 80 then 'same' else string(id div 2) end").alias("text"))
+    for table in (rows, rows.where("doc_id >= 80")):  # every row has a copy
+        found, shards = sharding.shard_documents(table, 8).collect(), {}
+        assert set(Counter(r.shard for r in found).values()) == {len(found) // 8}
+        for r in found:
+            shards.setdefault(r.id // 2 if r.id >= 80 else "same", set()).add(r.shard)
+        assert all(len(s) == 1 for text, s in shards.items() if text != "same")
+        assert len(shards.get("same", ())) <= 3
+
+
+def test_shard_plan_swaps_groups_to_make_room():
+    held, cut = sharding.plan_shards({5: 2, 4: 3, 2: 1}, [12, 12])  # 5 + 5 + 2 and 4 + 4 + 4
+    assert not cut and all(sum(size * n[i] for size, n in held.items()) == 12 for i in (0, 1))
+    rng = np.random.default_rng(1)
+    for _ in range(200):
+        sizes = dict(Counter(rng.integers(2, 30, 40).tolist()))
+        total = sum(s * n for s, n in sizes.items())
+        room = [total // 8 + (i < total % 8) for i in range(8)]
+        held, cut = sharding.plan_shards(sizes, room)
+        assert [sum(s * n[i] for s, n in held.items()) + sum(rows[i] for _, rows in cut) for i in range(8)] == room
+        assert Counter({s: sum(n) for s, n in held.items()}) + Counter(s for s, _ in cut) == Counter(sizes) and len(cut) < 8
+
+
 def test_language_scores(docs, texts, empty):
     rows = language_model.score_texts(docs, docs["doc_id"] % 3 != 0).collect()
     words = {i: (t or "").encode().lower().split() + [None] for i, t in texts.items()}

@@ -1,17 +1,18 @@
-"""Balanced shards that keep linked documents together.
-
-Balanced label propagation: linked documents are dealt out evenly, then in
-each round every document looks where the documents of its groups are and
-moves to the shard that holds most of them, as far as that shard has room.
-Unlinked documents fill what is left, so the shards' row counts differ by one
-at most. All steps are DataFrame operations; only one count per shard reaches
-the driver.
+"""Balanced shards that keep equal documents together.
+
+Groups of equal documents are placed whole, the largest first, and swapped
+between shards where the last ones find no room. A group larger than a shard
+fills what the others leave, and single documents fill the rest, so the shards'
+row counts differ by one at most. Only the number of groups of each size
+reaches the driver; groups and rows are placed by DataFrame operations.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,40 +39,98 @@ def numbered(rows: DataFrame, by: str, key: str, total: int, out: str) -> DataFr
         out, F.col("_place") + F.col("_before")).drop("_window", "_place", "_before")
 
 
-def _by_shard(values: list[int]):
-    """The value that belongs to the row's shard."""
-    return F.element_at(F.array(*[F.lit(v) for v in values]), F.col("shard") + 1)
-
-
-def propagate(members: DataFrame, room: list[int], rounds: int = 6) -> DataFrame:
-    """``row, shard`` of every document in ``members`` (columns ``row``,
-    ``grp``; a document may be in several groups). Shard i takes at most
-    ``room[i]`` documents; together they must have room for all."""
-    shards = len(room)
-    linked = members.select("row").distinct()
-    total = linked.count()
-    placed = numbered(linked.withColumn("all", F.lit(0)), "all", "row", total, "n").select(
-        "row", (F.col("n") % shards).cast("int").alias("shard")).checkpoint()
-    for _ in range(rounds):
-        held = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
-        free = [most - held.get(i, 0) for i, most in enumerate(room)]
-        held_by_group = members.join(placed, "row").groupBy("grp", "shard").agg(F.count("*").alias("here"))
-        # at most one entry for each shard
-        spread = held_by_group.groupBy("grp").agg(F.collect_list(F.struct("shard", "here")).alias("spread"))
-        votes = members.join(spread, "grp").select("row", "grp", F.inline("spread")).groupBy("row", "shard").agg(
-            F.sum("here").alias("votes"), F.min("grp").alias("grp"))
-        votes = votes.join(placed.withColumnRenamed("shard", "current"), "row").where(
-            (F.col("shard") == F.col("current")) | (_by_shard(free) > 0))
-        # documents of one group break ties alike, different groups differently
-        best = votes.groupBy("row", "current").agg(
-            F.max(F.struct("votes", F.xxhash64("grp", "shard").alias("tie"), "shard")).alias("best"))
-        movers = best.select("row", F.col("best.shard").alias("shard")).where("shard <> current")
-        moved = numbered(movers, "shard", "row", total, "n").where(F.col("n") < _by_shard(free)).select(
-            "row", F.col("shard").alias("to")).checkpoint()
-        if moved.isEmpty():
-            break
-        placed = placed.join(moved, "row", "left").select("row", F.coalesce("to", "shard").alias("shard")).checkpoint()
-    return placed
+def _gather(size: int, room: list[int], held: dict[int, list[int]]) -> int | None:
+    """A shard with room for ``size`` rows, after swapping groups between
+    shards if none has it; None if no swap gives it."""
+    for shard in sorted(range(len(room)), key=lambda i: -room[i]):
+        while room[shard] < size:
+            mine, best = np.array(sorted(s for s, n in held.items() if n[shard]), int), (0, 0, 0, 0)
+            for other in range(len(room)):
+                if other == shard or not room[other] or not len(mine):
+                    continue
+                theirs = np.array([0, *sorted(s for s, n in held.items() if n[other])])
+                # for each group that could go, the smallest that can come for it
+                at = np.searchsorted(theirs, mine - room[other])
+                come = np.where(at < len(theirs), theirs[np.minimum(at, len(theirs) - 1)], mine)
+                i = int(np.argmax(mine - come))
+                best = max(best, (int(mine[i] - come[i]), other, int(mine[i]), int(come[i])))
+            gain, other, go, come = best
+            if gain <= 0:
+                break
+            for moved, source, target in ((go, shard, other), (come, other, shard)):
+                if moved:
+                    held[moved][source] -= 1
+                    held[moved][target] += 1
+            room[shard] += gain
+            room[other] -= gain
+        if room[shard] >= size:
+            return shard
+    return None
+
+
+def plan_shards(sizes: dict[int, int], room: list[int]) -> tuple[dict[int, list[int]], list[tuple[int, list[int]]]]:
+    """Where groups go, given the number of groups of each size and the rows
+    that each shard takes: for each size the number of whole groups in each
+    shard, and for each group that must be cut its size and rows in each shard.
+
+    Groups that fit in a shard come first, the largest first. Those for which
+    no shard has room left, fewer than there are shards, get it by swaps.
+    Groups larger than a shard fill what is left, in as few shards as they can.
+    """
+    most, room, held, late = max(room), list(room), {}, []
+    for size in sorted(sizes, reverse=True):
+        left, held[size] = sizes[size], [0] * len(room)
+        for shard, free in enumerate(room):
+            n = min(left, free // size)
+            held[size][shard] += n
+            room[shard] -= n * size
+            left -= n
+        late += [size] * left
+    torn = []
+    for size in sorted(late, key=lambda s: s > most):
+        shard = _gather(size, room, held) if size <= most else None
+        if shard is None:
+            torn.append(size)
+        else:
+            held[size][shard] += 1
+            room[shard] -= size
+    cut = []
+    for size in torn:
+        rows, rest = [0] * len(room), size
+        for shard in sorted(range(len(room)), key=lambda i: -room[i]):
+            rows[shard] = min(rest, room[shard])
+            room[shard] -= rows[shard]
+            rest -= rows[shard]
+        cut.append((size, rows))
+    return held, cut
+
+
+def _shard_of(number: str, ends: str):
+    """The first shard whose end lies above the number."""
+    return F.expr(f"size(filter({ends}, e -> e <= {number}))")
+
+
+def place_groups(rows: DataFrame, groups: DataFrame, room: list[int], total: int) -> DataFrame:
+    """``row, shard`` of the rows (columns ``row, grp``) whose group is in
+    ``groups`` (columns ``grp, members``). Shard i takes at most ``room[i]``
+    rows; together they must have room for all."""
+    spark = rows.sparkSession
+    # n different sizes take n * n / 2 rows at least, so there are few
+    sizes = {r["members"]: r["count"] for r in groups.groupBy("members").count().collect()}
+    held, cut = plan_shards(sizes, room)
+    whole = [(size, list(accumulate(n))) for size, n in held.items()]
+    after, torn = {size: ends[-1] for size, ends in whole}, []
+    for size, n in cut:
+        torn.append((size, after[size], list(accumulate(n))))
+        after[size] += 1
+    by_size = spark.createDataFrame(whole, "members bigint, ends array<bigint>")
+    by_group = spark.createDataFrame(torn, "members bigint, n bigint, row_ends array<bigint>")
+    known = numbered(groups, "members", "grp", total, "n").join(F.broadcast(by_size), "members").join(
+        F.broadcast(by_group), ["members", "n"], "left").select("grp", _shard_of("n", "ends").alias("shard"), "row_ends")
+    members = staged(rows.select("row", "grp").join(known, "grp"))
+    pieces = numbered(members.where("row_ends is not null").drop("shard"), "grp", "row", total, "n")
+    return members.where("row_ends is null").select("row", "shard").union(
+        pieces.select("row", _shard_of("n", "row_ends").alias("shard")))
 
 
 def shard_documents(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -79,8 +138,8 @@ def shard_documents(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", te
 
     Documents with equal texts are linked. ``size`` is the text's UTF-8 bytes
     plus one (null: no bytes), ``slot`` numbers a shard's rows from 0. Row
-    counts differ by one at most, whatever the groups; a group larger than a
-    shard fills several. Repeated rows and rows without an id each count as a
+    counts differ by one at most, whatever the groups. A group is cut only if
+    it is larger than a shard or no swap makes room for it. Repeated rows and rows without an id each count as a
     document. An empty table gives no rows.
     """
     checkpoint_dir(docs.sparkSession)
@@ -91,8 +150,8 @@ def shard_documents(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", te
         F.unhex(F.sha2(text, 256)).alias("grp")))
     total = rows.count()
     full = [total // shards + (i < total % shards) for i in range(shards)]
-    groups = rows.groupBy("grp").count().where("count > 1").select("grp")
-    placed = propagate(staged(rows.select("row", "grp").join(groups, "grp")), full)
+    groups = staged(rows.groupBy("grp").agg(F.count("*").alias("members")).where("members > 1"))
+    placed = staged(place_groups(rows, groups, full, total))
     held = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
     ends = [sum(full[:i + 1]) - sum(held.get(j, 0) for j in range(i + 1)) for i in range(shards)]
     single = numbered(rows.join(placed, "row", "left_anti").select("row", F.lit(0).alias("all")), "all", "row", total, "n")
