@@ -99,6 +99,17 @@ def test_spanning_links_connect_what_pairs_connect():
     assert all(share(sets[a], sets[b]) >= 0.8 for a, b in found)
 
 
+def test_spanning_links_find_a_link_between_late_groups():
+    import numpy as np
+
+    # in this order only 0~1, 1~3, 2~3 and 2~4 are similar
+    links = [(0, 1), (1, 3), (2, 3), (2, 4)]
+    sets = [np.array(s, np.uint32) for s in ([1, 2, 3], [2, 3, 4, 5], [6, 7, 8, 9], [4, 5, 6, 7], [8, 9, 10])]
+    share = lambda a, b: len(np.intersect1d(a, b)) / len(np.union1d(a, b))
+    assert [x for x in combinations(range(5), 2) if share(sets[x[0]], sets[x[1]]) >= 0.3] == links
+    assert len(passages.spanning_links(sets, 0.3)) == 4
+
+
 def test_cut():
     assert passages.cut(b" a b  c d ", [(1, 2)]) == b" a d "
     assert passages.cut(b"a b", [(0, 2)]) == b""

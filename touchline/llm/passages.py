@@ -139,13 +139,15 @@ def spanning_links(sets: list[np.ndarray], similarity: float) -> list[tuple[int,
     sets which such links connect. Sets already connected are not compared."""
     sizes, group = np.array([len(s) for s in sets]), np.arange(len(sets))
     values, firsts = np.concatenate(sets), np.cumsum([0, *map(len, sets)])[:-1]
-    links = []
-    for pivot in range(len(sets)):
-        if pivot and group[pivot] == np.bincount(group).argmax():
-            continue  # of two sets in different groups, one is outside the largest
-        others = np.flatnonzero(group != group[pivot])
-        if not len(others):
+    links, waiting = [], np.arange(len(sets))
+    while True:
+        # of two sets in different groups, one is outside the group that waits
+        rest = waiting[group[waiting] != np.bincount(group[waiting]).argmax()] if len(waiting) else waiting
+        if not len(rest):
             break
+        pivot = int(rest[0])
+        waiting = waiting[waiting != pivot]
+        others = np.flatnonzero(group != group[pivot])
         common = np.add.reduceat(np.isin(values, sets[pivot], kind="sort").astype(np.int64), firsts)[others]
         near = others[common >= similarity * (sizes[others] + sizes[pivot] - common) - 1e-9]
         for other in near.tolist():
