@@ -87,6 +87,17 @@ def test_repeated_passages(docs, texts):
     assert len(left[81].split()) < len(texts[81].split()) - 39
 
 
+def test_passages_inside_other_text_are_found_whole(spark):
+    prose = lambda name, n: " ".join(f"{name}{i}" for i in range(n))  # made-up words
+    rows, spans = [], {}
+    for i, n in enumerate((50, 77, 150, 250)):
+        rows += [(i, f"{prose(f'a{i}x', 33)} {prose(f'p{i}x', n)} {prose(f'b{i}x', 40)}"),
+                 (10 + i, f"{prose(f'c{i}x', 61)}\n{prose(f'p{i}x', n)} {prose(f'd{i}x', 9)}")]
+        spans[10 + i] = (i, 61, n)
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.id: (r.keep_id, r.start, r.words) for r in found} == spans and len(found) == 4
+
+
 def test_spanning_links_connect_what_pairs_connect():
     import numpy as np
 

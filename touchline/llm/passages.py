@@ -5,8 +5,9 @@ share a band of minima are checked by the exact Jaccard similarity of their
 word shingles, and the links found are joined to clusters. Passages copied
 word for word into the middle of other text are found by windows of words:
 every stretch of 50 positions offers the window with the least hash, so two
-copies of a passage of 50 words offer a common one. Of each passage the
-document with the least id keeps its copy.
+copies of a passage of 50 words offer a common one. Around those that meet all
+windows are compared, which finds the passage's first and last word. Of each
+passage the document with the least id keeps its copy.
 """
 
 from __future__ import annotations
@@ -134,6 +135,37 @@ def units(docs: DataFrame, shingle_words: int, min_words: int, with_shingles: bo
     return docs.mapInArrow(run, UNIT)
 
 
+def windows_near(docs: DataFrame) -> DataFrame:
+    """``id, start, hash`` of every window of ``docs`` (columns ``id``,
+    ``text``, ``starts``) that begins at most ``WINDOW`` words from one of the
+    ``starts``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, max_bytes=1 << 20):
+            sizes, words = word_hashes(batch.column("text"))
+            begins, starts = np.cumsum(sizes) - sizes, batch.column("starts")
+            doc = np.repeat(np.arange(len(sizes)), np.asarray(pc.list_value_length(starts), np.int64))
+            at = np.asarray(starts.flatten(), np.int64)
+            first, end = np.maximum(at - WINDOW, 0), np.minimum(at + WINDOW, sizes[doc] - WINDOW) + 1
+            fits = first < end
+            change = np.zeros(len(words) + 1, np.int64)
+            np.add.at(change, (begins[doc] + first)[fits], 1)
+            np.add.at(change, (begins[doc] + end)[fits], -1)
+            at = np.flatnonzero(np.cumsum(change))
+            doc = np.searchsorted(begins + sizes, at, side="right")
+            if len(at):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(pa.array(doc)), pa.array((at - begins[doc]).astype(np.int32)),
+                     pa.array(Grams(words).between(at, at + WINDOW).view(np.int64))], ["id", "start", "hash"])
+
+    return docs.mapInArrow(run, "id bigint, start int, hash bigint")
+
+
+def _owned(windows: DataFrame) -> DataFrame:
+    """``hash, keep_id`` of the windows that several documents have."""
+    return windows.groupBy("hash").agg(F.min("id").alias("keep_id"), F.max("id").alias("last")).where("keep_id < last").drop("last")
+
+
 def spanning_links(sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
     """Links between sets of at least this Jaccard similarity that connect all
     sets which such links connect. Sets already connected are not compared."""
@@ -205,7 +237,8 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, similarity: float
     repeat a document with a smaller id, counted in words separated by ASCII
     white space; ``keep_id`` is the least document that keeps such a passage.
 
-    Every passage of 50 words or more that is repeated word for word is found,
+    Every passage of 50 words or more that is repeated word for word is found
+    from its first word to its last,
     and paragraphs of at least ``min_words`` words whose sets of shingles have
     at least this Jaccard similarity; repeats of fewer than 25 words don't
     count. Letter case is ignored for A-Z. Repeats within one document stay,
@@ -214,9 +247,11 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, similarity: float
     """
     rows = id_and_text(docs, id_col, text_col).where("id is not null")
     found = staged(units(rows, shingle_words, min_words).drop("shingles"))
-    windows = found.where("not whole").select("id", "start", "words", "hash")
-    firsts = windows.groupBy("hash").agg(F.min("id").alias("keep_id"), F.max("id").alias("last")).where("keep_id < last")
-    copies = windows.join(firsts, "hash").where("id > keep_id").select("id", "keep_id", "start", "words")
+    windows = found.where("not whole").select("id", "start", "hash")
+    # a passage ends less than a window from an offered one, so all its windows are near those
+    hits = windows.join(_owned(windows), "hash").groupBy("id").agg(F.collect_set("start").alias("starts"))
+    every = staged(windows_near(rows.join(hits, "id")))
+    copies = every.join(_owned(every), "hash").where("id > keep_id").select("id", "keep_id", "start", F.lit(WINDOW).alias("words"))
 
     paragraphs = found.where("whole")
     distinct = staged(paragraphs.groupBy("hash").agg(
