@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import exact_dedup, language_model, neighbours, packing, passages, sentence_pieces, sharding, simhash, token_files, toxicity
+from touchline.llm import exact_dedup, language_model, neighbours, packing, passages, quality, sentence_pieces, sharding, simhash, token_files, toxicity
 from touchline.llm.texts import prepare_session
 from touchline.operators.plan import checkpoint_dir
 
@@ -110,3 +110,12 @@ def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), "n_tokens", "score", F.crc32("token_ids").alias("ids_crc32"),
         F.crc32(sentence_pieces.decoder(model)("token_ids").cast("binary")).alias("text_crc32"), "others")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of all documents, learned from the labels of four folds of five."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = quality.fit(docs, labels.where(hash_fold(labels["doc_id"], 5) != 0))
+    return quality.quality(docs, model).select(
+        F.col("id").alias("doc_id"), (hash_fold(F.col("id"), 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
