@@ -124,18 +124,18 @@ def merge_teams(team_ids, docs):
     return out
 
 
-def merge_players(old: dict, batch: list, threshold=90):
+def merge_players(old: dict, batch: list, threshold=90, nameless=False):
     """old: {player_id: full_name}; batch: [(element, full_name)] -> {clean name: id}, new dim."""
     by_name = {}
-    for element, name in sorted(batch):
-        if clean(name) is not None:
+    for element, name in sorted(batch, key=lambda b: b[0]):
+        if nameless or clean(name) is not None:
             by_name[clean(name)] = (element, name)
     old_clean = {}
     for pid, name in sorted(old.items()):
         old_clean.setdefault(clean(name), pid)
     assigned, taken = {}, set()
     for cn, (element, _) in by_name.items():
-        if cn is not None and cn in old_clean:
+        if cn in old_clean:
             assigned[cn] = old_clean[cn]
             taken.add(old_clean[cn])
     fuzzy = []
@@ -144,7 +144,7 @@ def merge_players(old: dict, batch: list, threshold=90):
             continue
         best = None
         for pid, name in sorted(old.items()):
-            s = token_set_score(cn, clean(name), RAW)
+            s = None if name is None else token_set_score(cn, clean(name), RAW)
             if s is not None and (best is None or s > best[0]):
                 best = (s, pid)
         if best and best[0] >= threshold:

@@ -55,18 +55,22 @@ def test_stopped_writes_leave_the_same_tables(spark, data_dir, monkeypatch):
 
     def stopping_at(table):
         def write(df, path, partition_by=None):
-            publish(df, path, partition_by)
+            version = publish(df, path, partition_by)
             if path.endswith(table):  # stopped before this version was complete
                 last = max(v for v in os.listdir(path) if v.startswith("version="))
                 os.remove(f"{path}/{last}/_SUCCESS")
                 raise InterruptedError(table)
+            return version
         return write
 
     for table in ("team_dim", "gameweek_fact"):  # a first write, then a later one
         monkeypatch.setattr(store, "publish", stopping_at(table))
         with pytest.raises(InterruptedError):
             warehouse.store_warehouse(Feeds(spark, folder), root)
-        assert warehouse.stored_table(spark, root, "player_match_fact") is None or table == "gameweek_fact"
+        if table == "team_dim":
+            assert warehouse.stored_table(spark, root, "player_dim") is None
+        else:  # readers still see the whole set of the run before
+            assert _stored(spark, root) == want
         monkeypatch.setattr(store, "publish", publish)
         warehouse.store_warehouse(Feeds(spark, folder), root)
         assert _stored(spark, root) == want
@@ -84,3 +88,41 @@ def test_csv_export_reads_back(spark, data_dir):
     text = tables["player_dim"].select(*[F.col(c).cast("string") for c in back.columns])
     assert _rows(back) == _rows(text)
     assert store.exists(spark, os.path.join(out, "team_dim"))
+
+
+def test_tables_written_together_count_together(spark):
+    root, row = tempfile.mkdtemp(prefix="wh-"), lambda *r: spark.createDataFrame([r], "k int, year int")
+    tables = lambda: store.TableSet(spark, root, {"fact": "year"})
+    first = tables()
+    first.write("dim", row(1, 0))
+    first.write("fact", row(1, 2020))
+    assert tables().read("dim") is None and first.read("dim").first().k == 1
+    first.commit()
+    stopped, second = tables(), tables()
+    stopped.write("fact", row(7, 2022))
+    stopped.write("dim", row(7, 0))
+    second.write("fact", row(2, 2021))
+    assert _rows(tables().read("fact")) == [(1, 2020)] and _rows(tables().read("dim")) == [(1, 0)]
+    second.commit()
+    assert _rows(tables().read("fact")) == [(1, 2020), (2, 2021)] and _rows(tables().read("dim")) == [(1, 0)]
+
+
+def test_audit_counts_repeats_and_orphans(spark):
+    root = tempfile.mkdtemp(prefix="wh-")
+    tables = warehouse.open_warehouse(spark, root)
+    frame = lambda rows, schema: spark.createDataFrame(rows, schema)
+    tables.write("player_dim", frame([(1, 1), (1, 2), (2, 3)], "comp_id bigint, player_id bigint"))
+    tables.write("team_dim", frame([(1, 1), (1, 1)], "comp_id bigint, team_id bigint"))
+    tables.write("position_dim", frame([(1,)], "position_id bigint"))
+    tables.write("season_dim", frame([(1, 202007), (1, 202101)], "comp_id bigint, gw_id bigint"))
+    tables.write("fixture_dim", frame([(1, 20200102, 202007, 1, 5, 2020)],
+                                      "comp_id bigint, match_id bigint, gw_id bigint, home_team_id bigint, away_team_id bigint, season_year int"))
+    fact = [(1, 202007, 1, 20200102, 1, 1), (1, 202007, 1, 20200102, 1, 1), (1, 202101, 3, None, None, 1), (1, None, 2, 20200102, None, None),
+            (1, None, 2, None, None, 9), (2, None, 3, None, 1, None)]
+    tables.write("gameweek_fact", frame([(*r, 0) for r in fact], "comp_id bigint, gw_id bigint, player_id bigint, match_id bigint, "
+                                        "team_id bigint, position_id bigint, season_year int"))
+    tables.commit()
+    assert set(map(tuple, warehouse.audit(spark, root).collect())) == {
+        ("player_dim", "none", 3, 0, 0), ("team_dim", "none", 2, 1, 0), ("position_dim", "none", 1, 0, 0),
+        ("season_dim", "2020-21", 1, 0, 0), ("season_dim", "2021-22", 1, 0, 0), ("fixture_dim", "2020-21", 1, 0, 1),
+        ("gameweek_fact", "2020-21", 3, 1, 0), ("gameweek_fact", "2021-22", 1, 0, 1), ("gameweek_fact", "none", 2, 0, 2)}

@@ -3,7 +3,7 @@ dimensions built from history, so issued ids never change."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import text as tx
@@ -48,7 +48,12 @@ def best_dimension_match(batch: DataFrame, old: DataFrame, threshold: float = MA
         F.col("_score").alias("score"))
 
 
-def merge_players(old: DataFrame, batch: DataFrame, threshold: float = MATCH_THRESHOLD):
+def name_key(full_name) -> Column:
+    """Cleaned name as a key; people without a name share one that no name equals."""
+    return F.coalesce(tx.clean_name(full_name), F.lit("\0"))
+
+
+def merge_players(old: DataFrame, batch: DataFrame, threshold: float = MATCH_THRESHOLD, nameless: bool = False):
     """Merge a batch of players into a persistent player dimension.
 
     ``old``: comp_id, player_id, full_name, web_name, photo_url.
@@ -58,17 +63,17 @@ def merge_players(old: DataFrame, batch: DataFrame, threshold: float = MATCH_THR
     id. Exact name matches claim ids first; the rest take their best fuzzy
     match when it reaches the threshold and the id is still free (highest
     score first, then the smaller element); everything else gets new ids
-    after the group's maximum, in element order. Rows without a name can't be
-    recognised again, so they get no id.
+    after the group's maximum, in element order. Rows without a name get no id;
+    with ``nameless`` they count as one person.
     """
-    b = batch.withColumn("clean", tx.clean_name("full_name")).where("clean IS NOT NULL")
+    b = batch.withColumn("clean", name_key("full_name")).where(F.col("full_name").isNotNull() | F.lit(nameless))
     cut = b.groupBy("comp_id", "clean").agg(
         F.max(F.struct("element", "full_name", "web_name", "photo")).alias("_r"))
     cut = cut.select("comp_id", "clean", F.col("_r.element").alias("element"),
                      F.col("_r.full_name").alias("full_name"), F.col("_r.web_name").alias("web_name"),
                      F.col("_r.photo").alias("photo"))
 
-    old_clean = old.select("comp_id", "player_id", tx.clean_name("full_name").alias("clean"))
+    old_clean = old.select("comp_id", "player_id", name_key("full_name").alias("clean"))
     exact = old_clean.groupBy("comp_id", "clean").agg(F.min("player_id").alias("exact_id"))
     with_exact = cut.join(exact, ["comp_id", "clean"], "left")
 
@@ -110,7 +115,7 @@ def _merged_players(feeds: Feeds):
         old = feeds.stored.get("player_dim")
         if old is None:
             old = history.history_player_dim(feeds)
-        dim, assignment = merge_players(old, _live_batch(feeds))
+        dim, assignment = merge_players(old, _live_batch(feeds), nameless=True)
         return materialize(display_names(dim)), assignment
     return feeds.once("merged_players", build)
 

@@ -213,11 +213,12 @@ def history_player_dim(feeds: Feeds) -> DataFrame:
     """``comp_id, player_id, full_name, web_name, photo_url``.
 
     ``full_name`` is the canonical name; ``web_name`` comes from the first
-    archive player record (by season, then id) spelled the same way.
+    archive player record (by season, then id) spelled the same way; managers
+    don't count.
     """
     def build():
         ids = dense_player_ids(feeds).where(F.col("player_id") > 0)
-        p = feeds.archive_players
+        p = feeds.archive_players.where(F.col("element_type").between(1, 4))
         spelled = p.select(
             "comp_id", tx.clean_name(tx.full_name("first_name", "second_name")).alias("canonical"),
             F.struct("season", "id", "web_name").alias("_s"))

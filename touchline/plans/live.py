@@ -3,9 +3,12 @@ per-gameweek statistics of finished gameweeks."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.plan import broadcast_if_small, materialize
 from touchline.operators.reshape import parse_nested, stats_long
 from touchline.sources import live
 from touchline.sources.tables import Feeds
@@ -38,6 +41,18 @@ def live_fixture_rows(feeds: Feeds) -> DataFrame:
     return feeds.once("live_fixture_rows", lambda: live.fixture_rows(live.latest_docs(feeds.live_docs, "fixtures")))
 
 
+def landed_by_snapshot(feeds: Feeds) -> Iterator[dict[str, DataFrame]]:
+    """For the first, second, ... snapshot of every competition that has as many:
+    the live documents and statistics fetched before its next snapshot."""
+    fetched = feeds.live_docs.where("kind = 'snapshot'").select("comp_id", "fetched_at").distinct()
+    in_turn = Window.partitionBy("comp_id").orderBy("fetched_at")  # a competition's snapshots: one for each run of the refresh
+    runs = materialize(fetched.select("comp_id", F.row_number().over(in_turn).alias("run"), F.lead("fetched_at").over(in_turn).alias("next_at")))
+    for run in range(1, (runs.agg(F.max("run")).first()[0] or 0) + 1):
+        until = broadcast_if_small(runs.where(F.col("run") == run).drop("run"), 1_000_000)
+        yield {name: feeds.table(name).join(until, "comp_id").where(F.col("next_at").isNull() | (F.col("fetched_at") < F.col("next_at"))).drop("next_at")
+               for name in ("live_docs", "live_gw_stats")}
+
+
 def latest_snapshot_docs(feeds: Feeds) -> DataFrame:
     """Per (competition, kind), the latest landed document and the fetch count."""
     d = feeds.live_docs

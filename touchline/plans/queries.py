@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -146,6 +147,13 @@ def build_history(spark, folder):
     return warehouse.stored_table(spark, root, "gameweek_fact").select(*history.HISTORY_FACT_COLUMNS)
 
 
+def player_dim_history(spark, folder):
+    """The player dimension as the historical build stores it."""
+    root = _output_root(spark, "history", folder)
+    warehouse.store_history(_feeds(spark, folder), root)
+    return _cols(warehouse.stored_table(spark, root, "player_dim"), "comp_id player_id full_name web_name")
+
+
 def double_gameweek_collapses(spark, folder):
     """Rows lost by one-row-per-player-and-gameweek in double gameweeks."""
     return history.double_gameweek_collapses(_feeds(spark, folder))
@@ -411,6 +419,20 @@ def compare_team_stat_feeds(spark, folder):
 
 # --- writing jobs and streams ------------------------------------------------
 
+def refresh_stored_season(spark, folder):
+    """The stored gameweek fact after one refresh for every landed snapshot."""
+    root = f"{output_root(spark)}/replayed-{uuid.uuid4().hex}"
+    warehouse.replay_refreshes(_feeds(spark, folder), root)
+    return warehouse.stored_table(spark, root, "gameweek_fact").select(*refresh.REFRESH_COLUMNS)
+
+
+def refresh_warehouse(spark, folder):
+    """All feeds loaded into the stored warehouse, then an audit of its tables."""
+    root = _output_root(spark, "whole_warehouse", folder)
+    warehouse.store_warehouse(_feeds(spark, folder), root)
+    return warehouse.audit(spark, root)
+
+
 def warehouse_csv_export(spark, folder):
     """Every warehouse table exported as a CSV folder; rows written per table."""
     f = _feeds(spark, folder)

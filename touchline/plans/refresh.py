@@ -48,7 +48,7 @@ def live_season_fact(feeds: Feeds) -> DataFrame:
     stats = live.finished_gameweek_stats(feeds, decimals_as_double=True)
     # a manager may share a player's name
     players = live.snapshot_players(feeds).where("element_type IS NULL OR element_type <> 5").select(
-        "comp_id", F.col("id").alias("element"), tx.clean_name("full_name").alias("clean"),
+        "comp_id", F.col("id").alias("element"), dimensions.name_key("full_name").alias("clean"),
         F.col("team").alias("live_team"), "element_type", "now_cost", "transfers_in", "transfers_out")
     ids = dimensions.live_player_ids(feeds)
     teams = broadcast_if_small(live_team_ids(feeds), history.DIMENSION_BROADCAST_ROWS)

@@ -1,14 +1,15 @@
 """End-to-end jobs that write the warehouse: the historical build, the live
 refresh, the loads of match facts and the CSV export of every table.
 
-Dimensions are written before facts, and a table counts only once it is
-complete. Every job can be run again, also after a stop at any point, and
-leaves the same tables.
+Dimensions are written before facts, and the tables of a run count only once
+all of them are complete. Every job can be run again, also after a stop at any
+point, and leaves the same tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,15 @@ FACTS = {
     "player_match_fact": ("gw_id", ["comp_id", "match_id", "player_id"]),
     "team_match_fact": ("match_id", ["comp_id", "match_id"]),
 }
+DIMENSIONS = {
+    "player_dim": ["comp_id", "player_id"],
+    "team_dim": ["comp_id", "team_id"],
+    "position_dim": ["position_id"],
+    "season_dim": ["comp_id", "gw_id"],
+    "fixture_dim": ["comp_id", "match_id"],
+}
+# Tables stored by season, and the key that tells a row's season.
+SEASON_KEYS = {name: key for name, (key, _) in FACTS.items()} | {"fixture_dim": "match_id"}
 
 
 def position_dim(spark: SparkSession) -> DataFrame:
@@ -114,71 +124,136 @@ def warehouse_tables(feeds: Feeds) -> dict[str, DataFrame]:
     }
 
 
+def open_warehouse(spark: SparkSession, root: str) -> store.TableSet:
+    """The warehouse in ``root`` for one run of reads and writes."""
+    return store.TableSet(spark, root, dict.fromkeys(SEASON_KEYS, "season_year"))
+
+
 def stored_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """A table of the warehouse in ``root``, or None before its first complete
-    write. Facts carry their partition column ``season_year``."""
-    return store.published(spark, f"{root}/{name}", "season_year" if name in FACTS else None)
+    write. Tables kept by season carry their partition column ``season_year``."""
+    return open_warehouse(spark, root).read(name)
 
 
-def _store_fact(root: str, name: str, rows: DataFrame) -> None:
-    store.publish(store.with_season(rows, FACTS[name][0]), f"{root}/{name}", "season_year")
+def _write_seasons(tables: store.TableSet, name: str, rows: DataFrame) -> None:
+    tables.write(name, store.with_season(rows, SEASON_KEYS[name]))
 
 
-def upsert_season(feeds: Feeds, root: str, name: str, rows: DataFrame,
-                  seed: Callable[[], DataFrame] | None = None) -> None:
-    """Upsert live-season ``rows`` into a stored fact; only that season is
-    written again. Before the first complete write ``seed`` gives the whole
-    fact (by default ``rows`` alone)."""
-    stored = stored_table(feeds.spark, root, name)
+def _upsert_season(feeds: Feeds, tables: store.TableSet, name: str, rows: DataFrame,
+                   seed: Callable[[], DataFrame] | None = None) -> None:
+    stored = tables.read(name)
     if stored is None:
-        _store_fact(root, name, seed() if seed else rows)
+        _write_seasons(tables, name, seed() if seed else rows)
         return
     season = stored.where(F.col("season_year") == feeds.live_year).drop("season_year")
-    _store_fact(root, name, upsert(season, rows, FACTS[name][1]))
+    keys = FACTS[name][1] if name in FACTS else DIMENSIONS[name]
+    _write_seasons(tables, name, upsert(season, rows, keys))
+
+
+def upsert_season(feeds: Feeds, root: str, name: str, rows: DataFrame,
+                  seed: Callable[[], DataFrame] | None = None) -> None:
+    """Upsert live-season ``rows`` into a stored table; only that season is
+    written again. Before the first complete write ``seed`` gives the whole
+    table (by default ``rows`` alone)."""
+    tables = open_warehouse(feeds.spark, root)
+    _upsert_season(feeds, tables, name, rows, seed)
+    tables.commit()
 
 
 def store_history(feeds: Feeds, root: str) -> None:
     """Write the archive seasons: five dimensions, then the fixture fact and
     the gameweek fact by season."""
-    tables = {
-        "player_dim": history.history_player_dim(feeds),
-        "team_dim": history.history_team_dim(feeds),
-        "position_dim": position_dim(feeds.spark),
-        "season_dim": history.season_calendar(feeds),
-        "fixture_dim": history.fixture_dim(feeds),
-    }
-    for name, rows in tables.items():
-        store.publish(rows, f"{root}/{name}")
-    _store_fact(root, "fixture_fact", history.fixture_fact(feeds).drop("season"))
-    _store_fact(root, "gameweek_fact", history.build_history(feeds))
+    tables = open_warehouse(feeds.spark, root)
+    tables.write("player_dim", history.history_player_dim(feeds))
+    tables.write("team_dim", history.history_team_dim(feeds))
+    tables.write("position_dim", position_dim(feeds.spark))
+    tables.write("season_dim", history.season_calendar(feeds))
+    _write_seasons(tables, "fixture_dim", history.fixture_dim(feeds))
+    _write_seasons(tables, "fixture_fact", history.fixture_fact(feeds).drop("season"))
+    _write_seasons(tables, "gameweek_fact", history.build_history(feeds))
+    tables.commit()
+
+
+def _store_season(feeds: Feeds, tables: store.TableSet) -> Feeds:
+    stored = {name: tables.read(name) for name in ("player_dim", "team_dim")}
+    feeds = feeds.over({name: rows for name, rows in stored.items() if rows is not None})
+    tables.write("player_dim", dimensions.merge_player_dimension(feeds))
+    tables.write("team_dim", dimensions.merge_team_dimension(feeds))
+    tables.write("position_dim", position_dim(feeds.spark))
+    tables.write("season_dim", history.season_calendar(feeds, live.live_fixture_rows(feeds)))
+    _upsert_season(feeds, tables, "fixture_dim", live_fixture_dim(feeds), lambda: fixture_dim(feeds))
+    _upsert_season(feeds, tables, "fixture_fact", live_fixture_fact(feeds), lambda: fixture_fact(feeds))
+    _upsert_season(feeds, tables, "gameweek_fact", refresh.live_season_fact(feeds), lambda: refresh.refresh_season(feeds))
+    return feeds
 
 
-def store_season(feeds: Feeds, root: str) -> Feeds:
+def store_season(feeds: Feeds, root: str) -> None:
     """Write the live season's dimensions, fixtures and gameweek fact.
 
     Players and clubs are merged into the stored dimensions, or into those of
     the archive before the first complete write, so an id that was issued
-    once stays. Returns the feeds bound to the stored dimensions, for loads
-    that follow.
+    once stays.
     """
-    spark = feeds.spark
-    stored = {name: stored_table(spark, root, name) for name in ("player_dim", "team_dim")}
-    feeds = feeds.over({name: rows for name, rows in stored.items() if rows is not None})
-    store.publish(dimensions.merge_player_dimension(feeds), f"{root}/player_dim")
-    store.publish(dimensions.merge_team_dimension(feeds), f"{root}/team_dim")
-    store.publish(position_dim(spark), f"{root}/position_dim")
-    store.publish(history.season_calendar(feeds, live.live_fixture_rows(feeds)), f"{root}/season_dim")
-    store.publish(fixture_dim(feeds), f"{root}/fixture_dim")
-    upsert_season(feeds, root, "fixture_fact", live_fixture_fact(feeds), lambda: fixture_fact(feeds))
-    upsert_season(feeds, root, "gameweek_fact", refresh.live_season_fact(feeds), lambda: refresh.refresh_season(feeds))
-    return feeds
+    tables = open_warehouse(feeds.spark, root)
+    _store_season(feeds, tables)
+    tables.commit()
 
 
 def store_warehouse(feeds: Feeds, root: str) -> None:
-    """Write or refresh all tables: dimensions, then the four facts by season."""
-    feeds = store_season(feeds, root)
-    upsert_season(feeds, root, "player_match_fact", backup.reconcile_player_matches(feeds))
-    upsert_season(feeds, root, "team_match_fact", team_match_fact(feeds))
+    """Write or refresh all nine tables: dimensions, then the four facts by
+    season. Readers see the tables of the last run until all are complete."""
+    tables = open_warehouse(feeds.spark, root)
+    feeds = _store_season(feeds, tables)
+    _upsert_season(feeds, tables, "player_match_fact", backup.reconcile_player_matches(feeds))
+    _upsert_season(feeds, tables, "team_match_fact", team_match_fact(feeds))
+    tables.commit()
+
+
+def replay_refreshes(feeds: Feeds, root: str) -> None:
+    """Refresh the warehouse in ``root`` once for every landed snapshot, oldest
+    first, over the history, which is stored first if nothing is.
+
+    Each run sees only what had landed before its competition's next snapshot;
+    competitions with fewer snapshots sit out the later runs.
+    """
+    if stored_table(feeds.spark, root, "gameweek_fact") is None:
+        store_history(feeds, root)
+    for landed in live.landed_by_snapshot(feeds):
+        store_season(feeds.with_landed(landed), root)
+
+
+def audit(spark: SparkSession, root: str) -> DataFrame:
+    """What is stored: ``table_name, season, rows, repeated_keys, orphans``.
+
+    ``repeated_keys`` counts the rows beyond one for each key; ``orphans`` those
+    with an id that its dimension lacks in the same competition. The season is
+    that of the gameweek, else of the match, else ``none``.
+    """
+    tables = open_warehouse(spark, root)
+    known = {name: tables.read(name) for name in DIMENSIONS}
+    homes = {"player_id": "player_dim", "team_id": "team_dim", "home_team_id": "team_dim", "away_team_id": "team_dim",
+             "position_id": "position_dim", "gw_id": "season_dim", "match_id": "fixture_dim"}
+    found = []
+    for name, keys in {**DIMENSIONS, **{n: k for n, (_, k) in FACTS.items()}}.items():
+        rows = known.get(name) if name in known else tables.read(name)
+        if rows is None:
+            continue
+        ids = [c for c in homes if c in rows.columns]
+        years = [F.floor(F.col(c) / per) for c, per in (("gw_id", 100), ("match_id", 10_000)) if c in rows.columns]
+        season = F.coalesce(tx.season_label(F.coalesce(*years)), F.lit("none")) if years else F.lit("none")
+        rows = rows.select(*dict.fromkeys([*keys, *ids]), season.alias("season"))
+        lost = F.lit(False)
+        for c in ids:
+            at = [k for k in ("comp_id",) if homes[c] != "position_dim"]
+            own = DIMENSIONS[homes[c]][-1]
+            dim = known[homes[c]].select(*at, F.col(own).alias(c)).distinct().withColumn(f"has_{c}", F.lit(True))
+            rows = rows.join(dim, [*at, c], "left")
+            lost = lost | (F.col(c).isNotNull() & F.col(f"has_{c}").isNull())
+        by_key = rows.groupBy("season", *keys).agg(F.count("*").alias("n"), F.count_if(lost).alias("lost"))
+        found.append(by_key.groupBy("season").agg(
+            F.sum("n").alias("rows"), (F.sum("n") - F.count("*")).alias("repeated_keys"), F.sum("lost").alias("orphans")).select(
+            F.lit(name).alias("table_name"), "season", "rows", "repeated_keys", "orphans"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def export_csv(feeds: Feeds, out: str) -> DataFrame:

@@ -14,16 +14,18 @@ class Feeds:
 
     ``stored`` holds dimensions of a warehouse written earlier
     (``player_dim``, ``team_dim``); the live season is merged into these
-    instead of the archive's.
+    instead of the archive's. ``landed`` holds tables to be read in place of
+    the folder's, such as those that had landed by an earlier time.
     """
 
     def __init__(self, spark: SparkSession, base: str, live_season: str = "2025-26",
-                 stored: dict[str, DataFrame] | None = None):
+                 stored: dict[str, DataFrame] | None = None, landed: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base = base.rstrip("/")
         self.live_season = live_season
         self.stored = stored or {}
-        self._cache: dict[str, DataFrame] = {}
+        self.landed = landed or {}
+        self._cache: dict[str, DataFrame] = dict(self.landed)
         self.memo: dict[str, object] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -32,13 +34,17 @@ class Feeds:
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name in ("spark", "base", "memo", "live_season", "stored"):
+        if name.startswith("_") or name in ("spark", "base", "memo", "live_season", "stored", "landed"):
             raise AttributeError(name)
         return self.table(name)
 
     def over(self, stored: dict[str, DataFrame]) -> Feeds:
         """The same feeds, merged into the given stored dimensions."""
-        return Feeds(self.spark, self.base, self.live_season, stored)
+        return Feeds(self.spark, self.base, self.live_season, stored, self.landed)
+
+    def with_landed(self, landed: dict[str, DataFrame]) -> Feeds:
+        """The same feeds with other rows in the given tables."""
+        return Feeds(self.spark, self.base, self.live_season, self.stored, {**self.landed, **landed})
 
     @property
     def live_year(self) -> int:
