@@ -1,12 +1,15 @@
 """Token files, packing and segmentations: round trips and the tokenizer library's own results."""
 
 import os
+import sys
+import unicodedata
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from touchline.llm import packing, sentence_pieces, token_files
+from touchline.llm import packing, sentence_pieces, token_files, tokens
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -22,6 +25,18 @@ def unpacked(raw):
     return np.frombuffer(raw, "<u4").tolist()
 
 
+def test_ids_after_every_letter_and_digit():
+    characters = [c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c)[0] in "LN"]
+    texts = [f"a{c}, {c}. b" for c in characters]
+    tokenizer, encoder = Tokenizer.from_file(WORDS), tokens.WordEncoder(WORDS)
+    for at in range(0, len(texts), 20_000):
+        part = texts[at:at + 20_000]
+        found, starts = encoder.encode(pa.array(part), 1)
+        want = [e.ids + [1] for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        wrong = [t for t, w, a, b in zip(part, want, starts, starts[1:]) if found[a:b].tolist() != w]
+        assert not wrong, wrong[:20]
+
+
 def test_planes_round_trip():
     for n in (0, 1, token_files.BLOCK_IDS, token_files.BLOCK_IDS * 2 + 3):
         values = np.random.default_rng(n).integers(0, 1 << 32, n, np.uint64).astype(np.uint32)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 from functools import lru_cache
 from itertools import chain
 
@@ -16,6 +17,15 @@ REMEMBERED_WORDS = 800_000
 JOINED_WORDS = 5_000
 
 
+@lru_cache(maxsize=None)
+def ends_in_letter(character: str) -> bool:
+    """Whether a character is a letter or digit, and ends in one when it is put
+    in lower case and composed; some end in a mark, which joins the punctuation after it."""
+    if not character or unicodedata.category(character)[0] not in "LN":
+        return False
+    return unicodedata.category(unicodedata.normalize("NFC", character.lower())[-1])[0] in "LN"
+
+
 class WordEncoder:
     """Encodes texts by their distinct words.
 
@@ -67,8 +77,9 @@ class WordEncoder:
         """Positions among the remembered words of each word's two parts: the
         word itself, and full stops and commas after a letter or digit."""
         heads = pc.ascii_rtrim(words, characters=".,")
-        # in lower case, the letter left out here ends in a mark that joins the punctuation after it
-        heads = pc.if_else(pc.match_substring_regex(heads, r"(\pN|[^\PL\x{130}])$"), heads, words)
+        endings = pc.utf8_slice_codeunits(heads, -1)
+        whole = [c for c in pc.unique(endings).to_pylist() if not ends_in_letter(c)]
+        heads = pc.if_else(pc.is_in(endings, value_set=pa.array(whole, endings.type)), words, heads)
         cut = np.asarray(pc.binary_length(words)) - np.asarray(pc.binary_length(heads))
         tailed = np.flatnonzero(cut)
         tails = [w[-n:] for w, n in zip(words.take(pa.array(tailed)).to_pylist(), cut[tailed].tolist())]
