@@ -1,6 +1,7 @@
 """Exact duplicates, near duplicates, repeated passages and components against plain loops."""
 
 import hashlib
+import random
 import re
 from itertools import combinations
 
@@ -98,6 +99,49 @@ def test_passages_inside_other_text_are_found_whole(spark):
     assert {r.id: (r.keep_id, r.start, r.words) for r in found} == spans and len(found) == 4
 
 
+def test_copied_words_equal_a_search_of_all_windows(spark):
+    """Made-up documents put together from pieces of each other, edits included."""
+    rng, texts = random.Random(8), {}
+    for i in range(60):
+        words = [f"w{i}x{n}" for n in range(rng.randint(20, 120))]
+        for _ in range(rng.randint(0, 3)):
+            other = texts.get(rng.randrange(60), [])
+            begin = rng.randrange(len(other) + 1)
+            piece = other[begin:begin + rng.randint(50, 200)]
+            if len(piece) > 80 and rng.random() < 0.3:
+                piece[60] = f"edit{i}"
+            at = rng.randrange(len(words))
+            words = words[:at] + piece + words[at:]
+        texts[i] = words
+    owner, copied = {}, {}
+    for i, words in sorted(texts.items()):
+        for n in range(len(words) - 24):
+            if owner.setdefault(tuple(words[n:n + 25]), i) < i:
+                copied.setdefault(i, set()).update(range(n, n + 25))
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id bigint, text string")
+    found = {}
+    for r in passages.repeated_passages(table, similarity=1.0).collect():
+        found.setdefault(r.id, set()).update(range(r.start, r.start + r.words))
+    assert all(found.get(i, set()) <= words for i, words in copied.items()) and found.keys() <= copied.keys()
+    # a run of fewer than 50 copied words need not be found
+    for i, words in copied.items():
+        missed = sorted(words - found.get(i, set()))
+        runs = [n for n in missed if n - 1 not in missed]
+        assert all(len([m for m in missed if n <= m < n + 50 and all(k in missed for k in range(n, m))]) < 50 for n in runs)
+
+
+def test_edited_paragraphs_are_found(spark):
+    # made-up paragraphs of which every twentieth word or so was changed
+    rng = random.Random(3)
+    rows = []
+    for i in range(12):
+        line = [f"p{i}x{n}" for n in range(200)]
+        edited = [f"new{i}" if n in (40, 150) else w for n, w in enumerate(line)]
+        rows += [(i, f"own{i} start\n{' '.join(line)}"), (100 + i, f"{' '.join(edited)}\nother{i} end {rng.random()}")]
+    found = {r.id: r for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert {i: (r.keep_id, r.start, r.words) for i, r in found.items()} == {100 + i: (i, 0, 200) for i in range(12)}
+
+
 def test_spanning_links_connect_what_pairs_connect():
     import numpy as np
 

@@ -5,9 +5,9 @@ share a band of minima are checked by the exact Jaccard similarity of their
 word shingles, and the links found are joined to clusters. Passages copied
 word for word into the middle of other text are found by windows of words:
 every stretch of 50 positions offers the window with the least hash, so two
-copies of a passage of 50 words offer a common one. Around those that meet all
-windows are compared, which finds the passage's first and last word. Of each
-passage the document with the least id keeps its copy.
+copies of a passage of 50 words offer a common one. Around the first and last
+of those that meet all windows are compared, which finds the passage's first
+and last word. Of each passage the document with the least id keeps its copy.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components
-from touchline.llm.texts import id_and_text, slices, utf8, word_hashes
+from touchline.llm.texts import id_and_text, join_by_size, slices, utf8, word_hashes
 from touchline.operators.plan import staged
 
 # A window's words, and the number of successive windows of which one is offered: 25 + 26 - 1 = 50 words.
@@ -135,35 +135,63 @@ def units(docs: DataFrame, shingle_words: int, min_words: int, with_shingles: bo
     return docs.mapInArrow(run, UNIT)
 
 
+AGAIN = "id bigint, start int, words int, hash bigint, keep_id bigint, shingles binary"
+AGAIN_NAMES = ["id", "start", "words", "hash", "keep_id", "shingles"]
+
+
 def windows_near(docs: DataFrame) -> DataFrame:
-    """``id, start, hash`` of every window of ``docs`` (columns ``id``,
-    ``text``, ``starts``) that begins at most ``WINDOW`` words from one of the
-    ``starts``."""
+    """The windows of ``docs`` (columns ``id``, ``text``, ``hits``) that begin at
+    most ``WINDOW`` words from a hit: an offered window that several documents
+    have, with its ``start``, the least document that has it and by how many
+    words it is shifted against that one.
+
+    Between two hits that follow each other in the same way in the least
+    document, all words are that document's. Such a stretch comes out as one
+    row with its ``keep_id`` in place of all its windows.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=1 << 20):
             sizes, words = word_hashes(batch.column("text"))
-            begins, starts = np.cumsum(sizes) - sizes, batch.column("starts")
-            doc = np.repeat(np.arange(len(sizes)), np.asarray(pc.list_value_length(starts), np.int64))
-            at = np.asarray(starts.flatten(), np.int64)
-            first, end = np.maximum(at - WINDOW, 0), np.minimum(at + WINDOW, sizes[doc] - WINDOW) + 1
-            fits = first < end
-            change = np.zeros(len(words) + 1, np.int64)
-            np.add.at(change, (begins[doc] + first)[fits], 1)
-            np.add.at(change, (begins[doc] + end)[fits], -1)
-            at = np.flatnonzero(np.cumsum(change))
+            begins, hits, ids = np.cumsum(sizes) - sizes, batch.column("hits"), np.asarray(batch.column("id"))
+            doc = np.repeat(np.arange(len(sizes)), np.asarray(pc.list_value_length(hits), np.int64))
+            at, keep, shift = (np.asarray(hits.flatten().field(n), np.int64) for n in ("start", "keep_id", "shift"))
+
+            def marked(first: np.ndarray, end: np.ndarray, doc: np.ndarray) -> np.ndarray:
+                change = np.zeros(len(words) + 1, np.int64)
+                np.add.at(change, begins[doc] + first, 1)
+                np.add.at(change, begins[doc] + np.maximum(first, end), -1)
+                return np.cumsum(change)[:-1] > 0
+
+            copied = keep != ids[doc]
+            follows = np.append(False, (doc[1:] == doc[:-1]) & (keep[1:] == keep[:-1]) & (shift[1:] == shift[:-1])
+                                & (at[1:] - at[:-1] <= WINDOW))[:len(at)] & copied
+            first = np.flatnonzero(copied & ~follows)
+            last = np.flatnonzero(copied & ~np.append(follows[1:], False)[:len(at)])
+            near = marked(np.maximum(at - WINDOW, 0), np.minimum(at + WINDOW, sizes[doc] - WINDOW) + 1, doc)
+            near &= ~marked(at[first], at[last] + 1, doc[first])
+            if len(first):
+                n = len(first)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[doc[first]]), pa.array(at[first].astype(np.int32)), pa.array((at[last] - at[first] + WINDOW).astype(np.int32)),
+                     pa.nulls(n, pa.int64()), pa.array(keep[first]), pa.nulls(n, pa.binary())], AGAIN_NAMES)
+            at = np.flatnonzero(near)
             doc = np.searchsorted(begins + sizes, at, side="right")
             if len(at):
+                n = len(at)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(doc)), pa.array((at - begins[doc]).astype(np.int32)),
-                     pa.array(Grams(words).between(at, at + WINDOW).view(np.int64))], ["id", "start", "hash"])
+                    [pa.array(ids[doc]), pa.array((at - begins[doc]).astype(np.int32)), pa.array(np.full(n, WINDOW, np.int32)),
+                     pa.array(Grams(words).between(at, at + WINDOW).view(np.int64)), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary())], AGAIN_NAMES)
 
-    return docs.mapInArrow(run, "id bigint, start int, hash bigint")
+    return docs.mapInArrow(run, AGAIN)
 
 
-def _owned(windows: DataFrame) -> DataFrame:
-    """``hash, keep_id`` of the windows that several documents have."""
-    return windows.groupBy("hash").agg(F.min("id").alias("keep_id"), F.max("id").alias("last")).where("keep_id < last").drop("last")
+def _owned(windows: DataFrame, *more) -> tuple[DataFrame, int]:
+    """``hash, keep_id, n`` and ``more`` aggregates of the windows that several
+    documents have, and the number of these windows."""
+    owned = staged(windows.groupBy("hash").agg(F.min("id").alias("keep_id"), F.max("id").alias("last"), F.count("*").alias("n"), *more).where(
+        "keep_id < last").drop("last"))
+    return owned, owned.agg(F.sum("n")).first()[0] or 0
 
 
 def spanning_links(sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
@@ -189,17 +217,21 @@ def spanning_links(sets: list[np.ndarray], similarity: float) -> list[tuple[int,
     return links
 
 
-def paragraph_links(paragraphs: DataFrame, shingles_of, similarity: float) -> DataFrame:
-    """``a, b``: links between the hashes of different paragraphs (columns
-    ``hash, first, bands``, one row each) that connect all near duplicates.
-    ``shingles_of`` gives ``hash, shingles`` of the paragraphs it is handed."""
+def shared_bands(paragraphs: DataFrame) -> DataFrame:
+    """``hash, band, n`` of the paragraphs (columns ``hash, bands``, one row
+    each) that share a band with others, ``n`` in all."""
     banded = paragraphs.select("hash", F.explode("bands").alias("band"))
     # buckets with the same members are compared once
     buckets = banded.groupBy("band").agg(
         F.count("*").alias("n"), F.sum(F.xxhash64("hash").cast("decimal(20,0)")).alias("members"), F.min("hash").alias("lo")).where(
         "n > 1").groupBy("n", "members", "lo").agg(F.min("band").alias("band")).select("band", "n")
-    banded = staged(banded.join(buckets, "band"))
-    shingles = shingles_of(paragraphs.join(banded.select("hash").distinct(), "hash").select("hash", "first"))
+    return staged(banded.join(buckets, "band"))
+
+
+def paragraph_links(banded: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """``a, b``: links between the hashes of different paragraphs that connect
+    all near duplicates. ``banded`` is what :func:`shared_bands` gives and
+    ``shingles`` (``hash, shingles``) has these paragraphs' sets."""
     parts = F.ceil(F.col("n") / BUCKET_ROWS).cast("int")
     met = banded.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("hash"), F.col("parts")).cast("int"))
     # a large bucket is cut in parts, and each two parts meet
@@ -238,8 +270,7 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, similarity: float
     white space; ``keep_id`` is the least document that keeps such a passage.
 
     Every passage of 50 words or more that is repeated word for word is found
-    from its first word to its last,
-    and paragraphs of at least ``min_words`` words whose sets of shingles have
+    from its first word to its last, and paragraphs of at least ``min_words`` words whose sets of shingles have
     at least this Jaccard similarity; repeats of fewer than 25 words don't
     count. Letter case is ignored for A-Z. Repeats within one document stay,
     as do rows without an id; rows that repeat an id are the same document. A
@@ -248,23 +279,28 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, similarity: float
     rows = id_and_text(docs, id_col, text_col).where("id is not null")
     found = staged(units(rows, shingle_words, min_words).drop("shingles"))
     windows = found.where("not whole").select("id", "start", "hash")
-    # a passage ends less than a window from an offered one, so all its windows are near those
-    hits = windows.join(_owned(windows), "hash").groupBy("id").agg(F.collect_set("start").alias("starts"))
-    every = staged(windows_near(rows.join(hits, "id")))
-    copies = every.join(_owned(every), "hash").where("id > keep_id").select("id", "keep_id", "start", F.lit(WINDOW).alias("words"))
+    owned, total = _owned(windows, F.min_by("start", "id").alias("keep_start"))
+    hits = join_by_size(windows, owned, ["hash"], "n", total).groupBy("id").agg(F.array_sort(F.collect_set(F.struct(
+        "start", "keep_id", (F.col("start") - F.col("keep_start")).alias("shift")))).alias("hits"))
 
     paragraphs = found.where("whole")
     distinct = staged(paragraphs.groupBy("hash").agg(
         F.min("id").alias("first"), F.max("id").alias("last"), F.first("bands").alias("bands")))
-
-    def shingles_of(wanted: DataFrame) -> DataFrame:
-        """Read the first document of each wanted paragraph again."""
-        texts = rows.join(wanted.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
-        again = units(texts, shingle_words, min_words, with_shingles=True).select("id", "hash", "shingles")
-        keys = wanted.select(F.col("first").alias("id"), "hash")
-        return staged(again.join(keys, ["id", "hash"], "left_semi").groupBy("hash").agg(F.first("shingles").alias("shingles")))
-
-    clusters = connected_components(paragraph_links(distinct, shingles_of, similarity)).withColumnRenamed("node", "hash")
+    banded = shared_bands(distinct)
+    wanted = distinct.join(banded.select("hash").distinct(), "hash").select(F.col("first").alias("id"), "hash")
+
+    # texts are read again once: a passage ends less than a window from an offered one, so all its windows are near
+    # those; and the first document of each paragraph that shares a band gives its shingles
+    sets = units(rows.join(wanted.select("id").distinct(), "id"), shingle_words, min_words, with_shingles=True)
+    sets = sets.join(wanted, ["id", "hash"], "left_semi").select("id", "start", "words", "hash", F.lit(None).cast("bigint").alias("keep_id"), "shingles")
+    again = staged(windows_near(rows.join(hits, "id")).unionByName(sets))
+    every = again.where("keep_id is null and shingles is null").select("id", "start", "words", "hash")
+    shared, total = _owned(every)
+    ends = join_by_size(every, shared, ["hash"], "n", total).where("id > keep_id")
+    copies = again.where("keep_id is not null").select("id", "keep_id", "start", "words").union(ends.select("id", "keep_id", "start", "words"))
+
+    shingles = again.where("shingles is not null").groupBy("hash").agg(F.first("shingles").alias("shingles"))
+    clusters = connected_components(paragraph_links(banded, shingles, similarity)).withColumnRenamed("node", "hash")
     spread = distinct.select("hash", "first", "last").join(clusters, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
     owners = spread.groupBy("component").agg(F.min("first").alias("keep_id"), F.max("last").alias("last")).where("keep_id < last")
     owned = spread.join(owners.select("component", "keep_id"), "component").select("hash", "keep_id")

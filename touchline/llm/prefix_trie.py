@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.texts import join_by_size
 from touchline.operators.plan import staged
 
 # Two odd bases of the polynomials in a turn's hashes that make up a digest, modulo 2 ** 64.
@@ -34,8 +35,6 @@ WORD = 1 << 64
 # Cells of each of the sketch's two rows: eight for every turn, in this range of bits. It takes 32 MB at most; in
 # tables of more than 17 million turns it is fuller, and more beginnings of one conversation go the exact way.
 LEAST_BITS, MOST_BITS, SLICE_BITS = 13, 27, 20
-# A node or conversation of at least this share of all rows is joined by broadcast: there can be no more than 1 / share.
-HOT_SHARE = 0.001
 SKETCHED_AT_ONCE = 2_000_000
 IDS_IN_CHUNK = 10_000
 NO_ENDS = hashlib.sha256(b"").hexdigest()
@@ -246,15 +245,6 @@ def sketch_of(rows: DataFrame, count: int) -> Sketch:
     return Sketch(bits, dict(whole.collect()))
 
 
-def _joined(rows: DataFrame, table: DataFrame, keys: list[str], size: str, total: int) -> DataFrame:
-    """``rows`` with the columns of their row in ``table``, which every row has.
-    The few keys that make up much of the rows are joined by broadcast."""
-    hot = F.col(size) >= max(2, HOT_SHARE * total)
-    few, many = F.broadcast(table.where(hot)), table.where(~hot)
-    rest = rows.join(F.broadcast(table.where(hot).select(*keys)), keys, "left_anti")
-    return rows.join(few, keys).unionByName(rest.join(many, keys))
-
-
 def _end_hashes(ends: DataFrame) -> DataFrame:
     """``a, b, ends_sha256``: SHA-256 of the ascending ids of each node, joined by
     commas. A node may have very many, so ids become chunks of text before they meet."""
@@ -334,7 +324,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, **colu
     nodes = staged(possible.groupBy("a", "b").agg(
         F.min("id").alias("owner"), F.count("*").alias("n_convs"), F.count_if("last").alias("ends")))
     total = nodes.agg(F.sum("n_convs")).first()[0] or 0
-    paths = staged(_joined(possible, nodes, ["a", "b"], "n_convs", total))
+    paths = staged(join_by_size(possible, nodes, ["a", "b"], "n_convs", total))
 
     # where each conversation's own nodes begin, and whose node is the one before
     own = F.col("owner") == F.col("id")
@@ -347,7 +337,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, **colu
         F.max(F.when(~own, F.struct("depth", "owner")))["owner"].alias("joins"), F.max("leaf").alias("leaf"), F.count("*").alias("steps")))
     parent = F.when(F.col("own_depth") < F.col("depth"), F.col("id")).otherwise(F.col("joins"))
 
-    shared_nodes = _joined(paths, walks, ["id"], "steps", total).groupBy("a", "b").agg(
+    shared_nodes = join_by_size(paths, walks, ["id"], "steps", total).groupBy("a", "b").agg(
         F.min("id").alias("conv_id"), F.min("depth").alias("depth"), F.max(F.when(own, parent)).alias("parent_conv_id"),
         F.count("*").alias("n_convs"), F.count_if(~F.col("last") & (F.col("own_depth") <= F.col("depth") + 1)).alias("n_children"),
         F.count_if("leaf").alias("n_leaves"), F.sum(F.greatest(F.col("own_before") - F.col("before"), zero)).alias("saved_tokens"))

@@ -20,6 +20,8 @@ SLICE_BYTES = 2 << 20
 
 # Rows that Spark hands to Python at once; its default suits narrow rows, not texts.
 BATCH_ROWS = 2_000
+# A key of at least this share of all rows is joined by broadcast: there can be no more than 1 / share of them.
+HOT_SHARE = 0.001
 
 
 def prepare_session(spark: SparkSession) -> None:
@@ -35,6 +37,16 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         docs[id_col].cast("bigint").alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
 
 
+def join_by_size(rows: DataFrame, table: DataFrame, keys: list[str], size: str, total: int) -> DataFrame:
+    """Inner join of ``rows`` with ``table``, which has one row for each key and in
+    ``size`` the number of ``rows`` with it, ``total`` in all. The few keys that
+    make up much of the rows are joined by broadcast, so no task gets all rows of one."""
+    hot = F.col(size) >= max(2, HOT_SHARE * total)
+    few, many = F.broadcast(table.where(hot)), table.where(~hot)
+    rest = rows.join(F.broadcast(table.where(hot).select(*keys)), keys, "left_anti")
+    return rows.join(few, keys).unionByName(rest.join(many, keys))
+
+
 def slices(batches: Iterator[pa.RecordBatch], text_col: str = "text",
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose texts take ``max_bytes`` at most (or
