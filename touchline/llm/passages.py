@@ -135,8 +135,8 @@ def units(docs: DataFrame, shingle_words: int, min_words: int, with_shingles: bo
     return docs.mapInArrow(run, UNIT)
 
 
-AGAIN = "id bigint, start int, words int, hash bigint, keep_id bigint, shingles binary"
-AGAIN_NAMES = ["id", "start", "words", "hash", "keep_id", "shingles"]
+AGAIN = "kind string, id bigint, start int, words int, hash bigint, keep_id bigint, shingles binary"
+AGAIN_NAMES = ["kind", "id", "start", "words", "hash", "keep_id", "shingles"]
 
 
 def windows_near(docs: DataFrame) -> DataFrame:
@@ -173,14 +173,14 @@ def windows_near(docs: DataFrame) -> DataFrame:
             if len(first):
                 n = len(first)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[doc[first]]), pa.array(at[first].astype(np.int32)), pa.array((at[last] - at[first] + WINDOW).astype(np.int32)),
+                    [pa.array(["copied"] * n), pa.array(ids[doc[first]]), pa.array(at[first].astype(np.int32)), pa.array((at[last] - at[first] + WINDOW).astype(np.int32)),
                      pa.nulls(n, pa.int64()), pa.array(keep[first]), pa.nulls(n, pa.binary())], AGAIN_NAMES)
             at = np.flatnonzero(near)
             doc = np.searchsorted(begins + sizes, at, side="right")
             if len(at):
                 n = len(at)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[doc]), pa.array((at - begins[doc]).astype(np.int32)), pa.array(np.full(n, WINDOW, np.int32)),
+                    [pa.array(["window"] * n), pa.array(ids[doc]), pa.array((at - begins[doc]).astype(np.int32)), pa.array(np.full(n, WINDOW, np.int32)),
                      pa.array(Grams(words).between(at, at + WINDOW).view(np.int64)), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary())], AGAIN_NAMES)
 
     return docs.mapInArrow(run, AGAIN)
@@ -292,14 +292,15 @@ def repeated_passages(docs: DataFrame, shingle_words: int = 5, similarity: float
     # texts are read again once: a passage ends less than a window from an offered one, so all its windows are near
     # those; and the first document of each paragraph that shares a band gives its shingles
     sets = units(rows.join(wanted.select("id").distinct(), "id"), shingle_words, min_words, with_shingles=True)
-    sets = sets.join(wanted, ["id", "hash"], "left_semi").select("id", "start", "words", "hash", F.lit(None).cast("bigint").alias("keep_id"), "shingles")
+    sets = sets.join(wanted, ["id", "hash"], "left_semi").select(
+        F.lit("paragraph").alias("kind"), "id", "start", "words", "hash", F.lit(None).cast("bigint").alias("keep_id"), "shingles")
     again = staged(windows_near(rows.join(hits, "id")).unionByName(sets))
-    every = again.where("keep_id is null and shingles is null").select("id", "start", "words", "hash")
+    every = again.where("kind = 'window'").select("id", "start", "words", "hash")
     shared, total = _owned(every)
     ends = join_by_size(every, shared, ["hash"], "n", total).where("id > keep_id")
-    copies = again.where("keep_id is not null").select("id", "keep_id", "start", "words").union(ends.select("id", "keep_id", "start", "words"))
+    copies = again.where("kind = 'copied'").select("id", "keep_id", "start", "words").union(ends.select("id", "keep_id", "start", "words"))
 
-    shingles = again.where("shingles is not null").groupBy("hash").agg(F.first("shingles").alias("shingles"))
+    shingles = again.where("kind = 'paragraph'").groupBy("hash").agg(F.first("shingles").alias("shingles"))
     clusters = connected_components(paragraph_links(banded, shingles, similarity)).withColumnRenamed("node", "hash")
     spread = distinct.select("hash", "first", "last").join(clusters, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
     owners = spread.groupBy("component").agg(F.min("first").alias("keep_id"), F.max("last").alias("last")).where("keep_id < last")

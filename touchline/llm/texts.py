@@ -18,8 +18,8 @@ from touchline.session import ship_package
 SLICE_BYTES = 2 << 20
 
 
-# Rows that Spark hands to Python at once; its default suits narrow rows, not texts.
-BATCH_ROWS = 2_000
+# Rows that Spark hands to Python, and reads from Parquet, at once; its defaults suit narrow rows, not texts.
+BATCH_ROWS, READ_ROWS = 2_000, 1_000
 # A key of at least this share of all rows is joined by broadcast: there can be no more than 1 / share of them.
 HOT_SHARE = 0.001
 
@@ -28,6 +28,7 @@ def prepare_session(spark: SparkSession) -> None:
     """Make the package importable in the workers and keep text batches small."""
     ship_package(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(READ_ROWS))
 
 
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
