@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.plan import output_root
-from touchline.plans import backup, detail, dimensions, history, live, refresh, reports, team_stats, warehouse
+from touchline.plans import backup, detail, dimensions, forecast, history, live, refresh, reports, team_stats, warehouse
 from touchline.session import ship_package
 from touchline.sources.tables import Feeds
 from touchline.streaming import live as streams
@@ -433,6 +433,16 @@ def refresh_warehouse(spark, folder):
     return warehouse.audit(spark, root)
 
 
+def gameweek_points_forecast(spark, folder):
+    """Forecast points of every player for the live season's gameweeks and the next one."""
+    return _cols(forecast.live_forecast(_feeds(spark, folder)), "comp_id gw_id player_id predicted actual")
+
+
+def points_forecast_error(spark, folder):
+    """Error of the points forecast beside that of the plain mean."""
+    return forecast.forecast_error(forecast.live_forecast(_feeds(spark, folder)))
+
+
 def warehouse_csv_export(spark, folder):
     """Every warehouse table exported as a CSV folder; rows written per table."""
     f = _feeds(spark, folder)
