@@ -160,11 +160,6 @@ def fold_accents(c) -> Column:
     return _fold_udf(_col(c))
 
 
-def fold_text(text):
-    """Plain-Python twin of :func:`fold_accents` for small helpers."""
-    return _fold(text)
-
-
 def season_of_date(date, style: str = "short") -> Column:
     """Season of a date; a season starts in August. ``short`` gives
     '2025-26', ``long`` gives '2025-2026'."""
