@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from touchline.functions import similarity as sim
-from touchline.operators.matching import best_match, similarity_pairs
+from touchline.operators.matching import best_match, similarity_join, similarity_pairs
 
 
 def dp_lcs(a, b):
@@ -96,6 +96,31 @@ def test_best_match_reports_best_candidate_below_cutoff(spark):
     assert out["Zzz"][1] == 0.0 and out["Zzz"][0] == 1
 
 
+def test_letter_keys_find_every_pair_whose_whole_names_reach_a_score():
+    names = _random_names(200, 11) + ["x", "xy", "ab " * 3 + "c" * 190, "ab " + "c" * 240, "c" * 130]
+    for t in (90, 70, 30, 5, 1e-6):
+        keys = {n: set(sim.letter_keys(sorted(set(n.split())), t)) for n in names}
+        for a, b in itertools.combinations(names, 2):
+            # without shared words the score compares the whole names
+            if not set(a.split()) & set(b.split()) and sim.token_set_score(a, b, sim.RAW) >= t:
+                assert keys[a] & keys[b], (a, b, t)
+
+
+def test_nearest_name_without_cutoff_equals_brute_force(spark):
+    names, asked = _random_names(120, 3), _random_names(60, 4) + ["", "0", "de 77", "a b c d e f g h i j k l pes"]
+    dim = [(1, i, n) for i, n in enumerate(names)] + [(1, 500, names[5]), (1, 501, None), (2, 7, "other"), (2, 8, " ")]
+    queries = [(c, n) for n in asked for c in (1, 2, 3)] + [(1, None)]
+    for profile in (sim.RAW, sim.PROCESSED):
+        found = best_match(
+            spark.createDataFrame(queries, "comp_id BIGINT, q STRING"), "q",
+            spark.createDataFrame(dim, "comp_id BIGINT, player_id BIGINT, name STRING"), "name", "player_id", ["comp_id"],
+            90, profile, keep_below=True).collect()
+        want = {(c, n): min((-sim.token_set_score(n, d, profile), i, d) for g, i, d in dim if g == c and d is not None)
+                for n in asked for c in (1, 2)}
+        assert {(r.comp_id, r.q): (-r._score, r._match_id, r._match_name) for r in found} == want
+        assert len(found) == len(want)
+
+
 def test_low_threshold_pairs_precision_and_recall(spark, data_dir):
     import pandas as pd
 
@@ -124,3 +149,20 @@ def test_names_with_many_tokens_are_still_matched(spark):
     df = spark.createDataFrame([(1, n) for n in names], "comp_id BIGINT, name STRING")
     got = {(r.name_a, r.name_b) for r in similarity_pairs(df, "name", ["comp_id"], 90, sim.RAW).collect()}
     assert got == _brute_force(names, 90, sim.RAW)
+
+
+def test_long_names_equal_brute_force(spark):
+    rng = random.Random(8)
+    words = _random_names(40, 9)
+    # made-up names of many words, each with a copy that lacks or misspells a few
+    names = [" ".join(rng.sample(words, rng.randint(4, 9))) for _ in range(40)]
+    names += [" ".join(w + rng.choice(["", "", "", "s"]) for w in n.split() if rng.random() > 0.1) for n in names]
+    names = sorted({n for n in names if n})
+    assert sum(sim.token_count(n, sim.RAW) > sim.MAX_TOKENS for n in names) > 20
+    df = spark.createDataFrame([(1, n) for n in names], "comp_id BIGINT, name STRING")
+    for threshold, profile in ((90, sim.RAW), (93, sim.PROCESSED)):
+        pairs = similarity_pairs(df, "name", ["comp_id"], threshold, profile).collect()
+        truth = _brute_force(names, threshold, profile)
+        assert {(r.name_a, r.name_b) for r in pairs} == truth and len(pairs) == len(truth)
+    joined = similarity_join(df, df, "name", "name", ["comp_id"], 90).collect()
+    assert {(r._l, r._r) for r in joined if r._l < r._r} == _brute_force(names, 90, sim.RAW)

@@ -26,13 +26,15 @@ cover the three terms of the score:
   one must appear unchanged, within ``d`` positions, in the longer rest.
 
 Both filters are exact: every pair scoring at least the threshold shares a
-key. The functions here are small per-row helpers; the joins, deduplication
+key. Their keys grow fast with the number of tokens and with falling
+thresholds, where :func:`letter_keys` serve instead. The functions here are small per-row helpers; the joins, deduplication
 and ranking run in Spark (see ``touchline.operators.matching``).
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from itertools import combinations
 
 PROCESSED = "processed"
@@ -137,7 +139,8 @@ def _context_len(shared: str, rest_len: int) -> int:
     return rest_len + (len(shared) + 1 if shared else 0)
 
 
-MAX_TOKENS = 10
+# Each token more gives a name about four times as many blocking keys.
+MAX_TOKENS = 5
 
 
 def token_count(name, profile: str) -> int:
@@ -151,10 +154,9 @@ def blocking_keys(name, threshold: float, profile: str, role: str,
                   max_tokens: int = MAX_TOKENS):
     """Join keys of one name; ``role`` is ``index`` or ``probe``.
 
-    Two names that reach the threshold share a key. A name with more than
-    ``max_tokens`` distinct tokens would need too many subsets; it indexes
-    the single key ``L`` instead, which every name probes, so such (rare)
-    names are compared with their whole group and stay exact.
+    Two names that reach the threshold share a key, unless one has more than
+    ``max_tokens`` distinct tokens: such a name would need too many subsets
+    and has no keys here.
     """
     if name is None:
         return []
@@ -164,9 +166,9 @@ def blocking_keys(name, threshold: float, profile: str, role: str,
         return []
     t = effective_threshold(threshold, profile)
     full_len = len(" ".join(tokens))
-    keys: list[str] = ["L"] if role == "probe" else []
+    keys: list[str] = []
     if len(tokens) > max_tokens:
-        return ["L"]
+        return keys
     subsets = [c for k in range(len(tokens) + 1) for c in combinations(tokens, k)]
     for subset in subsets:
         shared = " ".join(subset)
@@ -206,3 +208,33 @@ def blocking_keys(name, threshold: float, profile: str, role: str,
                     for pos in range(first, last + 1):
                         keys.append("E\x1f%s\x1f%d\x1f%d\x1f%s" % (shared, n, i, rest[pos:pos + length]))
     return sorted(set(keys))
+
+
+# Letters from rare to frequent in names; others count as rarer. Any order gives the same pairs.
+LETTER_ORDER = "qxjzwvkfpgbyhmcdutlsnoirea "
+# Texts with more letters have keys of one letter in place of two, so that keys don't grow with the square.
+WIDE = 200
+
+
+def _letters(tokens: list[str]) -> list[str]:
+    """The letters of the joined tokens, equal ones numbered, the rarest first."""
+    found = [(-i, LETTER_ORDER.find(ch), ch) for ch, n in Counter(" ".join(tokens)).items() for i in range(n)]
+    return [f"{ch}{-i}" for i, _, ch in sorted(found)]
+
+
+def letter_keys(tokens: list[str], t: float) -> list[str]:
+    """Keys of a name's distinct tokens, one of which it shares with every name
+    for which ``r(A, B)`` reaches ``t > 0``, whatever the number of tokens.
+
+    Such names have at least the share ``t / (200 - t)`` of either one's letters
+    in common. So they share one of the rarest letters, as many as may be
+    missing and one more, and with yet another one they share two of them.
+    """
+    letters = _letters(tokens) if tokens else []
+    share = t / (200.0 - t)
+    common = max(1, math.ceil(len(letters) * share - 1e-9))
+    spare = len(letters) - common
+    keys = letters[:spare + 1] if common < 2 or len(letters) > WIDE * share else []
+    if len(letters) <= WIDE and WIDE * share > 1:
+        keys = keys + [a + b for a, b in combinations(letters[:spare + 2], 2)]
+    return keys

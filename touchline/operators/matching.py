@@ -5,21 +5,27 @@ Names are scored with the token-set score of
 on blocking keys, never from a product of the inputs, and only distinct names
 are scored, so the Python work grows with the number of distinct names and
 their true neighbours rather than with the rows that carry them.
+
+Names of many words, and searches for the nearest name however low its score,
+use keys of what two names must have in common to reach a score: a rare word
+or rare letters.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.functions import similarity as sim
-from touchline.operators.plan import broadcast_if_small, materialize
-
+from touchline.operators.plan import materialize, staged
 
 _KEYS_TYPE = T.StructType([T.StructField("index", T.ArrayType(T.StringType())),
-                           T.StructField("probe", T.ArrayType(T.StringType()))])
+                           T.StructField("probe", T.ArrayType(T.StringType())),
+                           T.StructField("long", T.BooleanType())])
+# How far the score falls from one search for the nearest name to the next.
+SCORE_STEP = 20.0
 
 
 def _keys_udf(threshold: float, profile: str):
@@ -28,7 +34,19 @@ def _keys_udf(threshold: float, profile: str):
     def keys(names: pd.Series) -> pd.DataFrame:
         idx = names.map(lambda n: sim.blocking_keys(n, threshold, profile, "index"))
         prb = names.map(lambda n: sim.blocking_keys(n, threshold, profile, "probe"))
-        return pd.DataFrame({"index": idx, "probe": prb})
+        long = names.map(lambda n: sim.token_count(n, profile) > sim.MAX_TOKENS)
+        return pd.DataFrame({"index": idx, "probe": prb, "long": long})
+
+    return keys
+
+
+def _shared_keys_udf(t: float, profile: str):
+    """Distinct words and letter keys of each name."""
+
+    @F.pandas_udf("words array<string>, letters array<string>")
+    def keys(names: pd.Series) -> pd.DataFrame:
+        words = names.map(lambda n: sorted(set(sim.prepare(n, profile).split())))
+        return pd.DataFrame({"words": words, "letters": words.map(lambda w: sim.letter_keys(w, t))})
 
     return keys
 
@@ -54,6 +72,44 @@ def _keyed(keyed: DataFrame, group_cols, name_col, role) -> DataFrame:
     return keyed.select(*group_cols, name_col, F.explode("_k." + role).alias("_key"))
 
 
+def overlapping_names(left: DataFrame, right: DataFrame, group_cols: list[str], threshold: float,
+                      profile: str = sim.RAW) -> DataFrame:
+    """Candidate pairs ``group_cols, _l, _r`` of the distinct names ``_n`` of two
+    tables: all that can reach a threshold above 0, and some that don't.
+
+    Either the letters of both names agree well enough, or the shared words
+    make up most of one name. Then one of that name's rarest words is shared,
+    of which it needs only so many that the others are too short to suffice.
+    """
+    t = sim.effective_threshold(threshold, profile)
+    keys = _shared_keys_udf(t, profile)
+    sides = [staged(x.select(*group_cols, "_n", keys("_n").alias("_k"))) for x in (left, right)]
+    letters, words = ([x.select(*group_cols, "_n", F.explode(f"_k.{kind}").alias("_key")) for x in sides]
+                      for kind in ("letters", "words"))
+    seen = words[0].union(words[1]).groupBy(*group_cols, "_key").agg(F.count("*").alias("_seen"))
+    name = Window.partitionBy(*group_cols, "_n")
+    rarer = name.orderBy("_seen", "_key").rowsBetween(Window.unboundedPreceding, -1)
+    size = F.length("_key") + 1
+    rare = [
+        x.join(seen, [*group_cols, "_key"])
+        .withColumn("_rarer", F.coalesce(F.sum(size).over(rarer), F.lit(0))).withColumn("_all", F.sum(size).over(name))
+        .where(F.col("_rarer") <= F.col("_all") * (1 - t / (200.0 - t)) + 1e-6)
+        .select(*group_cols, "_n", "_key")
+        for x in words
+    ]
+    pairs = [a.withColumnRenamed("_n", "_l").join(b.withColumnRenamed("_n", "_r"), [*group_cols, "_key"])
+             .select(*group_cols, "_l", "_r").distinct()
+             for a, b in (letters, (rare[0], words[1]), (words[0], rare[1]))]
+    return pairs[0].union(pairs[1]).union(pairs[2]).distinct()
+
+
+def _long_names(keyed: DataFrame, group_cols, name_col) -> DataFrame | None:
+    """Names with too many words for the usual keys, if there are any."""
+    if not keyed.agg(F.max("_k.long")).first()[0]:
+        return None
+    return keyed.where("_k.long").select(*group_cols, F.col(name_col).alias("_n"))
+
+
 def similarity_pairs(names: DataFrame, name_col: str, group_cols: list[str], threshold: float,
                      profile: str = sim.RAW) -> DataFrame:
     """All unordered pairs of distinct names in a group scoring >= threshold.
@@ -67,6 +123,10 @@ def similarity_pairs(names: DataFrame, name_col: str, group_cols: list[str], thr
     idx = index.select(*group_cols, "_key", F.col(name_col).alias("_x"))
     prb = probe.select(*group_cols, "_key", F.col(name_col).alias("_y"))
     pairs = idx.join(prb, [*group_cols, "_key"]).select(*group_cols, "_x", "_y")
+    long = _long_names(keyed, group_cols, name_col)
+    if long:
+        every = distinct.select(*group_cols, F.col(name_col).alias("_n"))
+        pairs = pairs.union(overlapping_names(long, every, group_cols, threshold, profile))
     cand = (
         pairs.where(F.col("_x") != F.col("_y"))
         .select(*group_cols,
@@ -98,43 +158,52 @@ def similarity_join(left: DataFrame, right: DataFrame, left_name: str, right_nam
             parts.append(j.select(*group_cols, F.col("_a").alias("_l"), F.col("_b").alias("_r")))
         else:
             parts.append(j.select(*group_cols, F.col("_b").alias("_l"), F.col("_a").alias("_r")))
-    cand = parts[0].unionByName(parts[1]).distinct()
-    scored = cand.withColumn("score", score_udf(profile)("_l", "_r"))
+    cand = parts[0].unionByName(parts[1])
+    for keyed, pair in ((lk, lambda long: (long, rnames)), (rk, lambda long: (lnames, long))):
+        long = _long_names(keyed, group_cols, "_n")
+        if long:
+            cand = cand.unionByName(overlapping_names(*pair(long), group_cols, threshold, profile))
+    scored = cand.distinct().withColumn("score", score_udf(profile)("_l", "_r"))
     return scored.where(F.col("score") >= F.lit(float(threshold)))
 
 
 def best_match(queries: DataFrame, query_name: str, dim: DataFrame, dim_name: str, dim_id: str,
                group_cols: list[str], threshold: float, profile: str = sim.RAW,
-               keep_below: bool = False, residual_limit: int = 1_000_000) -> DataFrame:
+               keep_below: bool = False) -> DataFrame:
     """Best dimension candidate per distinct query name.
 
     Returns ``group_cols, query_name, _match_id, _match_name, _score``: the
     highest score, then the smallest id. With ``keep_below`` the best candidate
-    is reported even under the threshold. Names with no candidate at the
-    threshold are then compared against the dimension rows of their own group
-    only: the (small) set of unresolved names is broadcast to the partitioned
-    dimension when its size allows, and the best candidate is reduced with a
-    map-side partial aggregate, so no group is gathered into one task.
+    is reported even under the threshold. Names without one at the threshold
+    are searched again at lower and lower scores; all candidates that reach a
+    score are found before those below it, so the first ones found hold the
+    best. A name that has nothing in common with its group scores 0 with all
+    of it and gets the smallest id.
     """
     q = queries.select(*group_cols, F.col(query_name).alias("_q")).where("_q IS NOT NULL").distinct()
     d = dim.select(*group_cols, F.col(dim_name).alias("_d"), F.col(dim_id).alias("_id")).where("_d IS NOT NULL")
-    pairs = similarity_join(q, d, "_q", "_d", group_cols, threshold, profile)
-    # several ids can carry one name: each (name, id) pair scores the same
-    pairs = pairs.join(d.withColumnRenamed("_d", "_r"), [*group_cols, "_r"]).select(
-        *group_cols, F.col("_l").alias("_q"), "_id", F.col("_r").alias("_d"), "score")
-    best_struct = F.min(F.struct(F.negative("score").alias("ns"), "_id", "_d")).alias("_b")
-    best = pairs.groupBy(*group_cols, "_q").agg(best_struct)
+
+    def best_of(pairs: DataFrame) -> DataFrame:
+        # several ids can carry one name: each (name, id) pair scores the same
+        return pairs.join(d.withColumnRenamed("_d", "_r"), [*group_cols, "_r"]).groupBy(
+            *group_cols, F.col("_l").alias("_q")).agg(
+            F.min(F.struct(F.negative("score").alias("ns"), "_id", F.col("_r").alias("_d"))).alias("_b"))
+
+    best = best_of(similarity_join(q, d, "_q", "_d", group_cols, threshold, profile))
     if keep_below:
-        best = materialize(best)
-        unresolved = q.join(best, [*group_cols, "_q"], "left_anti")
-        small = broadcast_if_small(unresolved, residual_limit)
-        near = (
-            d.join(small, list(group_cols))
-            .withColumn("score", score_udf(profile)("_q", "_d"))
-            .groupBy(*group_cols, "_q")
-            .agg(best_struct)
-        )
-        best = best.unionByName(near)
+        best = staged(best)
+        names = d.select(*group_cols, F.col("_d").alias("_n")).distinct()
+        level, lowest = float(threshold), 1.0 if profile == sim.PROCESSED else 1e-6
+        rest = staged(q.join(best, [*group_cols, "_q"], "left_anti"))
+        while level > lowest and not rest.isEmpty():
+            level = max(level - SCORE_STEP, lowest)
+            near = overlapping_names(rest.withColumnRenamed("_q", "_n"), names, group_cols, level, profile)
+            scored = near.withColumn("score", score_udf(profile)("_l", "_r")).where(F.col("score") >= level)
+            found = staged(best_of(scored))
+            best = best.unionByName(found)
+            rest = staged(rest.join(found, [*group_cols, "_q"], "left_anti"))
+        first = d.groupBy(*group_cols).agg(F.min(F.struct(F.lit(0.0).alias("ns"), "_id", "_d")).alias("_b"))
+        best = best.unionByName(rest.join(first, list(group_cols)))
     return best.select(
         *group_cols,
         F.col("_q").alias(query_name),
