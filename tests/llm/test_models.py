@@ -1,6 +1,7 @@
 """Vector search, shards, language model and toxicity."""
 
 import math
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -60,6 +61,26 @@ def test_small_groups_stay_whole_beside_a_large_one_and_in_full_shards(spark):
         assert len(shards.get("same", ())) <= 3
 
 
+def test_documents_follow_their_neighbours_within_quotas(spark):
+    # 300 groups of 2 to 5 and many single documents; sizes and checksums as stated
+    rows = [(g * 10 + i, f"text é {g}") for g in range(300) for i in range(2 + g % 4)] + [(5000 + i, f"single {i}") for i in range(900)]
+    table = spark.createDataFrame([*rows, (9000, None), (9001, "")], "doc_id bigint, text string")
+    found, shards = sharding.shard_documents(table, 8).collect(), {}
+    texts = dict(rows)
+    for r in found:
+        text = texts.get(r.id, "").encode()
+        assert (r.size, r.text_crc32) == (len(text) + 1, zlib.crc32(text))
+        shards.setdefault(text, set()).add(r.shard)
+    assert len(found) == len(rows) + 2 and all(len(s) == 1 for s in shards.values())
+    counts = Counter(r.shard for r in found).values()
+    assert len(counts) == 8 and max(counts) - min(counts) <= 1
+    groups = spark.createDataFrame([(i, 3, [2, 1, 0]) for i in range(20)], "grp bigint, members bigint, votes array<bigint>")
+    joined, rest, room = sharding.follow_neighbours(groups, [16, 16, 40], 60)
+    placed = Counter(r.shard for r in joined.collect())
+    assert placed[0] == placed[1] == 4 and room == [4, 4, 40 - 3 * placed[2]]  # most votes first, then where there is room
+    assert sum(placed.values()) + rest.count() == 20
+
+
 def test_shard_plan_swaps_groups_to_make_room():
     held, cut = sharding.plan_shards({5: 2, 4: 3, 2: 1}, [12, 12])  # 5 + 5 + 2 and 4 + 4 + 4
     assert not cut and all(sum(size * n[i] for size, n in held.items()) == 12 for i in (0, 1))

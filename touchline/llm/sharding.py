@@ -1,10 +1,16 @@
 """Balanced shards that keep equal documents together.
 
-Groups of equal documents are placed whole, the largest first, and swapped
-between shards where the last ones find no room. A group larger than a shard
-fills what the others leave, and single documents fill the rest, so the shards'
-row counts differ by one at most. Only the number of groups of each size
-reaches the driver; groups and rows are placed by DataFrame operations.
+Linked documents move to their neighbours' shards by balanced label
+propagation: every document starts in a shard by hash, and in each round those
+still apart move to the shard where most of their neighbours are and that has
+room, up to the shard's quota. Equal documents are all each other's neighbours,
+so the votes of a group are counted once instead of along each link.
+
+The few groups that take much of a shard are placed before, and groups that the
+quotas turned away after, both by size: the largest first, swapped between
+shards where the last ones find no room. Single documents fill the rest, so the
+shards' row counts differ by one at most. Only row counts by shard and the
+number of groups of each size reach the driver.
 """
 
 from __future__ import annotations
@@ -20,6 +26,9 @@ from touchline.operators.plan import checkpoint_dir, staged
 
 # Rows that one window of the numbering sorts, on average.
 WINDOW_ROWS = 200_000
+# Rounds of label propagation, and the part of a shard that it leaves for groups turned away;
+# groups larger than that part are placed before it.
+ROUNDS, SPARE = 4, 8
 
 
 def numbered(rows: DataFrame, by: str, key: str, total: int, out: str) -> DataFrame:
@@ -110,14 +119,16 @@ def _shard_of(number: str, ends: str):
     return F.expr(f"size(filter({ends}, e -> e <= {number}))")
 
 
-def place_groups(rows: DataFrame, groups: DataFrame, room: list[int], total: int) -> DataFrame:
-    """``row, shard`` of the rows (columns ``row, grp``) whose group is in
-    ``groups`` (columns ``grp, members``). Shard i takes at most ``room[i]``
-    rows; together they must have room for all."""
-    spark = rows.sparkSession
+def place_by_size(groups: DataFrame, room: list[int], total: int) -> tuple[DataFrame, list[int]]:
+    """``grp, shard, row_ends`` of ``groups`` (columns ``grp, members``), and
+    the room that they leave. Shard i takes at most ``room[i]`` rows; together
+    they must have room for all. ``row_ends`` is null unless the group is cut:
+    then it says where each shard's part ends."""
+    spark = groups.sparkSession
     # n different sizes take n * n / 2 rows at least, so there are few
     sizes = {r["members"]: r["count"] for r in groups.groupBy("members").count().collect()}
     held, cut = plan_shards(sizes, room)
+    left = [free - sum(size * n[i] for size, n in held.items()) - sum(n[i] for _, n in cut) for i, free in enumerate(room)]
     whole = [(size, list(accumulate(n))) for size, n in held.items()]
     after, torn = {size: ends[-1] for size, ends in whole}, []
     for size, n in cut:
@@ -125,12 +136,40 @@ def place_groups(rows: DataFrame, groups: DataFrame, room: list[int], total: int
         after[size] += 1
     by_size = spark.createDataFrame(whole, "members bigint, ends array<bigint>")
     by_group = spark.createDataFrame(torn, "members bigint, n bigint, row_ends array<bigint>")
-    known = numbered(groups, "members", "grp", total, "n").join(F.broadcast(by_size), "members").join(
-        F.broadcast(by_group), ["members", "n"], "left").select("grp", _shard_of("n", "ends").alias("shard"), "row_ends")
-    members = staged(rows.select("row", "grp").join(known, "grp"))
-    pieces = numbered(members.where("row_ends is not null").drop("shard"), "grp", "row", total, "n")
-    return members.where("row_ends is null").select("row", "shard").union(
-        pieces.select("row", _shard_of("n", "row_ends").alias("shard")))
+    return numbered(groups, "members", "grp", total, "n").join(F.broadcast(by_size), "members").join(
+        F.broadcast(by_group), ["members", "n"], "left").select("grp", _shard_of("n", "ends").alias("shard"), "row_ends"), left
+
+
+def follow_neighbours(groups: DataFrame, room: list[int], total: int) -> tuple[DataFrame, DataFrame, list[int]]:
+    """Rounds of label propagation over ``groups`` (columns ``grp, members,
+    votes``, the last with the members in each shard).
+
+    Returns ``grp, shard`` of the groups that came together, the groups that
+    no quota let in, and the room left.
+    """
+    quota, room, settled = [free - free // SPARE for free in room], list(room), []
+    windows = 1 + total // WINDOW_ROWS
+    for _ in range(ROUNDS):
+        free = F.array(*(F.lit(n).cast("bigint") for n in quota))
+        # most neighbours, then most room
+        wish = F.array_max(F.transform("votes", lambda votes, shard: F.struct(
+            F.when(F.get(free, shard) >= F.col("members"), votes).otherwise(-1).alias("votes"),
+            F.get(free, shard).alias("free"), shard.alias("shard"))))
+        queue = Window.partitionBy("wish.shard", F.pmod(F.xxhash64("grp"), F.lit(windows))).orderBy(
+            F.col("wish.votes") < 0, "members", "grp").rowsBetween(Window.unboundedPreceding, 0)
+        let_in = (F.col("wish.votes") >= 0) & (F.col("queued") <= F.floor(F.col("wish.free") / windows))
+        moved = staged(groups.withColumn("wish", wish).withColumn("queued", F.sum("members").over(queue)).select(
+            "grp", "members", "votes", F.when(let_in, F.col("wish.shard")).alias("shard")))
+        taken = {r["shard"]: r["rows"] for r in moved.groupBy("shard").agg(F.sum("members").alias("rows")).collect()}
+        groups = moved.where("shard is null").drop("shard")
+        settled.append(moved.where("shard is not null").select("grp", "shard"))
+        waiting = taken.pop(None, 0)
+        for shard, rows in taken.items():
+            quota[shard] -= rows
+            room[shard] -= rows
+        if not waiting or not taken:
+            break
+    return reduce(DataFrame.union, settled), groups, room
 
 
 def shard_documents(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -139,8 +178,8 @@ def shard_documents(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", te
     Documents with equal texts are linked. ``size`` is the text's UTF-8 bytes
     plus one (null: no bytes), ``slot`` numbers a shard's rows from 0. Row
     counts differ by one at most, whatever the groups. A group is cut only if
-    it is larger than a shard or no swap makes room for it. Repeated rows and rows without an id each count as a
-    document. An empty table gives no rows.
+    it is larger than a shard or no swap makes room for it. Repeated rows and
+    rows without an id each count as a document. An empty table gives no rows.
     """
     checkpoint_dir(docs.sparkSession)
     text = F.coalesce(docs[text_col], F.lit(""))
@@ -150,10 +189,19 @@ def shard_documents(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", te
         F.unhex(F.sha2(text, 256)).alias("grp")))
     total = rows.count()
     full = [total // shards + (i < total % shards) for i in range(shards)]
-    groups = staged(rows.groupBy("grp").agg(F.count("*").alias("members")).where("members > 1"))
-    placed = staged(place_groups(rows, groups, full, total))
-    held = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
-    ends = [sum(full[:i + 1]) - sum(held.get(j, 0) for j in range(i + 1)) for i in range(shards)]
+    start = F.pmod(F.xxhash64("row"), F.lit(shards))
+    votes = F.array(*(F.count_if(start == i) for i in range(shards)))
+    groups = staged(rows.groupBy("grp").agg(F.count("*").alias("members"), votes.alias("votes")).where("members > 1"))
+    large = F.col("members") > full[-1] // SPARE
+    first, room = place_by_size(groups.where(large).drop("votes"), full, total)
+    joined, rest, room = follow_neighbours(groups.where(~large), room, total)
+    last, room = place_by_size(rest.drop("votes"), room, total)
+    known = first.union(last).unionByName(joined, allowMissingColumns=True)
+    members = staged(rows.select("row", "grp").join(known, "grp"))
+    pieces = numbered(members.where("row_ends is not null").drop("shard"), "grp", "row", total, "n")
+    placed = members.where("row_ends is null").select("row", "shard").union(
+        pieces.select("row", _shard_of("n", "row_ends").alias("shard")))
+    ends = list(accumulate(room))
     single = numbered(rows.join(placed, "row", "left_anti").select("row", F.lit(0).alias("all")), "all", "row", total, "n")
     filled = reduce(lambda column, end: column + (F.col("n") >= end).cast("int"), ends[:-1], F.lit(0))
     shard = staged(placed.union(single.select("row", filled.alias("shard"))))
