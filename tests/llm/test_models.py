@@ -124,6 +124,25 @@ def test_scores_count_pairs_seen_once(spark):
     assert score[3] < score[2]
 
 
+def test_probabilities_after_a_word_add_up_to_one(spark):
+    # "a" is followed by b three times, which counts as two, by c and by the end
+    train = ["a b"] * 3 + ["a c", "a"]
+    texts = [*train, "a a", "a unseen"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    score = {r.id: r.score for r in language_model.score_texts(table, F.col("doc_id") < len(train)).collect()}
+    counts = Counter(w for t in train for w in [*t.split(), None])
+    alone = lambda w: (counts[w] + 0.1) / (sum(counts.values()) + 0.1 * (len(counts) + 1))
+    mixed = lambda w, share: share / 2 + alone(w) / 2
+    first = math.log10(mixed("a", 1))
+    after = {"b": mixed("b", 2 / 4), "c": mixed("c", 1 / 4), None: mixed(None, 1 / 4), "a": mixed("a", 0), "unseen": mixed("unseen", 0)}
+    assert math.isclose(sum(after.values()), 1)
+    ends = {"b": mixed(None, 1), "c": mixed(None, 1), "a": after[None], "unseen": alone(None)}
+    for i, text in enumerate(texts):
+        second = text.split()[1:]
+        want = first + (math.log10(after[second[0]] * ends[second[0]]) if second else math.log10(after[None]))
+        assert math.isclose(score[i], want), text
+
+
 def test_toxicity_learns_and_matches_all_cosines(spark, docs, empty):
     # made-up insults for the test
     rows = [(i, f"some words {i} " + ("you blorking snarf" if i % 4 == 0 else "good day"), int(i % 4 == 0)) for i in range(400)]

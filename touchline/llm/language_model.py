@@ -1,8 +1,8 @@
 """Scores of texts under a smoothed word-bigram model of the corpus.
 
 A word's probability after another mixes its share among the words seen there
-with its share in the whole corpus. Word counts are exact. Pair counts live in
-a log-frequency Bloom filter: a pair seen 2^k times or more is entered k + 1
+with its share in the whole corpus. Word counts are exact. Pair counts, and
+what they add up to after each word, come from a log-frequency Bloom filter: a pair seen 2^k times or more is entered k + 1
 times, with the numbers 1 to k + 1, and a lookup asks for 1, 2, ... until one is
 missing. So a pair seen once counts as one.
 The filter is cut into slices by hash range. It grows with the corpus, so
@@ -16,7 +16,7 @@ vocabulary or the whole filter.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,8 @@ RANGE_KEYS = 500_000
 ENTRY_BITS, LOOKUPS = 12, 4
 # Weight of the words seen after the same word.
 PAIR_WEIGHT = 0.5
+# Marks the one block that adds a pair to what follows its first word.
+OWNER = np.uint8(128)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -95,7 +97,7 @@ def _dealt(block: int, keys: np.ndarray, counts: np.ndarray, ranges: int) -> Ite
     ends = np.cumsum(np.bincount(part, minlength=ranges))
     for i, (a, b) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist())):
         if a < b:
-            yield i, block, keys[order[a:b]].tobytes(), counts[order[a:b]].astype(np.uint32).tobytes()
+            yield i, block, keys[order[a:b]].tobytes(), counts[order[a:b]].tobytes()
 
 
 DEALT = "part int, block bigint, keys binary, counts binary"
@@ -106,26 +108,26 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
         [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))], ["part", "block", "keys", "counts"])
 
 
-def _summed(table: pa.Table, kind) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+def _summed(table: pa.Table, kind, count_kind) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
     """Distinct keys of a range, each row's position among them, their counts, and each block's rows."""
     keys = [np.frombuffer(k, kind) for k in table.column("keys").to_pylist()]
-    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table.column("counts").to_pylist()])
+    counts = np.concatenate([np.frombuffer(c, count_kind) for c in table.column("counts").to_pylist()])
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     return distinct, place, np.bincount(place, counts, len(distinct)).astype(np.int64), [len(k) for k in keys]
 
 
-def word_counts(blocks: DataFrame, ranges: int) -> DataFrame:
-    """``part, block, known, counts``: for each block and hash range the corpus
-    counts of the block's words, and the number of words of the range."""
+def word_sums(blocks: DataFrame, of_words: Callable[[dict], np.ndarray], ranges: int) -> DataFrame:
+    """``part, block, known, counts``: for each block and hash range what
+    ``of_words`` gives for the block's words, summed over all blocks, and the
+    number of the range's words with a sum above 0."""
 
     def deal(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                keys, codes, _, train = _open(row)
-                yield _batch(list(_dealt(row["block"], keys, np.bincount(codes[train], minlength=len(keys)), ranges)))
+                yield _batch(list(_dealt(row["block"], np.frombuffer(row["keys"], np.uint64), of_words(row).astype(np.int64), ranges)))
 
     def total(table: pa.Table) -> pa.Table:
-        _, place, sums, sizes = _summed(table, np.uint64)
+        _, place, sums, sizes = _summed(table, np.uint64, np.int64)
         counts = np.split(sums[place], np.cumsum(sizes)[:-1])
         return pa.table({"part": table.column("part"), "block": table.column("block"),
                          "known": pa.array([int((sums > 0).sum())] * len(sizes), pa.int64()),
@@ -142,23 +144,61 @@ def _bits(keys: np.ndarray, level: int, size: int) -> np.ndarray:
     return np.stack([(h + np.uint64(i) * step) % np.uint64(size) for i in range(LOOKUPS)]).astype(np.int64)
 
 
+def _seen(row: dict) -> np.ndarray:
+    """How often the training texts of a block have each of its words."""
+    keys, codes, _, train = _open(row)
+    return np.bincount(codes[train], minlength=len(keys))
+
+
+def _followers(row: dict) -> np.ndarray:
+    """Counts of the pairs that the block owns, summed by their first word."""
+    keys, codes, sizes, _ = _open(row)
+    before, _, levels = _pair_levels(row, keys, codes, sizes)
+    _, first = np.unique(_pairs(keys, codes, np.cumsum(sizes) - sizes), return_index=True)
+    owned = first[levels[first] >= OWNER]
+    return np.bincount(before[owned], _counts(levels[owned]), len(keys))
+
+
+def _counts(levels: np.ndarray) -> np.ndarray:
+    """The counts that levels of the filter stand for."""
+    return np.floor(2.0 ** ((levels & ~OWNER) - 1.0))
+
+
+def _pair_levels(row: dict, keys: np.ndarray, codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token the position of the word before it, where texts start, and the filter's level of the pair."""
+    starts = np.cumsum(sizes) - sizes
+    before = np.concatenate(([0], codes[:-1]))
+    before[starts] = np.flatnonzero(keys == END)[0]
+    pairs, place = np.unique(_pairs(keys, codes, starts), return_inverse=True)
+    found = {x["part"]: x["levels"] for x in row["pairs"]}
+    levels = np.empty(len(pairs), np.uint8)
+    levels[np.argsort((pairs % np.uint64(row["pair_ranges"])).astype(np.int64), kind="stable")] = np.frombuffer(
+        b"".join(found[part] for part in sorted(found)), np.uint8)
+    return before, starts, levels[place]
+
+
 def pair_counts(blocks: DataFrame, ranges: int) -> DataFrame:
     """``part, block, levels``: for each block and hash range the levels of the
-    block's distinct pairs, looked up in the range's slice of the filter."""
+    block's distinct pairs, looked up in the range's slice of the filter. Of
+    the blocks with a pair of the training texts, one has it marked as its own."""
 
     def deal(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 keys, codes, sizes, train = _open(row)
                 pairs, place = np.unique(_pairs(keys, codes, np.cumsum(sizes) - sizes), return_inverse=True)
-                counts = np.bincount(place[train], minlength=len(pairs))
+                counts = np.bincount(place[train], minlength=len(pairs)).astype(np.uint32)
                 # within a range, 32 further bits tell pairs apart
                 yield from (_batch([(part, block, (np.frombuffer(k, np.uint64) >> np.uint64(32)).astype(np.uint32).tobytes(), c)])
                             for part, block, k, c in _dealt(row["block"], pairs, counts, ranges))
 
     def look_up(table: pa.Table) -> pa.Table:
-        distinct, place, sums, sizes = _summed(table, np.uint32)
-        levels = np.split(pair_levels(distinct, pair_filter(distinct, sums))[place], np.cumsum(sizes)[:-1])
+        distinct, place, sums, sizes = _summed(table, np.uint32, np.uint32)
+        levels = pair_levels(distinct, pair_filter(distinct, sums))[place]
+        first = np.empty(len(distinct), np.int64)
+        first[place[::-1]] = np.arange(len(place))[::-1]  # the last one written is the first one of the pair
+        levels[first[sums > 0]] |= OWNER
+        levels = np.split(levels, np.cumsum(sizes)[:-1])
         return pa.table({"part": table.column("part"), "block": table.column("block"),
                          "levels": pa.array([found.tobytes() for found in levels], pa.binary())})
 
@@ -201,35 +241,34 @@ def score_texts(docs: DataFrame, is_training, id_col: str = "doc_id", text_col:
     totals = blocks.agg(F.sum("tokens"), F.sum("n_keys"), F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b))).first()
     tokens, keys, every = (int(x or 0) for x in totals)
     ranges, pair_ranges = 1 + keys // RANGE_KEYS, 1 + every // (2 * RANGE_KEYS)
-    counted = staged(word_counts(blocks, ranges))
+    counted = staged(word_sums(blocks, _seen, ranges))
     known = int(counted.groupBy("part").agg(F.max("known").alias("known")).agg(F.sum("known")).first()[0] or 0)
+    # a block has one entry for each range
+    pairs = staged(pair_counts(blocks, pair_ranges)).groupBy("block").agg(F.collect_list(F.struct("part", "levels")).alias("pairs"))
+    paired = blocks.select("block", "ids", "sizes", "train", "keys", "codes", F.lit(pair_ranges).alias("pair_ranges")).join(pairs, "block")
+    followers = word_sums(paired, _followers, ranges)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 keys, codes, sizes, _ = _open(row)
-                part, counts = (keys % np.uint64(ranges)).astype(np.int64), np.zeros(len(keys), np.int64)
-                for found in row["found"]:
-                    counts[part == found["part"]] = np.frombuffer(found["counts"], np.int64)
-                starts = np.cumsum(sizes) - sizes
+                part = (keys % np.uint64(ranges)).astype(np.int64)
+                counts, after = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+                for sums, name in ((counts, "found"), (after, "after")):
+                    for found in row[name]:
+                        sums[part == found["part"]] = np.frombuffer(found["counts"], np.int64)
+                before, starts, levels = _pair_levels(row, keys, codes, sizes)
                 alone = ((counts + 0.1) / (tokens + 0.1 * (known + 1)))[codes]
-                before = np.concatenate(([0], codes[:-1]))
-                before[starts] = np.flatnonzero(keys == END)[0]
-                seen = np.maximum(counts[before], 1)
-                pairs, place = np.unique(_pairs(keys, codes, starts), return_inverse=True)
-                part, levels = (pairs % np.uint64(pair_ranges)).astype(np.int64), np.zeros(len(pairs), np.uint8)
-                order = np.argsort(part, kind="stable")
-                levels[order] = np.frombuffer(b"".join(x["levels"] for x in sorted(row["pairs"], key=lambda x: x["part"])), np.uint8)
-                after = np.minimum(np.where(levels > 0, 2.0 ** (levels - 1.0), 0)[place], seen) / seen
-                mixed = np.where(counts[before] > 0, PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone, alone)
+                followed = after[before]
+                share = np.minimum(_counts(levels), followed) / np.maximum(followed, 1)
+                mixed = np.where(followed > 0, PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * alone, alone)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row["ids"], pa.int64()), pa.array(sizes), pa.array(np.add.reduceat((counts > 0)[codes].astype(np.int64), starts)),
                      pa.array(np.full(len(sizes), tokens)), pa.array(np.add.reduceat(np.log10(alone), starts)),
                      pa.array(np.add.reduceat(np.log10(mixed), starts))],
                     ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    # a block has one entry for each range
-    own = counted.groupBy("block").agg(F.collect_list(F.struct("part", "counts")).alias("found"))
-    pairs = pair_counts(blocks, pair_ranges).groupBy("block").agg(F.collect_list(F.struct("part", "levels")).alias("pairs"))
-    return blocks.select("block", "ids", "sizes", "train", "keys", "codes").join(own, "block").join(pairs, "block").mapInArrow(
+    own, after = (sums.groupBy("block").agg(F.collect_list(F.struct("part", "counts")).alias(name))
+                  for sums, name in ((counted, "found"), (followers, "after")))
+    return paired.join(own, "block").join(after, "block").mapInArrow(
         run, "id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
