@@ -44,6 +44,23 @@ def test_live_stats_stream_matches_batch_and_resumes(spark, data_dir):
     assert sorted(map(tuple, again.select(*cols).collect()), key=str) == b
 
 
+def test_live_stats_keep_one_row_of_state_per_key(spark, data_dir):
+    folder = tempfile.mkdtemp(prefix="stream-src-")
+    table = os.path.join(folder, "live_gw_stats")
+    src = spark.read.parquet(f"{data_dir}/sf0.001/live_gw_stats.parquet")
+    # every record is delivered again, as is and as fetched an hour earlier
+    earlier = src.withColumn("fetched_at", F.col("fetched_at") - F.expr("interval 1 hour"))
+    for i, part in enumerate((src, src.unionByName(earlier))):
+        part.coalesce(1).write.parquet(os.path.join(table, f"part={i}"))
+        got = streams.live_stats_stream(spark, table)
+    want = src.unionByName(earlier).groupBy(*streams.STAT_KEY).agg(F.countDistinct("fetched_at").alias("n"), F.max("fetched_at").alias("at"))
+    found = {(r.comp_id, r.event, r.element): (r.fetches, r.fetched_at) for r in got.collect()}
+    assert found == {(r.comp_id, r.event, r.element): (r.n, r.at) for r in want.collect()}
+    root = streams.stream_root(spark, "live_stats_by_key", table)
+    state = spark.read.format("statestore").load(root + "/checkpoint")
+    assert state.count() == len(found)
+
+
 def test_leaderboard_counts_latest_records_once(spark, data_dir):
     folder = tempfile.mkdtemp(prefix="stream-src-")
     table = os.path.join(folder, "live_gw_stats")

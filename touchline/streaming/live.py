@@ -110,16 +110,16 @@ STAT_KEY = ["comp_id", "event", "element"]
 def live_stats_state(spark: SparkSession, stats_path: str) -> DataFrame:
     """Run (or resume) the live statistics stream; return the keyed table.
 
-    State per (comp_id, event, element): the record with the greatest
-    fetched_at and the number of distinct fetched_at values. Exact repeats
-    and re-deliveries are dropped by a streaming deduplication on
-    (key, fetched_at) before the aggregation, so they count once; a late
-    record with an older fetched_at cannot win the ``max``.
+    One row of state per (comp_id, event, element): the record with the
+    greatest fetched_at and the set of fetched_at values. Exact repeats and
+    re-deliveries change neither, so they count once; a late record with an
+    older fetched_at cannot win the ``max``. Of different records with one
+    fetched_at the greatest stays, whatever their order.
     """
-    root = stream_root(spark, "live_stats", stats_path)
-    s = _source(spark, stats_path, root).dropDuplicates([*STAT_KEY, "fetched_at"])
-    agg = s.groupBy(*STAT_KEY).agg(F.max(F.struct("fetched_at", "stats")).alias("_l"),
-                                   F.count("*").alias("fetches"))
+    root = stream_root(spark, "live_stats_by_key", stats_path)
+    agg = _source(spark, stats_path, root).groupBy(*STAT_KEY).agg(
+        F.max(F.struct("fetched_at", "stats")).alias("_l"),
+        F.size(F.collect_set(F.struct("fetched_at"))).cast("bigint").alias("fetches"))
     out = agg.select(*STAT_KEY, F.col("_l.fetched_at").alias("fetched_at"), "fetches",
                      F.col("_l.stats").alias("stats"))
     _run(out, root, "update", _upsert_log(root + "/table"))
