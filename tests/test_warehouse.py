@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.plans import history, refresh, warehouse
+from touchline.plans import backup, detail, history, refresh, warehouse
 from touchline.sources import store
 from touchline.sources.tables import Feeds
 
@@ -126,3 +126,16 @@ def test_audit_counts_repeats_and_orphans(spark):
         ("player_dim", "none", 3, 0, 0), ("team_dim", "none", 2, 1, 0), ("position_dim", "none", 1, 0, 0),
         ("season_dim", "2020-21", 1, 0, 0), ("season_dim", "2021-22", 1, 0, 0), ("fixture_dim", "2020-21", 1, 0, 1),
         ("gameweek_fact", "2020-21", 3, 1, 0), ("gameweek_fact", "2021-22", 1, 0, 1), ("gameweek_fact", "none", 2, 0, 2)}
+
+
+def test_reconciled_player_matches_come_with_their_reports(spark, data_dir):
+    feeds = Feeds(spark, f"{data_dir}/sf0.001")
+    root = tempfile.mkdtemp(prefix="wh-")
+    warehouse.store_player_matches(feeds, root)
+    fact = warehouse.stored_table(spark, root, "player_match_fact")
+    assert _rows(fact.drop("season_year")) == _rows(backup.reconcile_player_matches(feeds))
+    for name, rows in (("player_match_profile", detail.null_zero_profile(feeds)),
+                       ("page_parse_errors", backup.page_parse_errors(feeds)),
+                       ("unmapped_team_names", backup.unmapped_team_names(feeds)),
+                       ("unmatched_page_players", backup.unmatched_page_players(feeds))):
+        assert _rows(warehouse.stored_table(spark, root, name)) == _rows(rows), name

@@ -98,8 +98,8 @@ def _measure_columns(df: DataFrame) -> list[str]:
 
 
 def column_profile(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Null share, all-null, all-zero and pruning decision per column, from a
-    single aggregation pass."""
+    """Null and zero shares, all-null, all-zero and pruning decision per column,
+    from a single aggregation pass."""
     numeric = {f.name for f in rows.schema.fields
                if f.dataType.typeName() in ("long", "integer", "double", "float", "short", "decimal")}
     aggs = [F.count("*").alias("_rows")]
@@ -116,7 +116,7 @@ def column_profile(rows: DataFrame, columns: list[str]) -> DataFrame:
     share = F.when(F.col("_rows") > 0, F.col("nulls") / F.col("_rows"))
     pct = F.col("column_name").contains("pct")
     return e.select(
-        "column_name", share.alias("null_share"), (F.col("nulls") == F.col("_rows")).alias("all_null"),
+        "column_name", share.alias("null_share"), F.when(F.col("_rows") > 0, F.col("zeros") / F.col("_rows")).alias("zero_share"), (F.col("nulls") == F.col("_rows")).alias("all_null"),
         (F.col("numeric") & (F.col("zeros") == F.col("_rows"))).alias("all_zero"), pct.alias("pct"),
         (~pct & F.coalesce(share <= MAX_NULL_SHARE, F.lit(False))).alias("kept"))
 
@@ -127,7 +127,7 @@ def detail_fixture_column_profile(feeds: Feeds) -> DataFrame:
     """
     d = feeds.detail_fixtures.where(tx.is_true_text("finished"))
     cols = [c for c in feeds.detail_fixtures.columns if c not in DETAIL_KEYS]
-    return column_profile(d, cols)
+    return column_profile(d, cols).drop("zero_share")
 
 
 def load_team_matches(feeds: Feeds) -> DataFrame:
@@ -208,14 +208,7 @@ def null_zero_profile(feeds: Feeds) -> DataFrame:
     """
     rows = feeds.detail_player_stats
     cols = [c for c in rows.columns if c not in ("comp_id", "gw", "match_id", "player_id")]
-    prof = column_profile(rows, cols)
-    aggs = [F.count("*").alias("_rows")] + [F.count_if(F.col(c) == 0).alias(c) for c in cols]
-    zeros = rows.agg(*aggs)
-    z = zeros.select("_rows", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("zeros")) for c in cols])).alias("e")).select(
-        "e.column_name", F.when(F.col("_rows") > 0, F.col("e.zeros") / F.col("_rows")).alias("_zs"))
-    out = prof.select("column_name", "null_share").join(z, "column_name")
     ns = F.bround("null_share", 3)
-    zs = F.bround("_zs", 3)
-    return out.select("column_name", ns.alias("null_share"), zs.alias("zero_share"),
+    zs = F.bround("zero_share", 3)
+    return column_profile(rows, cols).select("column_name", ns.alias("null_share"), zs.alias("zero_share"),
                       ((ns > 0) | (zs > 0.95)).alias("flagged"))

@@ -391,10 +391,12 @@ def shots_floor(spark, folder):
 
 
 def reconcile_player_matches(spark, folder):
-    """The player-match fact repaired and completed from the pages feed."""
+    """The player-match fact repaired and completed from the pages feed, stored with reports on what stayed open."""
+    root = _output_root(spark, "reconciled_matches", folder)
     f = _feeds(spark, folder)
-    return _stored_player_matches(f, backup.reconcile_player_matches(f),
-                                  _output_root(spark, "reconciled_matches", folder))
+    warehouse.store_player_matches(f, root)
+    stored = warehouse.stored_table(spark, root, "player_match_fact")
+    return backup.reconcile_player_matches(f) if stored is None else stored.select(*detail.PLAYER_MATCH_COLUMNS)
 
 
 def match_payloads(spark, folder):

@@ -209,6 +209,20 @@ def store_warehouse(feeds: Feeds, root: str) -> None:
     tables.commit()
 
 
+def store_player_matches(feeds: Feeds, root: str) -> None:
+    """Upsert the reconciled player matches of the live season, and beside them
+    what a reader needs to judge them: the profile of the measures before any
+    row is dropped, pages that could not be parsed, and page players and
+    schedule clubs without an id. All count from the same moment."""
+    tables = open_warehouse(feeds.spark, root)
+    tables.write("player_match_profile", detail.null_zero_profile(feeds))
+    tables.write("page_parse_errors", backup.page_parse_errors(feeds))
+    tables.write("unmapped_team_names", backup.unmapped_team_names(feeds))
+    _upsert_season(feeds, tables, "player_match_fact", backup.reconcile_player_matches(feeds))
+    tables.write("unmatched_page_players", backup.unmatched_page_players(feeds))
+    tables.commit()
+
+
 def replay_refreshes(feeds: Feeds, root: str) -> None:
     """Refresh the warehouse in ``root`` once for every landed snapshot, oldest
     first, over the history, which is stored first if nothing is.
