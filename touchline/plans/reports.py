@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import text as tx
 from touchline.operators.keys import dense_rank_by
+from touchline.operators.plan import broadcast_if_small
 from touchline.plans import dimensions, history, live, refresh
 from touchline.sources.tables import Feeds
 
@@ -113,7 +114,8 @@ def gameweek_fact_denormalized(feeds: Feeds) -> DataFrame:
     """
     fact = refresh.refresh_season(feeds)
     players = dimensions.merge_player_dimension(feeds).select("comp_id", "player_id", "full_name", "web_name")
-    teams = dimensions.merge_team_dimension(feeds).select("comp_id", "team_id", "team")
+    teams = broadcast_if_small(dimensions.merge_team_dimension(feeds).select("comp_id", "team_id", "team"),
+                               history.DIMENSION_BROADCAST_ROWS)
     home = teams.select("comp_id", F.col("team_id").alias("_h"), F.col("team").alias("home_team_name"))
     away = teams.select("comp_id", F.col("team_id").alias("_a"), F.col("team").alias("away_team_name"))
     f = fact.select("comp_id", "gw_id", "player_id", "match_id", "team_id", "position_id", "total_points",
