@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from touchline.plans.archive_files import load_archive_files
-from touchline.sources.csv_files import csv_scan, match_header
+from touchline.sources.csv_files import MOST_COLUMNS, csv_scan, match_header, read_columns
 
 REQUIRED = "element,fixture,name,team,opponent_team,was_home,minutes,total_points"
 
@@ -71,3 +71,15 @@ def test_scan_finds_types_that_lose_nothing(spark, folder):
     found = csv_scan(spark, folder).drop("_file")
     assert dict(found.dtypes) == {"i": "bigint", "d": "double", "b": "boolean", "t": "string", "none": "string", "more": "string"}
     assert {r.i for r in found.collect()} == {1, 9007199254740993}
+
+
+def test_reader_is_as_wide_as_the_files(spark, folder):
+    _write(folder, "a.csv", "a,b,c\n1,2,3\n")
+    _write(folder, "b.csv", "a\n4\n")
+    found = read_columns(spark, folder, {"a": ["a"], "c": ["c"]})
+    assert {(r.a, r.c) for r in found.collect()} == {("1", "3"), ("4", None)}
+    assert f"c{MOST_COLUMNS}#" not in found._jdf.queryExecution().toString()
+    # a header over two lines tells no line's number of columns
+    _write(folder, "c.csv", '"x\ny",a,"z\nz",v,w,"u\nu",c\n0,5,0,0,0,0,6\n')
+    found = read_columns(spark, folder, {"a": ["a"], "c": ["c"]})
+    assert {(r.a, r.c) for r in found.collect()} == {("1", "3"), ("4", None), ("5", "6")}

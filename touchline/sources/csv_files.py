@@ -3,8 +3,8 @@
 Spark binds the columns of several CSV files by position, so files whose
 columns stand in another order would silently swap values. Here every file is
 read without a header, whole and in order, and each task matches a file's first
-row with the wanted columns by name. One pass serves any number of files, and
-the session's own process never opens one.
+row with the wanted columns by name. One pass serves any number of files, after
+one that counts their columns, and the session's own process never opens one.
 
 Nothing in a value changes: line breaks, quotes and outer white space stay, and
 a quoted empty text is not the same as an empty field, which is null.
@@ -49,9 +49,22 @@ def match_header(names: list[str | None], targets: dict[str, list[str]], require
     return found
 
 
+def _width(spark: SparkSession, paths: str | list[str]) -> int:
+    """No file has more columns than this, unless it has more than ``MOST_COLUMNS``.
+
+    Spark's reader takes long over columns that a row lacks. Lines tell the
+    number of columns only where no value has a line break, hence an odd number of quotes in a line.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(paths)
+    count = lambda mark: F.length("value") - F.length(F.replace("value", F.lit(mark)))
+    most, broken = lines.agg(F.max(count(",")), F.max(count('"') % 2)).first()
+    return MOST_COLUMNS if broken else min((most or 0) + 1, MOST_COLUMNS)
+
+
 def _cells(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """All rows of the files, headers too, as text columns and ``_file``."""
-    names = [f"c{i}" for i in range(MOST_COLUMNS + 1)]
+    """All rows of the files, headers too, as text columns and ``_file``; the
+    last text column is filled only where a file has too many."""
+    names = [f"c{i}" for i in range(_width(spark, paths) + 1)]
     rows = spark.read.options(**CSV_OPTIONS).schema(", ".join(f"{n} STRING" for n in names)).csv(paths)
     return rows.select(*names, F.col("_metadata.file_path").alias("_file"))
 
@@ -66,7 +79,7 @@ def _by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str
         for begin, end in zip(begins, [*begins[1:], len(codes)]):
             file, header = files.dictionary[int(codes[begin])].as_py(), None
             if file != current:
-                header = [batch.column(i)[begin].as_py() for i in range(MOST_COLUMNS + 1)]
+                header = [batch.column(i)[begin].as_py() for i in range(batch.num_columns - 1)]
                 if header[-1] is not None:
                     raise ValueError(f"more than {MOST_COLUMNS} columns in {file}")
                 header[0] = header[0].removeprefix("﻿") if header[0] else None
