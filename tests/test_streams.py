@@ -107,7 +107,7 @@ def test_file_landed_again_and_long_log(spark, data_dir, monkeypatch):
         assert {tuple(r)[:3]: tuple(r)[3:] for r in got} == {
             k: (r["max"].to_pydatetime(), r["nunique"]) for k, r in want.iterrows()}
         assert len(got) == len(want)
-    root = streams.stream_root(spark, "live_stats", path).removeprefix("file:")
+    root = streams.stream_root(spark, "live_stats_by_key", path).removeprefix("file:")
     assert len(os.listdir(f"{root}/compacted")) == 2
 
 
