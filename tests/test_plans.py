@@ -3,6 +3,7 @@ Python runs in any plan (Python appears only as Arrow-batched steps)."""
 
 import pytest
 
+from touchline.operators.matching import similarity_join
 from touchline.plans import queries
 
 # the queries that join, match names or rank: where a product could creep in
@@ -21,3 +22,13 @@ def test_no_cross_join_or_row_python(spark, data_dir, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert bad not in plan, (name, bad)
+
+
+def test_pairs_are_scored_once_and_by_all_cores(spark):
+    names = spark.createDataFrame([(1, "Ana Lima"), (1, "Ana Lima Sousa"), (1, "Rui Costa")], "comp_id long, name string")
+    found = similarity_join(names, names, "name", "name", ["comp_id"], 80)
+    assert {(r["_l"], r["_r"]) for r in found.collect() if r["_l"] < r["_r"]} == {("Ana Lima", "Ana Lima Sousa")}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython [score(") == 1
+    # dealt out after repeated pairs are gone, right before the score is taken
+    assert plan.index("ArrowEvalPython [score(") < plan.index("Repartition") < plan.index("Aggregate")
