@@ -88,6 +88,15 @@ def test_repeated_passages(docs, texts):
     assert len(left[81].split()) < len(texts[81].split()) - 39
 
 
+def test_cutting_shuffles_and_cuts_texts_once(spark):
+    docs = spark.createDataFrame([(1, "a b c", 7), (2, "a b", 8), (3, " ", 9), (None, "n", 1)], "doc_id long, text string, left int")
+    spans = spark.createDataFrame([(1, 9, 1, 1), (2, 9, 0, 2)], "id long, keep_id long, start int, words int")
+    shorter = passages.without_passages(docs, spans)
+    assert sorted(shorter.collect(), key=str) == [(1, "a c", 7), (3, " ", 9), (None, "n", 1)]
+    plan = shorter._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and plan.count("ArrowEvalPython") == 1
+
+
 def test_passages_inside_other_text_are_found_whole(spark):
     prose = lambda name, n: " ".join(f"{name}{i}" for i in range(n))  # made-up words
     rows, spans = [], {}

@@ -348,11 +348,13 @@ def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id
 
     @F.arrow_udf("string")
     def shorter(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        left = [cut(t, [(x["start"], x["words"]) for x in s]) for t, s in zip(utf8(texts), spans.to_pylist())]
+        left = [None if s is None else cut(t, [(x["start"], x["words"]) for x in s]) for t, s in zip(utf8(texts), spans.to_pylist())]
         return pa.array(left, pa.binary()).cast(pa.string())
 
-    joined = docs.join(spans, docs[id_col] == spans["id"], "left")
-    changed = joined.where(spans["id"].isNotNull()).select(
-        *[shorter(docs[c], spans["spans"]).alias(c) if c == text_col else docs[c] for c in docs.columns])
-    same = docs.join(spans, docs[id_col] == spans["id"], "left_anti")
-    return same.union(changed.where(changed[text_col].rlike(r"[^\x20\x09-\x0D]")))
+    # one join, so that texts are shuffled once; those without a passage don't go to Python. Not deterministic: else the
+    # filter would have every text cut a second time
+    text = F.when(spans["id"].isNotNull(), docs[text_col])
+    rows = docs.join(spans, docs[id_col] == spans["id"], "left").select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("doc"), shorter.asNondeterministic()(text, spans["spans"]).alias("left"))
+    kept = rows.where(F.col("left").isNull() | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
+    return kept.select(*[F.coalesce("left", F.col("doc")[c]).alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns])
