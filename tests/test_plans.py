@@ -1,9 +1,14 @@
 """Plan checks: no query pairs rows by a product, and no row-at-a-time
 Python runs in any plan (Python appears only as Arrow-batched steps)."""
 
+import glob
+import os
+import time
+
 import pytest
 
 from touchline.operators.matching import similarity_join
+from touchline.operators.plan import DROP_SHUFFLES, staged
 from touchline.plans import queries
 
 # the queries that join, match names or rank: where a product could creep in
@@ -32,3 +37,15 @@ def test_pairs_are_scored_once_and_by_all_cores(spark):
     assert plan.count("ArrowEvalPython [score(") == 1
     # dealt out after repeated pairs are gone, right before the score is taken
     assert plan.index("ArrowEvalPython [score(") < plan.index("Repartition") < plan.index("Aggregate")
+
+
+def test_staging_leaves_no_shuffle_files(spark):
+    files = lambda: {f for d in glob.glob(f"{folder}/blockmgr-*") for f in glob.glob(f"{d}/*/shuffle_*")}
+    folder = spark.sparkContext._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.sc().conf())
+    folder = os.path.dirname(folder) if not glob.glob(f"{folder}/blockmgr-*") else folder
+    before, setting = files(), spark.conf.get(DROP_SHUFFLES)
+    table = staged(spark.range(1000).repartition(7, "id"))
+    until = time.monotonic() + 20  # they are dropped in the background
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not files() - before and table.count() == 1000 and spark.conf.get(DROP_SHUFFLES) == setting
