@@ -10,6 +10,7 @@ import pytest
 from touchline.operators.matching import similarity_join
 from touchline.operators.plan import DROP_SHUFFLES, staged
 from touchline.plans import queries
+from touchline.sources.live import latest_records
 
 # the queries that join, match names or rank: where a product could creep in
 NAMES = [
@@ -39,6 +40,14 @@ def test_pairs_are_scored_once_and_by_all_cores(spark):
     assert plan.index("ArrowEvalPython [score(") < plan.index("Repartition") < plan.index("Aggregate")
 
 
+def test_latest_records_are_sorted_after_the_shuffle(spark):
+    rows = [(1, 1, "a"), (1, 3, "c"), (1, 2, "b"), (2, 5, "x"), (2, 5, "x"), (None, 1, "n")]
+    found = latest_records(spark.createDataFrame(rows, "element long, fetched_at long, stats string"), ["element"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(found.collect(), key=str) == [(1, 3, "c"), (2, 5, "x"), (None, 1, "n")]
+    assert plan.count("Exchange ") == 1 and plan.rindex("SortAggregate") < plan.index("Sort [") < plan.index("Exchange ")
+
+
 def test_staging_leaves_no_shuffle_files(spark):
     files = lambda: {f for d in glob.glob(f"{folder}/blockmgr-*") for f in glob.glob(f"{d}/*/shuffle_*")}
     folder = spark.sparkContext._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.sc().conf())
