@@ -3,11 +3,13 @@
 import itertools
 import random
 
+import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from touchline.functions import similarity as sim
+from touchline.operators import matching
 from touchline.operators.matching import best_match, similarity_join, similarity_pairs
 
 
@@ -166,3 +168,10 @@ def test_long_names_equal_brute_force(spark):
         assert {(r.name_a, r.name_b) for r in pairs} == truth and len(pairs) == len(truth)
     joined = similarity_join(df, df, "name", "name", ["comp_id"], 90).collect()
     assert {(r._l, r._r) for r in joined if r._l < r._r} == _brute_force(names, 90, sim.RAW)
+
+
+def test_keys_of_few_names_are_held_at_once():
+    names = pd.Series(_random_names(2 * matching.NAMES_AT_ONCE + 1, 3))
+    for udf in (matching._keys_udf(90, sim.RAW), matching._shared_keys_udf(90, sim.RAW)):
+        parts = list(udf.func(iter([names, names[:1]])))
+        assert [len(part) for part in parts] == [matching.NAMES_AT_ONCE] * 2 + [1, 1]
