@@ -3,14 +3,16 @@ Python runs in any plan (Python appears only as Arrow-batched steps)."""
 
 import glob
 import os
+import re
 import time
 
 import pytest
 
 from touchline.operators.matching import similarity_join
 from touchline.operators.plan import DROP_SHUFFLES, staged
-from touchline.plans import queries
+from touchline.plans import history, queries
 from touchline.sources.live import latest_records
+from touchline.sources.tables import Feeds
 
 # the queries that join, match names or rank: where a product could creep in
 NAMES = [
@@ -48,6 +50,15 @@ def test_latest_records_are_sorted_after_the_shuffle(spark):
     assert plan.count("Exchange ") == 1 and plan.rindex("SortAggregate") < plan.index("Sort [") < plan.index("Exchange ")
 
 
+def test_repeated_archive_rows_are_dropped_without_sorting(spark, data_dir):
+    feeds = Feeds(spark, f"{data_dir}/sf0.001")
+    found = history.keyed_rows(feeds)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"HashAggregate\(keys=\[[^]]*element", plan) and not re.search(r"SortAggregate\(key=\[[^]]*element", plan)
+    rows = feeds.gw_archive.where("position IS NULL OR position <> 'AM'")
+    assert found.count() == rows.select("comp_id", "season", "element", "fixture").distinct().count() < rows.count()
+
+
 def test_staging_leaves_no_shuffle_files(spark):
     files = lambda: {f for d in glob.glob(f"{folder}/blockmgr-*") for f in glob.glob(f"{d}/*/shuffle_*")}
     folder = spark.sparkContext._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.sc().conf())
